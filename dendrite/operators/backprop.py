@@ -18,7 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dendrite.operators.kernels import gradient_partials
+from dendrite.operators.kernels import gradient_partials, ship
 from dendrite.operators.model import Network, network_to_pandas
 from dendrite.operators.scoring import apply_network
 
@@ -55,10 +55,10 @@ def batch_gradients(examples: DataFrame, net: Network, label: str = "batch",
                     block_size: int = GRADIENT_BLOCK) -> BatchResult:
     """Mean gradient of every parameter with cost, accuracy and row count,
     from one pass over ``examples`` (``features``, ``target``)."""
-    spark = examples.sparkSession
-    bc = spark.sparkContext.broadcast(net)
+    shipped = ship(examples, net)
+    bc = shipped[0]
     try:
-        partials = gradient_partials(examples, bc, block_size)
+        partials = gradient_partials(examples, shipped, block_size)
         merged = partials.groupBy("block").agg(
             F.sum("n").alias("n"), F.sum("loss").alias("loss"),
             F.sum("correct").alias("correct"),

@@ -101,16 +101,17 @@ def one_hot_labels(raw: DataFrame, num_classes: int | None = None) -> DataFrame:
 
 def prepare_examples(raw: DataFrame, num_classes: int = NUM_CLASSES,
                      divisor: float = GREY_MAX, height: int = IMAGE_HEIGHT,
-                     width: int = IMAGE_WIDTH) -> DataFrame:
+                     width: int = IMAGE_WIDTH, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid distinct images as examples: ``row_id, split, features, target,
-    label``. The class count is fixed for every split."""
+    label`` and any ``keep`` columns. The class count is fixed for every
+    split."""
     checked = distinct_images(raw).withColumn(
         "_reasons", violation_reasons(height, width, num_classes))
     return (checked.where(F.size("_reasons") == 0)
             .select(F.col("image_id").alias("row_id"), "split",
                     scale_levels(F.flatten("image"), divisor).alias("features"),
                     one_hot(F.col("label"), num_classes).alias("target"),
-                    "label"))
+                    "label", *keep))
 
 
 def quarantined_images(raw: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:

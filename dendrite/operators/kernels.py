@@ -47,6 +47,17 @@ def matrix_list(mat: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(mat).ravel(), pa.float64()))
 
 
+def ship(df: DataFrame, net: Network):
+    """Broadcast the network's arrays (plain NumPy) once; the activation
+    travels with the kernel's code."""
+    return df.sparkSession.sparkContext.broadcast(net.arrays()), net.activation
+
+
+def unship(shipped) -> Network:
+    bc, activation = shipped
+    return Network(*bc.value, activation)
+
+
 def forward(net: Network, x: np.ndarray):
     """Both layers before and after activation for a batch of rows."""
     w1, b1, w2, b2 = net.arrays()
@@ -57,7 +68,7 @@ def forward(net: Network, x: np.ndarray):
     return z1, a, z2, p
 
 
-def forward_outputs(df: DataFrame, network_bc, outputs: Sequence[str], keep: Sequence[str],
+def forward_outputs(df: DataFrame, net: Network, outputs: Sequence[str], keep: Sequence[str],
                     features: str = "features", target: str = "target") -> DataFrame:
     """Add the requested per-row vectors of :data:`FORWARD_OUTPUTS` to the
     ``keep`` columns. ``delta2`` and ``delta1`` need the target column."""
@@ -70,9 +81,10 @@ def forward_outputs(df: DataFrame, network_bc, outputs: Sequence[str], keep: Seq
     schema = StructType(fields + [StructField(o, ArrayType(DoubleType(), False), True) for o in outputs])
     outputs = list(outputs)
     keep = list(keep)
+    shipped = ship(df, net)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net: Network = network_bc.value
+        net = unship(shipped)
         d, h, k = net.widths
         for batch in batches:
             x = list_matrix(batch.column(features), d)
@@ -84,7 +96,8 @@ def forward_outputs(df: DataFrame, network_bc, outputs: Sequence[str], keep: Seq
                 y = list_matrix(batch.column(target), k)
                 d2 = (p - y) * p * (1.0 - p)
                 vals["delta2"] = d2
-                vals["delta1"] = (d2 @ net.w2.T) * vals["slope"]
+                if "delta1" in outputs:
+                    vals["delta1"] = (d2 @ net.w2.T) * vals["slope"]
             cols = [batch.column(c) for c in keep] + [matrix_list(vals[o]) for o in outputs]
             yield pa.RecordBatch.from_arrays(cols, names=keep + outputs)
 
@@ -94,7 +107,7 @@ def forward_outputs(df: DataFrame, network_bc, outputs: Sequence[str], keep: Seq
 GRADIENT_SCHEMA = "block int, n bigint, loss double, correct bigint, grad array<double>"
 
 
-def gradient_partials(df: DataFrame, network_bc, block_size: int,
+def gradient_partials(df: DataFrame, shipped, block_size: int,
                       features: str = "features", target: str = "target") -> DataFrame:
     """One partial per task and parameter block: the task's summed loss, hits,
     row count and summed gradient of every parameter (w1, b1, w2, b2 flat).
@@ -104,7 +117,7 @@ def gradient_partials(df: DataFrame, network_bc, block_size: int,
     tasks emit nothing."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net: Network = network_bc.value
+        net = unship(shipped)
         d, h, k = net.widths
         w2 = net.w2
         g_w1 = np.zeros((d, h))

@@ -18,16 +18,11 @@ from dendrite.operators.kernels import forward_outputs
 from dendrite.operators.model import Network
 
 
-def broadcast_network(df: DataFrame, net: Network):
-    """Ship a model-sized network to every executor once."""
-    return df.sparkSession.sparkContext.broadcast(net)
-
-
 def apply_network(df: DataFrame, net: Network, outputs: Sequence[str],
                   keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """``keep`` columns plus the requested kernel outputs (see
     :data:`dendrite.operators.kernels.FORWARD_OUTPUTS`)."""
-    return forward_outputs(df, broadcast_network(df, net), outputs, keep)
+    return forward_outputs(df, net, outputs, keep)
 
 
 def dense_layer(examples: DataFrame, net: Network) -> DataFrame:
@@ -95,3 +90,37 @@ def threshold_scores(df: DataFrame, key: str = "score_id", scores: str = "scores
     """``key, positives``: each class decided on its own at one half."""
     ok = F.col(scores).isNotNull() & ~F.coalesce(has_nan(F.col(scores)), F.lit(True))
     return df.where(ok).select(key, threshold(F.col(scores)).alias("positives"))
+
+
+def score_many(examples: DataFrame, networks: dict[int, Network],
+               keep: Sequence[str] = ("row_id", "label")) -> DataFrame:
+    """Score every row with every given network in one pass over the data:
+    ``model_id``, ``keep`` columns and ``scores``, one row per model and
+    input row. The networks travel together as one broadcast."""
+    import numpy as np
+    import pyarrow as pa
+    from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+
+    from dendrite.operators.kernels import forward, list_matrix, matrix_list
+
+    bc = examples.sparkSession.sparkContext.broadcast(
+        {m: net.arrays() for m, net in networks.items()})
+    activations = {m: net.activation for m, net in networks.items()}
+    keep = [c for c in keep if c in examples.columns]
+    schema = StructType([StructField("model_id", LongType(), False)]
+                        + [examples.schema[c] for c in keep]
+                        + [StructField("scores", ArrayType(DoubleType(), False), True)])
+
+    def run(batches):
+        nets = {m: Network(*arrays, activations[m]) for m, arrays in bc.value.items()}
+        for batch in batches:
+            widths = {net.widths[0] for net in nets.values()}
+            mats = {d: list_matrix(batch.column("features"), d) for d in widths}
+            for model_id, net in sorted(nets.items()):
+                p = forward(net, mats[net.widths[0]])[3]
+                ids = pa.array(np.full(batch.num_rows, model_id, dtype=np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [ids] + [batch.column(c) for c in keep] + [matrix_list(p)],
+                    names=["model_id"] + keep + ["scores"])
+
+    return examples.select(*keep, "features").mapInArrow(run, schema)

@@ -70,6 +70,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output folder that already exists, before any work starts."""
     if path_exists(spark, path):
