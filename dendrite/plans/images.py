@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dendrite.operators import centroids, images, sampling
+from dendrite.session import fresh_path, require_absent
 from dendrite.sources.tables import read_table
 
 
@@ -27,8 +28,16 @@ def split_examples(spark: SparkSession, folder: str, split: str) -> DataFrame:
     return examples(spark, folder).where(F.col("split") == split)
 
 
-def prepare_examples(spark: SparkSession, folder: str) -> DataFrame:
-    return examples(spark, folder)
+def prepare_examples(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the examples as one table per split (``output/examples/
+    split=...``) and the quarantined rows with their reasons
+    (``output/quarantine``); return the written examples."""
+    path = output or fresh_path(spark, "examples")
+    require_absent(spark, path)
+    raw = raw_images(spark, folder)
+    images.prepare_examples(raw).write.partitionBy("split").parquet(f"{path}/examples")
+    images.quarantined_images(raw).write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/examples").select("row_id", "split", "features", "target", "label")
 
 
 def validate_images(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +101,98 @@ def sample_n(spark: SparkSession, folder: str, seed: int = 42, n: int = 15) -> D
 def preview_examples(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
     train = split_examples(spark, folder, "train")
     return sampling.preview(train.select("row_id", "features", "target"), n)
+
+
+# Reference statements in DuckDB SQL over the raw tables, stating what the
+# queries above return. Tests compare each query with its statement.
+
+DISTINCT_IMAGES_CTE = """
+distinct_images as (
+    select * from digit_images
+    qualify row_number() over (partition by image_id order by ingested_at) = 1
+)"""
+
+IMAGE_REASONS_CTE = DISTINCT_IMAGES_CTE + """,
+checked as (
+    select *, list_filter([
+        case when image is null then 'null_image' end,
+        case when image is not null and not (len(image) = 28 and coalesce(list_bool_and(
+            list_transform(image, lambda r: coalesce(len(r) = 28, false))), false)) then 'bad_shape' end,
+        case when image is not null and coalesce(list_bool_or(list_transform(image, lambda r:
+            coalesce(list_bool_or(list_transform(r, lambda v: v is null)), false))), false) then 'null_level' end,
+        case when image is not null and coalesce(list_bool_or(list_transform(image, lambda r:
+            coalesce(list_bool_or(list_transform(r, lambda v: coalesce(v < 0 or v > 255, false))), false))),
+            false) then 'level_out_of_range' end,
+        case when label is null then 'null_label' end,
+        case when label is not null and label not between 0 and 9 then 'label_out_of_range' end
+    ], lambda x: x is not null) as reasons
+    from distinct_images
+)"""
+
+VALIDATE_IMAGES_SQL = "with " + IMAGE_REASONS_CTE + """
+select image_id, split, unnest(reasons) as reason from checked where len(reasons) > 0
+"""
+
+EXAMPLES_CTE = IMAGE_REASONS_CTE + """,
+examples as (
+    select image_id as row_id, split,
+           list_transform(flatten(image), lambda v: cast(cast(v / 255.0 as float) as double)) as features,
+           list_transform(range(10), lambda c: case when c = label then 1.0 else 0.0 end) as target,
+           label
+    from checked where len(reasons) = 0
+)"""
+
+PREPARE_EXAMPLES_SQL = "with " + EXAMPLES_CTE + """
+select row_id, split, features, target, label from examples
+"""
+
+FLATTEN_IMAGES_SQL = "with " + DISTINCT_IMAGES_CTE + """
+select image_id as row_id, flatten(image) as pixels from distinct_images where image is not null
+"""
+
+ONE_HOT_LABELS_SQL = "with " + DISTINCT_IMAGES_CTE + """
+select image_id as row_id, label,
+       list_transform(range(10), lambda c: case when c = label then 1.0 else 0.0 end) as target
+from distinct_images where label between 0 and 9
+"""
+
+SLICE_TARGETS_SQL = "with " + EXAMPLES_CTE + """
+select row_id, label, target[1:2] as target from examples
+"""
+
+FILTER_TWO_CLASSES_SQL = "with " + EXAMPLES_CTE + """
+select row_id, split, label, features, target[1:2] as target
+from examples where list_sum(target[1:2]) = 1.0
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+with g as (
+    select split, label, count(distinct image_id) as images from digit_images group by split, label
+)
+select split, label, images, images / sum(images) over (partition by split) as share from g
+"""
+
+DATASET_SIZES_SQL = "with " + EXAMPLES_CTE + """,
+sets as (select * from (values ('all', 'train'), ('all', 'test'), ('two_class', 'train'),
+                               ('two_class', 'test')) as t(dataset, split))
+select s.dataset, s.split, cast(count(e.row_id) as bigint) as examples
+from sets s left join examples e
+  on e.split = s.split and (s.dataset = 'all' or e.label in (0, 1))
+group by s.dataset, s.split
+"""
+
+SAMPLE_BATCH_SQL = "with " + EXAMPLES_CTE + """
+select row_id from examples
+where split = 'train'
+  and ('0x' || substr(md5(concat_ws(':', 'batch', 42, 1, row_id)), 1, 8))::bigint / 4294967296.0 < 0.7
+"""
+
+SAMPLE_N_SQL = "with " + EXAMPLES_CTE + """
+select row_id, label from examples where split = 'test'
+order by ('0x' || substr(md5(concat_ws(':', 'pick', 42, row_id)), 1, 8))::bigint, row_id
+limit 15
+"""
+
+PREVIEW_EXAMPLES_SQL = "with " + EXAMPLES_CTE + """
+select row_id, features, target from examples where split = 'train' order by row_id limit 1
+"""

@@ -34,16 +34,16 @@ def validate_model_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_images_with_model(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL,
                             output: str | None = None) -> DataFrame:
-    """Scores of every valid distinct image; with ``output`` the predictions
-    are also written there as a Parquet table."""
+    """Scores of every valid distinct image, written as a Parquet table at
+    ``output`` (a fresh folder by default) and returned from there. The model
+    is checked for complete parameters before any row is read."""
     net = registered_network(spark, folder, model_id)
     scored = scoring.predict(examples(spark, folder), net).select(
         "row_id", "split", "scores", "prediction", "score", "label")
-    if output:
-        require_absent(spark, output)
-        scored.write.parquet(output)
-        return spark.read.parquet(output)
-    return scored
+    path = output or fresh_path(spark, "predictions")
+    require_absent(spark, path)
+    scored.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dense_layer(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
@@ -148,14 +148,13 @@ def _test_report(scored: DataFrame, k: int) -> DataFrame:
 def evaluate_model_on_test(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL,
                            output: str | None = None) -> DataFrame:
     """Per-class counts and metrics on the test split with the model's own
-    hidden activation. With ``output``, also writes ``output/metrics``: one
-    ``(precision, recall, f1)`` line per class in class order."""
+    hidden activation. Also writes ``output/metrics`` (a fresh folder by
+    default): one ``(precision, recall, f1)`` line per class in class order."""
     net = registered_network(spark, folder, model_id)
     test = split_examples(spark, folder, "test")
     scored = scoring.predict(test, net, keep=["row_id", "label"])
     report = _test_report(scored, net.widths[2])
-    if output is None:
-        return report
+    output = output or fresh_path(spark, "test-evaluation")
     require_absent(spark, output)
     report.write.parquet(f"{output}/report")
     saved = spark.read.parquet(f"{output}/report")
@@ -230,3 +229,119 @@ def prediction_sample(spark: SparkSession, folder: str, model_id: int = DEFAULT_
 
 def scored_output_path(spark: SparkSession, name: str) -> str:
     return fresh_path(spark, name)
+
+
+# Reference statements in DuckDB SQL over the raw tables, stating what the
+# queries above return. Tests compare each query with its statement. Matrix
+# products are joins on the shared index followed by sums.
+
+VALIDATE_MODEL_WEIGHTS_SQL = """
+with m as (
+    select model_id, status, input_width as d, hidden_width as h, output_width as k from models
+),
+w as (
+    select w.model_id, w.param, w.i, w.j,
+           (w.param = 'w1' and w.i between 0 and m.d - 1 and w.j between 0 and m.h - 1)
+           or (w.param = 'b1' and w.i = 0 and w.j between 0 and m.h - 1)
+           or (w.param = 'w2' and w.i between 0 and m.h - 1 and w.j between 0 and m.k - 1)
+           or (w.param = 'b2' and w.i = 0 and w.j between 0 and m.k - 1) as ok
+    from model_weights w join m using (model_id)
+),
+g as (
+    select model_id,
+           count(distinct case when ok then param || ':' || i || ':' || j end) as present,
+           count_if(not ok) as stray
+    from w group by model_id
+),
+v as (
+    select m.model_id, m.status, cast(m.d * m.h + m.h + m.h * m.k + m.k as bigint) as expected,
+           cast(coalesce(g.present, 0) as bigint) as present, cast(coalesce(g.stray, 0) as bigint) as stray
+    from m left join g using (model_id)
+)
+select model_id, expected, present, expected - present as missing, stray,
+       status = 'ready' and expected = present and stray = 0 as usable
+from v
+"""
+
+
+def _forward_cte(model_id: int = DEFAULT_MODEL, activation: str | None = None) -> str:
+    """Examples through a registered model in SQL: ``z1`` (row, j),
+    ``hidden`` (row, j), ``z2`` (row, c) and ``scores`` (row, c)."""
+    from dendrite.plans.images import EXAMPLES_CTE
+    act = activation or "(select hidden_activation from models where model_id = {m})"
+    g = (f"case when {act} = 'tanh' then tanh(z1.s + b1.value) "
+         f"else 1 / (1 + exp(-(z1.s + b1.value))) end")
+    return (EXAMPLES_CTE + f""",
+pixels as (
+    select row_id, unnest(features) as v, generate_subscripts(features, 1) - 1 as i from examples
+),
+w1 as (select i, j, value from model_weights where model_id = {{m}} and param = 'w1'),
+b1 as (select j, value from model_weights where model_id = {{m}} and param = 'b1'),
+w2 as (select i, j, value from model_weights where model_id = {{m}} and param = 'w2'),
+b2 as (select j, value from model_weights where model_id = {{m}} and param = 'b2'),
+z1 as (
+    select p.row_id, w1.j, sum(p.v * w1.value) as s
+    from pixels p join w1 on p.i = w1.i where p.v <> 0 group by p.row_id, w1.j
+),
+zero_rows as (
+    select e.row_id, b1.j, 0.0 as s from examples e, b1
+    where not exists (select 1 from z1 where z1.row_id = e.row_id)
+),
+hidden as (
+    select z1.row_id, z1.j, z1.s + b1.value as pre, {g} as a
+    from (select * from z1 union all select * from zero_rows) z1 join b1 on z1.j = b1.j
+),
+z2 as (
+    select h.row_id, w2.j as c, sum(h.a * w2.value) + any_value(b2.value) as s
+    from hidden h join w2 on h.j = w2.i join b2 on b2.j = w2.j group by h.row_id, w2.j
+),
+scores as (
+    select z2.row_id, list(1 / (1 + exp(-z2.s)) order by z2.c) as scores from z2 group by z2.row_id
+),
+scored as (
+    select e.row_id, e.split, e.label, e.target, s.scores,
+           cast(list_position(s.scores, list_max(s.scores)) - 1 as int) as prediction,
+           list_max(s.scores) as score
+    from examples e join scores s using (row_id)
+)""").replace("{m}", str(model_id))
+
+
+DENSE_LAYER_SQL = "with " + _forward_cte() + """
+select row_id, list(pre order by j) as hidden_pre from hidden group by row_id
+"""
+
+SCORE_IMAGES_WITH_MODEL_SQL = "with " + _forward_cte() + """
+select row_id, split, scores, prediction, score, label from scored
+"""
+
+PREDICT_SIGMOID_HIDDEN_SQL = "with " + _forward_cte(activation="'sigmoid'") + """
+select row_id, scores, prediction, score, label from scored
+"""
+
+BATCH_METRICS_SQL = "with " + _forward_cte() + """
+select split, count(*) as n,
+       avg(0.5 * list_sum(list_transform(range(10), lambda c:
+           (scores[c + 1] - target[c + 1]) * (scores[c + 1] - target[c + 1])))) as cost,
+       avg(case when prediction = label then 1.0 else 0.0 end) as accuracy
+from scored group by split
+"""
+
+EVALUATE_MODEL_ON_TEST_SQL = "with " + _forward_cte() + """,
+cells as (
+    select label, scores, unnest(range(len(scores))) as class_id from scored where split = 'test'
+),
+counts as (
+    select cast(class_id as int) as class_id,
+           cast(count_if(scores[class_id + 1] > 0.5 and label = class_id) as bigint) as tp,
+           cast(count_if(scores[class_id + 1] > 0.5 and label <> class_id) as bigint) as fp,
+           cast(count_if(not scores[class_id + 1] > 0.5 and label = class_id) as bigint) as fn,
+           cast(count_if(not scores[class_id + 1] > 0.5 and label <> class_id) as bigint) as tn
+    from cells group by class_id
+),
+metrics as (
+    select *, tp / (tp + fp + 1e-6) as precision, tp / (tp + fn + 1e-6) as recall from counts
+)
+select class_id, tp, fp, fn, tn, precision, recall,
+       2.0 * precision * recall / (precision + recall + 1e-6) as f1
+from metrics
+"""

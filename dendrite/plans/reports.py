@@ -258,3 +258,114 @@ def read_history(spark: SparkSession, cost_path: str, accuracy_path: str | None
     acc = number_text_lines(spark, accuracy_path, out="i").select(
         (F.col("i") + 1).cast("int").alias("epoch"), parse_double(F.col("line")).alias("accuracy"))
     return cost.join(acc, "epoch", "left")
+
+
+# Reference statements in DuckDB SQL over the raw tables, stating what the
+# queries above return. Tests compare each query with its statement.
+
+TRIMMED = "regexp_replace(line, '^\\s+|\\s+$', '', 'g')"
+
+HISTORY_CTE = f"""
+series as (
+    select run_id, folder, line_no, try_cast({TRIMMED} as double) as v
+    from report_lines where folder in ('cost_history', 'accuracy_history')
+),
+hist as (
+    select c.run_id, cast(c.line_no + 1 as int) as epoch, c.v as cost, a.v as accuracy
+    from series c left join series a
+      on a.run_id = c.run_id and a.line_no = c.line_no and a.folder = 'accuracy_history'
+    where c.folder = 'cost_history'
+),
+with_prev as (
+    select h.*, p.cost as prev_cost
+    from hist h left join hist p on p.run_id = h.run_id and p.epoch = h.epoch - 1
+)"""
+
+LOAD_RUN_HISTORY_SQL = "with " + HISTORY_CTE + """
+select run_id, epoch, cost, accuracy from hist
+"""
+
+METRICS_CTE = f"""
+metric_lines as (
+    select run_id, line_no, {TRIMMED} as t from report_lines where folder = 'metrics'
+),
+parsed_metrics as (
+    select run_id, cast(line_no as int) as class_id,
+           cast(regexp_extract(t, '{METRICS_LINE}', 1) as double) as precision,
+           cast(regexp_extract(t, '{METRICS_LINE}', 2) as double) as recall,
+           cast(regexp_extract(t, '{METRICS_LINE}', 3) as double) as f1
+    from metric_lines where regexp_matches(t, '{METRICS_LINE}')
+)"""
+
+PARSE_REPORT_METRICS_SQL = "with " + METRICS_CTE + """
+select run_id, class_id, precision, recall, f1 from parsed_metrics
+"""
+
+PARSE_REPORT_TESTS_SQL = f"""
+with t as (
+    select run_id, {TRIMMED} as t from report_lines where folder = 'tests'
+),
+p as (
+    select run_id, cast(regexp_extract(t, '{TESTS_LINE}', 1) as bigint) as p,
+           cast(regexp_extract(t, '{TESTS_LINE}', 2) as bigint) as l
+    from t where regexp_matches(t, '{TESTS_LINE}')
+)
+select run_id, count(*) as pairs, cast(count_if(p = l) as bigint) as hits,
+       count_if(p = l) / count(*) as hit_rate
+from p group by run_id
+"""
+
+SUMMARY_CTE = HISTORY_CTE + "," + METRICS_CTE + """,
+per_run as (
+    select run_id, count(*) as epochs_saved,
+           max(case when epoch = 1 then cost end) as first_cost,
+           arg_max_null(cost, epoch) as last_cost,
+           arg_max_null(accuracy, epoch) as last_accuracy,
+           min(case when not isnan(accuracy) and accuracy >= 0.8 then epoch end) as first_epoch_80,
+           count_if(not isnan(cost) and not isnan(prev_cost) and cost > prev_cost) as cost_rises
+    from with_prev group by run_id
+),
+macro as (
+    select run_id, avg(precision) as macro_precision, avg(recall) as macro_recall, avg(f1) as macro_f1
+    from parsed_metrics group by run_id
+),
+summary as (
+    select r.run_id, cast(coalesce(p.epochs_saved, 0) as int) as epochs_saved,
+           p.first_cost, p.last_cost, p.last_accuracy,
+           cast(p.first_epoch_80 as int) as first_epoch_80,
+           cast(coalesce(p.cost_rises, 0) as int) as cost_rises,
+           m.macro_precision, m.macro_recall, m.macro_f1,
+           r.finished_at is null as crashed
+    from training_runs r left join per_run p using (run_id) left join macro m using (run_id)
+)"""
+
+RUN_SUMMARY_SQL = "with " + SUMMARY_CTE + """
+select * from summary
+"""
+
+RUN_CONFIG_COMPARISON_SQL = "with " + SUMMARY_CTE + """
+select r.environment, r.num_classes, r.train_activation, r.rate_schedule, r.hidden_width,
+       count(*) as runs,
+       avg(case when not isnan(s.last_cost) then s.last_cost end) as mean_last_cost,
+       avg(s.last_accuracy) as mean_last_accuracy,
+       avg(s.macro_f1) as mean_macro_f1
+from summary s join training_runs r using (run_id)
+where not s.crashed
+group by all
+"""
+
+BOLD_DRIVER_REPLAY_SQL = "with " + HISTORY_CTE + """,
+counted as (
+    select w.*, r.learning_rate as start_rate,
+           sum(case when w.epoch > 1 and not isnan(w.cost) and not isnan(w.prev_cost)
+                         and w.cost < w.prev_cost then 1 else 0 end)
+               over (partition by w.run_id order by w.epoch
+                     rows between unbounded preceding and current row) as falls
+    from with_prev w join training_runs r using (run_id)
+    where r.rate_schedule = 'bold_driver'
+)
+select run_id, epoch, cost,
+       start_rate * pow(1.05, falls) * pow(0.5, epoch - 1 - falls) as learning_rate,
+       coalesce(epoch > 1 and not isnan(cost) and not isnan(prev_cost) and cost > prev_cost, false) as rose
+from counted
+"""
