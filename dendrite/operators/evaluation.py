@@ -31,25 +31,30 @@ def example_correct(scored: DataFrame, scores: str = "scores", target: str = "ta
 
 
 def confusion_counts(scored: DataFrame, num_classes: int | Column, group: Sequence[str] = (),
-                     scores: str = "scores", label: str = "label") -> DataFrame:
+                     scores: str = "scores", label: str = "label",
+                     used: Column | None = None) -> DataFrame:
     """One-vs-rest ``tp, fp, fn, tn`` per group and class ``0..k-1``.
 
     Class ``c`` is predicted when ``scores[c] > 0.5`` (0.5 is negative) and
     actual when ``label = c``. Every class of ``0..k-1`` appears for every
-    group that has rows, even when never predicted or seen."""
+    group that has rows, even when never predicted or seen. Rows for which
+    ``used`` is false only make their group's classes appear."""
     k = num_classes if isinstance(num_classes, Column) else F.lit(int(num_classes))
+    use = F.lit(True) if used is None else F.coalesce(used, F.lit(False))
     exploded = scored.select(
-        *group, F.col(label).alias("_label"),
+        *group, F.col(label).alias("_label"), use.alias("_used"),
         F.posexplode(F.transform(F.sequence(F.lit(0), k - 1),
-                                 lambda c: F.element_at(F.col(scores), c + 1) > F.lit(SCORE_THRESHOLD))
+                                 lambda c: F.coalesce(F.try_element_at(F.col(scores), c + 1) > F.lit(SCORE_THRESHOLD),
+                                                      F.lit(False)))
                      ).alias("class_id", "_pred"))
     actual = F.col("_label") == F.col("class_id")
     pred = F.col("_pred")
+    u = F.col("_used")
     counts = exploded.groupBy(*group, "class_id").agg(
-        F.count_if(pred & actual).alias("tp"),
-        F.count_if(pred & ~actual).alias("fp"),
-        F.count_if(~pred & actual).alias("fn"),
-        F.count_if(~pred & ~actual).alias("tn"))
+        F.count_if(u & pred & actual).alias("tp"),
+        F.count_if(u & pred & ~actual).alias("fp"),
+        F.count_if(u & ~pred & actual).alias("fn"),
+        F.count_if(u & ~pred & ~actual).alias("tn"))
     return counts.select(*group, F.col("class_id").cast("int").alias("class_id"),
                          *[F.col(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
@@ -78,23 +83,36 @@ def batch_metrics(scored: DataFrame, group: Sequence[str] = ("split",),
                                       F.avg(hit).alias("accuracy"))
 
 
-def usable_log_rows(log: DataFrame, models: DataFrame, need_label: bool = True) -> DataFrame:
-    """Scorer log rows that can be evaluated: one per ``score_id``, scores
-    present with exactly the model's ``output_width`` entries and no NaN,
-    and (when ``need_label``) a label in ``0..k-1``. Adds ``k``."""
-    widths = models.select("model_id", F.col("output_width").alias("k"))
-    rows = log.dropDuplicates(["score_id"]).join(widths, "model_id")
+def log_row_usable(need_label: bool = True) -> Column:
+    """A log row can be evaluated: scores present with exactly ``k``
+    entries and no NaN, and (when ``need_label``) a label in ``0..k-1``."""
     ok = (F.col("scores").isNotNull() & (F.size("scores") == F.col("k"))
           & ~F.coalesce(has_nan(F.col("scores")), F.lit(True)))
     if need_label:
         ok = ok & F.col("label").isNotNull() & F.col("label").between(F.lit(0), F.col("k") - 1)
-    return rows.where(ok)
+    return F.coalesce(ok, F.lit(False))
+
+
+def logged_rows(log: DataFrame, models: DataFrame) -> DataFrame:
+    """One row per ``score_id`` of a registered model, with its width ``k``."""
+    widths = models.select("model_id", F.col("output_width").alias("k"))
+    return log.dropDuplicates(["score_id"]).join(widths, "model_id")
+
+
+def usable_log_rows(log: DataFrame, models: DataFrame, need_label: bool = True) -> DataFrame:
+    """Scorer log rows that can be evaluated (see :func:`log_row_usable`)."""
+    return logged_rows(log, models).where(log_row_usable(need_label))
+
+
+def score_log_counts(rows: DataFrame) -> DataFrame:
+    """Confusion counts per model and class over logged rows with ``k``;
+    every class of every logged model appears, counted over usable rows."""
+    return confusion_counts(rows, F.col("k"), group=["model_id"], used=log_row_usable())
 
 
 def score_log_report(log: DataFrame, models: DataFrame) -> DataFrame:
     """Per model and class, counts and metrics over the labelled log."""
-    rows = usable_log_rows(log, models)
-    counts = confusion_counts(rows, F.col("k"), group=["model_id"])
+    counts = score_log_counts(logged_rows(log, models))
     return class_metrics(counts).select("model_id", "class_id", *COUNT_COLUMNS,
                                         "precision", "recall", "f1")
 

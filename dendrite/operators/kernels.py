@@ -40,6 +40,64 @@ def list_matrix(arr, width: int) -> np.ndarray:
     return values.reshape(n, width)
 
 
+def binary_matrix(arr, width: int) -> np.ndarray:
+    """A binary column of packed equal-width rows (float32 or float64
+    values, told apart by their byte length) as an ``(n, width)`` matrix."""
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
+    n = len(arr)
+    if n == 0:
+        return np.zeros((0, width))
+    if arr.null_count:
+        raise ValueError("null vector in kernel input")
+    offsets = np.frombuffer(arr.buffers()[1], dtype=np.int32)[arr.offset:arr.offset + n + 1]
+    sizes = np.diff(offsets)
+    row_bytes = int(sizes[0])
+    if not np.all(sizes == row_bytes) or row_bytes not in (4 * width, 8 * width):
+        raise ValueError(f"packed vectors must all hold {width} values")
+    data = np.frombuffer(arr.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
+    dtype = np.float32 if row_bytes == 4 * width else np.float64
+    return data.view(dtype).reshape(n, width).astype(np.float64)
+
+
+def column_matrix(arr, width: int) -> np.ndarray:
+    """Rows of a list or packed binary column as a float64 matrix."""
+    if pa.types.is_binary(arr.type):
+        return binary_matrix(arr, width)
+    return list_matrix(arr, width)
+
+
+def packed_binary(mat: np.ndarray, dtype) -> pa.Array:
+    """Each row of ``mat`` as one binary value of ``dtype`` numbers."""
+    rows = np.ascontiguousarray(mat, dtype=dtype)
+    n = rows.shape[0]
+    row_bytes = rows.shape[1] * rows.itemsize
+    offsets = np.arange(0, (n + 1) * row_bytes, row_bytes, dtype=np.int32) if row_bytes else np.zeros(n + 1, np.int32)
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
+
+
+def pack_vectors(df: DataFrame, column: str, width: int, single: bool) -> DataFrame:
+    """Replace a list column by a packed binary column of the same values.
+
+    Training re-reads its examples every epoch; packed rows cache as one
+    byte run each and cross to the Arrow kernels as one buffer per batch
+    instead of one write per value. ``single`` packs float32, which is
+    exact when every value is a single-precision number."""
+    from pyspark.sql.types import BinaryType
+
+    dtype = np.float32 if single else np.float64
+    names = df.columns
+    fields = [StructField(c, BinaryType(), False) if c == column else df.schema[c] for c in names]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cols = [packed_binary(list_matrix(batch.column(c), width), dtype) if c == column
+                    else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+
+    return df.mapInArrow(run, StructType(fields))
+
+
 def matrix_list(mat: np.ndarray) -> pa.Array:
     """An ``(n, w)`` matrix as an Arrow list<double> array."""
     n, w = mat.shape
@@ -87,13 +145,13 @@ def forward_outputs(df: DataFrame, net: Network, outputs: Sequence[str], keep: S
         net = unship(shipped)
         d, h, k = net.widths
         for batch in batches:
-            x = list_matrix(batch.column(features), d)
+            x = column_matrix(batch.column(features), d)
             z1, a, z2, p = forward(net, x)
             vals = {"hidden_pre": z1, "hidden": a, "output_pre": z2, "scores": p}
             if "slope" in outputs or "delta1" in outputs:
                 vals["slope"] = net.activation.slope(z1)
             if needs_target:
-                y = list_matrix(batch.column(target), k)
+                y = column_matrix(batch.column(target), k)
                 d2 = (p - y) * p * (1.0 - p)
                 vals["delta2"] = d2
                 if "delta1" in outputs:
@@ -130,8 +188,8 @@ def gradient_partials(df: DataFrame, shipped, block_size: int,
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = list_matrix(batch.column(features), d)
-            y = list_matrix(batch.column(target), k)
+            x = column_matrix(batch.column(features), d)
+            y = column_matrix(batch.column(target), k)
             z1, a, z2, p = forward(net, x)
             err = p - y
             loss += 0.5 * float(np.sum(err * err))

@@ -25,7 +25,10 @@ def examples(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> Da
 
 
 def split_examples(spark: SparkSession, folder: str, split: str) -> DataFrame:
-    return examples(spark, folder).where(F.col("split") == split)
+    """Examples of one split. Copies of an image are identical, so the split
+    filter runs before de-duplication and reaches the Parquet scan."""
+    raw = raw_images(spark, folder).where(F.col("split") == split)
+    return images.prepare_examples(raw)
 
 
 def prepare_examples(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

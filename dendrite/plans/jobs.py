@@ -159,8 +159,10 @@ def lineitem_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, int]
     flag_ids = F.create_map(*[x for i, f in enumerate(flags) for x in (F.lit(f), F.lit(i))])
     feats = [F.col(c).cast("double") / F.lit(stats[c]) if stats[c] else F.lit(0.0) for c in cols]
     label = flag_ids[F.col("l_returnflag")]
-    # The key is a hash of the whole row, so samples do not depend on partitioning.
-    out = ok.select(F.xxhash64(*li.columns).alias("row_id"), F.array(*feats).alias("features"),
+    # The key hashes the line key and the used columns, so samples do not
+    # depend on partitioning and the scan reads only these columns.
+    key = F.xxhash64("l_orderkey", "l_linenumber", *cols, "l_returnflag")
+    out = ok.select(key.alias("row_id"), F.array(*feats).alias("features"),
                     label.cast("int").alias("label"))
     return out.withColumn("target", images.one_hot(F.col("label"), len(flags))), len(flags)
 
