@@ -111,7 +111,7 @@ def resume_training(spark: SparkSession, folder: str, seed: int = 42, stop_after
                     state_path: str | None = None) -> DataFrame:
     """A ten-class run stopped after ``stop_after`` epochs and resumed from
     its saved state; the history equals an uninterrupted run's."""
-    path = state_path or fresh_path(spark, "training-state") + "/state.npz"
+    path = state_path or fresh_path(spark, "training-state")
     train = split_examples(spark, folder, "train")
     config = with_config(MULTICLASS, seed=seed)
     first = fit(train, config, state_path=path, stop_after=stop_after)

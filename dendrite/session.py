@@ -86,20 +86,31 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
-def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write a small driver-side file (model state) atomically: a temporary
-    file is renamed over the target."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> bool:
+    """Write a small driver-side file once, atomically: the bytes go to a
+    temporary file that is renamed to ``path``. An existing ``path`` is never
+    replaced; the call then returns False and removes only its own temporary
+    file."""
     fs, hpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex[:8] + ".tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(data))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.exists(hpath) and fs.rename(tmp, hpath):
+        return True
+    fs.delete(tmp, False)
+    return False
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:

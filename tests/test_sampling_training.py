@@ -108,7 +108,7 @@ def test_resume_ends_where_an_uninterrupted_run_ends(spark, scratch):
     train = images.prepare_examples(learnable_images(spark, 200))
     config = TrainConfig(hidden_width=8, epochs=6, seed=3)
     full = fit(train, config).history
-    state = f"{scratch}/state.npz"
+    state = f"{scratch}/state"
     stopped = fit(train, config, state_path=state, stop_after=3)
     assert not stopped.completed and len(stopped.history) == 3
     resumed = fit(train, config, state_path=state)
