@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dendrite.functions.columns import parse_double
+from dendrite.operators.ordering import running_total
 from dendrite.session import fresh_path, require_absent
 from dendrite.sources.tables import read_table
 from dendrite.sources.vector_text import number_text_lines
@@ -120,16 +121,14 @@ def bold_driver_replay(runs: DataFrame, lines: DataFrame, growth: float = 1.05,
                        cut: float = 0.5) -> DataFrame:
     """The rate the bold-driver rule applied in every saved epoch: the
     starting rate times ``growth`` per strict cost fall and ``cut`` per other
-    epoch after the first. A run's history is bounded by its epoch count, so
-    the running count is a window per run."""
+    epoch after the first. The count of falls is a running sum that spreads
+    a very long run over many tasks."""
     bold = runs.where(F.col("rate_schedule") == "bold_driver").select("run_id", "learning_rate")
     hist = _with_previous_cost(run_history(lines)).join(bold, "run_id")
     fell = _not_nan(F.col("cost")) & _not_nan(F.col("prev_cost")) & (F.col("cost") < F.col("prev_cost"))
     rose = _not_nan(F.col("cost")) & _not_nan(F.col("prev_cost")) & (F.col("cost") > F.col("prev_cost"))
-    running = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    falls = F.sum(F.when((F.col("epoch") > 1) & fell, 1).otherwise(0)).over(running)
-    counted = hist.withColumn("_a", falls)
+    falls = F.when((F.col("epoch") > 1) & fell, 1).otherwise(0)
+    counted = running_total(hist, ["run_id"], ["epoch"], falls, "_a")
     rate = (F.col("learning_rate") * F.pow(F.lit(growth), F.col("_a"))
             * F.pow(F.lit(cut), F.col("epoch") - 1 - F.col("_a")))
     return counted.select("run_id", "epoch", "cost", rate.alias("learning_rate"),

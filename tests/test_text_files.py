@@ -164,3 +164,20 @@ def test_history_folders_round_trip(spark, scratch):
     assert files == 3
     with pytest.raises(FileExistsError):
         reports.write_histories(hist, path)
+
+
+def test_running_total_spans_many_tasks(spark):
+    from dendrite.operators.ordering import running_total
+    rows = [(g, i, (i * 7 + g) % 3) for g in (1, 2) for i in range(500)] + [(3, 0, 5)]
+    df = spark.createDataFrame(rows, "g int, i int, v int").repartition(9)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {(r["g"], r["i"]): r["s"] for r in running_total(df, ["g"], ["i"], F.col("v"), "s").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want, acc = {}, {}
+    for g, i, v in rows:
+        acc[g] = acc.get(g, 0) + v
+        want[(g, i)] = acc[g]
+    assert got == want
