@@ -99,14 +99,36 @@ def one_hot_labels(raw: DataFrame, num_classes: int | None = None) -> DataFrame:
                     one_hot(F.col("label"), num_classes).alias("target")))
 
 
+def checked_images(raw: DataFrame, num_classes: int = NUM_CLASSES, height: int = IMAGE_HEIGHT,
+                   width: int = IMAGE_WIDTH) -> DataFrame:
+    """Distinct raw images with the array ``_reasons`` of rules they break."""
+    return distinct_images(raw).withColumn("_reasons", violation_reasons(height, width, num_classes))
+
+
+def examples_from_checked(checked: DataFrame, num_classes: int = NUM_CLASSES,
+                          divisor: float = GREY_MAX, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The valid rows of :func:`checked_images` as examples."""
+    return (checked.where(F.size("_reasons") == 0)
+            .select(F.col("image_id").alias("row_id"), "split",
+                    scale_levels(F.flatten("image"), divisor).alias("features"),
+                    one_hot(F.col("label"), num_classes).alias("target"),
+                    "label", *keep))
+
+
+def quarantine_from_checked(checked: DataFrame) -> DataFrame:
+    """The invalid rows of :func:`checked_images`: ``image_id, split,
+    reasons`` (comma-separated)."""
+    return (checked.where(F.size("_reasons") > 0)
+            .select("image_id", "split", F.array_join("_reasons", ",").alias("reasons")))
+
+
 def prepare_examples(raw: DataFrame, num_classes: int = NUM_CLASSES,
                      divisor: float = GREY_MAX, height: int = IMAGE_HEIGHT,
                      width: int = IMAGE_WIDTH, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid distinct images as examples: ``row_id, split, features, target,
     label`` and any ``keep`` columns. The class count is fixed for every
     split."""
-    checked = distinct_images(raw).withColumn(
-        "_reasons", violation_reasons(height, width, num_classes))
+    checked = checked_images(raw, num_classes, height, width)
     return (checked.where(F.size("_reasons") == 0)
             .select(F.col("image_id").alias("row_id"), "split",
                     scale_levels(F.flatten("image"), divisor).alias("features"),
@@ -117,9 +139,7 @@ def prepare_examples(raw: DataFrame, num_classes: int = NUM_CLASSES,
 def quarantined_images(raw: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
     """Rows that cannot become examples, with all their reasons joined:
     ``image_id, split, reasons``."""
-    checked = distinct_images(raw).withColumn("_reasons", violation_reasons(num_classes=num_classes))
-    return (checked.where(F.size("_reasons") > 0)
-            .select("image_id", "split", F.array_join("_reasons", ",").alias("reasons")))
+    return quarantine_from_checked(checked_images(raw, num_classes))
 
 
 def unflatten(examples: DataFrame, height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH,

@@ -6,6 +6,7 @@ a lazy DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +38,13 @@ def prepare_examples(spark: SparkSession, folder: str, output: str | None = None
     (``output/quarantine``); return the written examples."""
     path = output or fresh_path(spark, "examples")
     require_absent(spark, path)
-    raw = raw_images(spark, folder)
-    images.prepare_examples(raw).write.partitionBy("split").parquet(f"{path}/examples")
-    images.quarantined_images(raw).write.parquet(f"{path}/quarantine")
+    # Both outputs come from one de-duplicated, checked pass over the images.
+    checked = images.checked_images(raw_images(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        images.examples_from_checked(checked).write.partitionBy("split").parquet(f"{path}/examples")
+        images.quarantine_from_checked(checked).write.parquet(f"{path}/quarantine")
+    finally:
+        checked.unpersist()
     return spark.read.parquet(f"{path}/examples").select("row_id", "split", "features", "target", "label")
 
 
