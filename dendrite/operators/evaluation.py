@@ -73,6 +73,22 @@ def class_report(scored: DataFrame, num_classes: int, group: Sequence[str] = ())
         *group, "class_id", *COUNT_COLUMNS, "precision", "recall", "f1")
 
 
+def confusion_matrix(scored: DataFrame, num_classes: int, label: str = "label",
+                     prediction: str = "prediction") -> DataFrame:
+    """The full ``k × k`` table of true label against argmax prediction:
+    ``label, prediction, examples``, zero where a pair never occurs. The
+    counts are a partial aggregate; the grid has ``k²`` rows."""
+    spark = scored.sparkSession
+    k = int(num_classes)
+    grid = spark.range(k * k).select((F.col("id") / k).cast("int").alias("label"),
+                                     (F.col("id") % k).cast("int").alias("prediction"))
+    counts = scored.groupBy(F.col(label).cast("int").alias("label"),
+                            F.col(prediction).cast("int").alias("prediction")).agg(
+        F.count("*").alias("examples"))
+    return grid.join(counts, ["label", "prediction"], "left").select(
+        "label", "prediction", F.coalesce("examples", F.lit(0)).cast("bigint").alias("examples"))
+
+
 def batch_metrics(scored: DataFrame, group: Sequence[str] = ("split",),
                   scores: str = "scores", target: str = "target") -> DataFrame:
     """Per group: ``n``, mean loss ``cost`` and argmax ``accuracy`` (a

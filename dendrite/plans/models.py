@@ -162,6 +162,14 @@ def evaluate_model_on_test(spark: SparkSession, folder: str, model_id: int = DEF
     return saved
 
 
+def class_confusion_matrix(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Which digits a registered model mistakes for which on the test split:
+    ``label, prediction, examples`` for every pair of classes."""
+    net = registered_network(spark, folder, model_id)
+    scored = scoring.predict(split_examples(spark, folder, "test"), net, keep=["row_id", "label"])
+    return evaluation.confusion_matrix(scored, net.widths[2])
+
+
 def usable_networks(spark: SparkSession, folder: str) -> dict[int, Network]:
     """Every usable registered model. The registry's declared widths bound
     each model's size; unusable models are never fetched."""
@@ -227,10 +235,6 @@ def prediction_sample(spark: SparkSession, folder: str, model_id: int = DEFAULT_
     return scored.select("row_id", "prediction", F.bround("score", 2).alias("score"), "label")
 
 
-def scored_output_path(spark: SparkSession, name: str) -> str:
-    return fresh_path(spark, name)
-
-
 # Reference statements in DuckDB SQL over the raw tables, stating what the
 # queries above return. Tests compare each query with its statement. Matrix
 # products are joins on the shared index followed by sums.
@@ -345,3 +349,11 @@ select class_id, tp, fp, fn, tn, precision, recall,
        2.0 * precision * recall / (precision + recall + 1e-6) as f1
 from metrics
 """
+
+CLASS_CONFUSION_MATRIX_SQL = "with " + _forward_cte() + """,
+grid as (select a.range as label, b.range as prediction from range(10) a, range(10) b),
+counts as (select label, prediction, count(*) as examples from scored where split = 'test' group by all)
+select cast(g.label as int) as label, cast(g.prediction as int) as prediction,
+       cast(coalesce(c.examples, 0) as bigint) as examples
+from grid g left join counts c on c.label = g.label and c.prediction = g.prediction
+"""

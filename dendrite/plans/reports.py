@@ -9,7 +9,7 @@ label)`` lines of spot-checked test rows).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dendrite.functions.columns import parse_double

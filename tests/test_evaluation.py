@@ -99,3 +99,13 @@ def test_decode_argmax_skips_undecidable_rows(spark):
     df = spark.createDataFrame(rows, "score_id bigint, scores array<double>")
     out = {r["score_id"]: (r["prediction"], r["top_score"]) for r in scoring.decode_argmax(df).collect()}
     assert out == {1: (1, 0.9)}
+
+
+def test_confusion_matrix_counts_every_pair(spark):
+    rows = [(0, 0, 0), (1, 0, 1), (2, 1, 1), (3, 2, 0), (4, 2, 0)]
+    df = spark.createDataFrame(rows, "row_id bigint, label int, prediction int")
+    got = {(r["label"], r["prediction"]): r["examples"] for r in evaluation.confusion_matrix(df, 3).collect()}
+    want = {(a, b): 0 for a in range(3) for b in range(3)}
+    for _, label, pred in rows:
+        want[(label, pred)] += 1
+    assert got == want
