@@ -22,8 +22,15 @@ from dendrite.operators.kernels import gradient_partials, ship
 from dendrite.operators.model import Network, network_to_pandas
 from dendrite.operators.scoring import apply_network
 
-# Parameter values per partial row; the merge of each block is its own task.
-GRADIENT_BLOCK = 8192
+# The gradient is merged in this many blocks, each by its own reduce task, so
+# the partials of many tasks are spread over many reducers.
+GRADIENT_BLOCKS = 32
+# Smallest block, so that tiny models do not become many tiny rows.
+MIN_BLOCK = 256
+
+
+def block_size_for(size: int, blocks: int = GRADIENT_BLOCKS) -> int:
+    return max(MIN_BLOCK, -(-size // blocks))
 
 
 class EmptyBatchError(ValueError):
@@ -52,9 +59,10 @@ def hidden_delta(examples: DataFrame, net: Network) -> DataFrame:
 
 
 def batch_gradients(examples: DataFrame, net: Network, label: str = "batch",
-                    block_size: int = GRADIENT_BLOCK) -> BatchResult:
+                    block_size: int | None = None) -> BatchResult:
     """Mean gradient of every parameter with cost, accuracy and row count,
     from one pass over ``examples`` (``features``, ``target``)."""
+    block_size = block_size or block_size_for(net.size)
     shipped = ship(examples, net)
     bc = shipped[0]
     try:

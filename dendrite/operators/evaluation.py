@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dendrite.functions.columns import (SCORE_THRESHOLD, first_argmax, half_squared_error,
-                                        has_nan, one_hot, smoothed_metrics)
+                                        has_nan, smoothed_metrics)
 
 COUNT_COLUMNS = ("tp", "fp", "fn", "tn")
 
@@ -158,7 +158,3 @@ def score_quantiles(log: DataFrame, models: DataFrame, accuracy: int = 10000) ->
     return agg.select("model_id", F.col("class_id").cast("int").alias("class_id"), "n",
                       F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"),
                       F.col("q")[2].alias("q99"), "share_above_half")
-
-
-def one_hot_target(label: Column, num_classes: int) -> Column:
-    return one_hot(label, num_classes)

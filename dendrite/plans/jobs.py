@@ -22,6 +22,9 @@ from dendrite.session import fresh_path, require_absent
 from dendrite.sources.tables import read_table
 from dendrite.sources import vector_text
 
+# Most classes a column's distinct values may form before it is refused.
+MAX_CLASSES = 1000
+
 REPORT_COLUMNS = ("class_id", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
 
 
@@ -65,15 +68,15 @@ def train_multiclass_job(spark: SparkSession, folder: str, seed: int = 42,
                          output: str | None = None) -> DataFrame:
     """The ten-class job on the image examples: 784-64-10, tanh, bold driver,
     100 epochs; reports written under ``output``."""
-    ex = examples(spark, folder)
     config = with_config(MULTICLASS, seed=seed)
-    job = run_classifier(ex.where(F.col("split") == "train"), ex.where(F.col("split") == "test"),
+    job = run_classifier(split_examples(spark, folder, "train"), split_examples(spark, folder, "test"),
                          config, 10, _job_output(spark, "multiclass-job", output))
     return job.report
 
 
-def two_class_examples(spark: SparkSession, folder: str) -> DataFrame:
-    return images.filter_two_classes(examples(spark, folder), 2)
+def two_class_examples(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
+    ex = examples(spark, folder) if split is None else split_examples(spark, folder, split)
+    return images.filter_two_classes(ex, 2)
 
 
 def train_binary_job(spark: SparkSession, folder: str, seed: int = 42,
@@ -98,8 +101,7 @@ def fit_bold_driver(spark: SparkSession, folder: str, seed: int = 42) -> DataFra
 
 def fit_fixed_rate(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Per-epoch history of the two-class preset on digits 0 and 1."""
-    train = two_class_examples(spark, folder).where(F.col("split") == "train")
-    result = fit(train, with_config(BINARY, seed=seed))
+    result = fit(two_class_examples(spark, folder, "train"), with_config(BINARY, seed=seed))
     return result.history_frame(spark)
 
 
@@ -148,10 +150,10 @@ def lineitem_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, int]
     for c in cols:
         ok = ok.where(F.col(c).isNotNull())
     stats = ok.agg(*[F.max(F.abs(F.col(c).cast("double"))).alias(c) for c in cols],
-                   F.array_sort(F.collect_set("l_returnflag")).alias("flags")).first()
-    flags = list(stats["flags"] or [])
-    if len(flags) > 1000:
+                   F.approx_count_distinct("l_returnflag").alias("flag_count")).first()
+    if stats["flag_count"] > MAX_CLASSES:
         raise ValueError("too many distinct return flags to treat as classes")
+    flags = [r[0] for r in ok.select("l_returnflag").distinct().orderBy("l_returnflag").collect()]
     flag_ids = F.create_map(*[x for i, f in enumerate(flags) for x in (F.lit(f), F.lit(i))])
     feats = [F.col(c).cast("double") / F.lit(stats[c]) if stats[c] else F.lit(0.0) for c in cols]
     label = flag_ids[F.col("l_returnflag")]

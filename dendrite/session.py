@@ -23,6 +23,10 @@ def build_session(master: str = "local[*]", app_name: str = "dendrite",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Streaming de-duplication keeps every key seen; RocksDB holds that
+        # state off the heap and on local disk, checkpointed to shared storage.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         # One BLAS thread per Python worker: Spark already runs a task per core.
