@@ -178,12 +178,14 @@ def vector_file_examples(spark: SparkSession, folder: str, batch: str | None = N
     """Examples of one exported batch (default: the first by name), labelled
     by the first maximum of their target."""
     lines = read_table(spark, folder, "vector_lines")
-    loaded = vector_text.load_vector_files(lines)
     if batch is None:
-        first = loaded.agg(F.min("batch")).first()[0]
+        first = lines.select(vector_text.file_parts(F.col("file_name"))["batch"].alias("b")).agg(F.min("b")).first()[0]
         if first is None:
-            raise ValueError("no complete example in the exported files")
+            raise ValueError("no exported files")
         batch = first
+    # Only the chosen batch's lines are parsed.
+    batch_of = vector_text.file_parts(F.col("file_name"))["batch"]
+    loaded = vector_text.load_vector_files(lines.where(batch_of == batch))
     chosen = loaded.where(F.col("batch") == batch)
     return chosen.select(
         (F.col("line_no")).alias("row_id"), "split", "features", "target",

@@ -142,9 +142,11 @@ def _number_text(value: Column) -> Column:
 
 
 def write_series(values: DataFrame, path: str, value: str, order: str = "epoch") -> None:
-    """One folder with a single text file: a value per line in ``order``."""
+    """One folder with a single text file: a value per line in ``order``; a
+    missing value is a blank line, so line numbers stay aligned with
+    ``order``."""
     require_absent(spark_of(values), path)
-    (values.select(order, _number_text(F.col(value)).alias("line"))
+    (values.select(order, F.coalesce(_number_text(F.col(value)), F.lit("")).alias("line"))
      .coalesce(1).sortWithinPartitions(order).select("line")
      .write.option("lineSep", "\n").text(path))
 
@@ -158,7 +160,7 @@ def write_history(history: DataFrame, path: str) -> None:
     require_absent(spark_of(history), f"{path}/cost_history")
     require_absent(spark_of(history), f"{path}/accuracy_history")
     write_series(history, f"{path}/cost_history", "cost")
-    write_series(history.where(F.col("accuracy").isNotNull()), f"{path}/accuracy_history", "accuracy")
+    write_series(history, f"{path}/accuracy_history", "accuracy")
 
 
 def metrics_line(precision: Column, recall: Column, f1: Column) -> Column:
@@ -189,13 +191,14 @@ def write_histories(history: DataFrame, path: str) -> None:
     """Write the series of many runs at once: ``path/run_id=<id>/folder=
     cost_history`` and ``folder=accuracy_history``, each a single file.
     Each run and series is written by one task; its size is bounded by the
-    run's epoch count."""
+    run's epoch count. A missing value is a blank line."""
     require_absent(spark_of(history), path)
     cost = history.select("run_id", F.lit("cost_history").alias("folder"), "epoch",
-                          _number_text(F.col("cost")).alias("line"))
-    acc = history.where(F.col("accuracy").isNotNull()).select(
+                          F.coalesce(_number_text(F.col("cost")), F.lit("")).alias("line"))
+    with_accuracy = history.groupBy("run_id").agg(F.count("accuracy").alias("_n")).where(F.col("_n") > 0)
+    acc = history.join(with_accuracy.select("run_id"), "run_id", "left_semi").select(
         "run_id", F.lit("accuracy_history").alias("folder"), "epoch",
-        _number_text(F.col("accuracy")).alias("line"))
+        F.coalesce(_number_text(F.col("accuracy")), F.lit("")).alias("line"))
     (cost.unionByName(acc).repartition("run_id", "folder")
      .sortWithinPartitions("run_id", "folder", "epoch")
      .select("run_id", "folder", "line")

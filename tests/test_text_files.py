@@ -160,6 +160,7 @@ def test_history_folders_round_trip(spark, scratch):
     back = reports.number_text_lines(spark, path, key=["run_id", "folder"], out="line_no")
     got = {(r["run_id"], r["folder"], r["line_no"]): r["line"] for r in back.collect()}
     assert got[(1, "cost_history", 0)] == "1.5" and got[(1, "cost_history", 3)] == "NaN"
+    assert got[(1, "accuracy_history", 2)] == "" and got[(1, "accuracy_history", 1)] == "0.85"
     files = spark.read.text(path).select(F.input_file_name()).distinct().count()
     assert files == 3
     with pytest.raises(FileExistsError):
