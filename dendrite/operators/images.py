@@ -43,9 +43,12 @@ def violation_reasons(height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH,
     present = img.isNotNull()
     shape_ok = _true(F.size(img) == height) & _true(
         F.forall(img, lambda r: _true(F.size(r) == width)))
-    null_level = _true(F.exists(img, lambda r: _true(F.exists(r, lambda v: v.isNull()))))
-    out_of_range = _true(F.exists(
-        img, lambda r: _true(F.exists(r, lambda v: _true((v < 0) | (v > GREY_MAX))))))
+    # Level rules use built-in array functions on the flattened image, not a
+    # function per level: a null level shrinks the compacted array, and the
+    # minimum and maximum ignore nulls.
+    flat = F.flatten(img)
+    null_level = _true(F.size(F.array_compact(flat)) != F.size(flat))
+    out_of_range = _true((F.array_min(flat) < 0) | (F.array_max(flat) > GREY_MAX))
     checks = [
         F.when(~present, F.lit("null_image")),
         F.when(present & ~shape_ok, F.lit("bad_shape")),

@@ -186,6 +186,29 @@ def load_network(models: DataFrame, weights: DataFrame, model_id: int,
     return network_from_pandas(pdf, d, h, k, hidden_activation or row["hidden_activation"])
 
 
+def load_networks(models: DataFrame, weights: DataFrame, model_ids: list[int]) -> dict[int, Network]:
+    """Several registered models at once: one check of every model's cells
+    and one fetch of their weights, each bounded by the declared widths."""
+    if not model_ids:
+        return {}
+    checks = {r["model_id"]: r for r in validate_model_weights(models, weights)
+              .where(F.col("model_id").isin(model_ids)).collect()}
+    meta = {r["model_id"]: r for r in models.where(F.col("model_id").isin(model_ids)).collect()}
+    for m in model_ids:
+        if m not in checks or not checks[m]["usable"]:
+            raise UnusableModelError(f"model {m} is not usable")
+    if sum(checks[m]["expected"] for m in model_ids) > MAX_PARAMETERS:
+        raise UnusableModelError("models declare too many parameters to load together")
+    pdf = weights.where(F.col("model_id").isin(model_ids)).select("model_id", "param", "i", "j", "value").toPandas()
+    out = {}
+    for m in model_ids:
+        row = meta[m]
+        out[m] = network_from_pandas(pdf[pdf["model_id"] == m], int(row["input_width"]),
+                                     int(row["hidden_width"]), int(row["output_width"]),
+                                     row["hidden_activation"])
+    return out
+
+
 def model_widths(models: DataFrame, model_id: int) -> tuple[int, int, int, str]:
     row = models.where(F.col("model_id") == model_id).first()
     if row is None:

@@ -173,9 +173,10 @@ def class_confusion_matrix(spark: SparkSession, folder: str, model_id: int = DEF
 def usable_networks(spark: SparkSession, folder: str) -> dict[int, Network]:
     """Every usable registered model. The registry's declared widths bound
     each model's size; unusable models are never fetched."""
-    checks = validate_model_weights(spark, folder).where("usable").select("model_id").collect()
-    return {int(r["model_id"]): registered_network(spark, folder, int(r["model_id"]))
-            for r in checks}
+    usable = [int(r["model_id"]) for r in
+              validate_model_weights(spark, folder).where("usable").select("model_id").collect()]
+    return model_ops.load_networks(read_table(spark, folder, "models"),
+                                   read_table(spark, folder, "model_weights"), usable)
 
 
 def compare_models_on_test(spark: SparkSession, folder: str) -> DataFrame:
