@@ -15,6 +15,8 @@ from dendrite.operators.kernels import list_matrix
 
 # Rows per chunk when measuring distances, bounding a task's scratch memory.
 DISTANCE_CHUNK = 1024
+# Most centroids the baseline fetches and broadcasts.
+MAX_CENTROIDS = 1000
 
 
 def class_centroids(train: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
@@ -60,10 +62,13 @@ def nearest_centroid_report(train: DataFrame, test: DataFrame) -> DataFrame:
 
     The centroid table is bounded by the class count times the vector width
     and is fetched once to be broadcast."""
-    cents = [(int(r["class_id"]), list(r["centroid"]))
-             for r in class_centroids(train).collect()]
-    if not cents:
+    centroids = class_centroids(train)
+    count = centroids.count()
+    if count == 0:
         raise ValueError("no training examples to build centroids from")
+    if count > MAX_CENTROIDS:
+        raise ValueError(f"{count} classes are too many centroids to broadcast")
+    cents = [(int(r["class_id"]), list(r["centroid"])) for r in centroids.collect()]
     assigned = nearest_centroid(test, cents)
     return (assigned.groupBy(F.col("label").cast("int").alias("class_id"))
             .agg(F.count("*").alias("n"),
