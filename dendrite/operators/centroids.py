@@ -62,13 +62,18 @@ def nearest_centroid_report(train: DataFrame, test: DataFrame) -> DataFrame:
 
     The centroid table is bounded by the class count times the vector width
     and is fetched once to be broadcast."""
-    centroids = class_centroids(train)
-    count = centroids.count()
-    if count == 0:
-        raise ValueError("no training examples to build centroids from")
-    if count > MAX_CENTROIDS:
-        raise ValueError(f"{count} classes are too many centroids to broadcast")
-    cents = [(int(r["class_id"]), list(r["centroid"])) for r in centroids.collect()]
+    # One pass: the small centroid table is cached while it is counted and
+    # then fetched.
+    centroids = class_centroids(train).persist()
+    try:
+        count = centroids.count()
+        if count == 0:
+            raise ValueError("no training examples to build centroids from")
+        if count > MAX_CENTROIDS:
+            raise ValueError(f"{count} classes are too many centroids to broadcast")
+        cents = [(int(r["class_id"]), list(r["centroid"])) for r in centroids.collect()]
+    finally:
+        centroids.unpersist()
     assigned = nearest_centroid(test, cents)
     return (assigned.groupBy(F.col("label").cast("int").alias("class_id"))
             .agg(F.count("*").alias("n"),
