@@ -202,3 +202,17 @@ def train_from_vector_files(spark: SparkSession, folder: str, batch: str | None
     job = run_classifier(ex.where(F.col("split") == "train"), ex.where(F.col("split") == "test"),
                          with_config(MULTICLASS, seed=seed), 10, path)
     return job.report
+
+
+def train_from_text_files(spark: SparkSession, train_images: str, train_labels: str,
+                          test_images: str, test_labels: str, output: str,
+                          config: TrainConfig = MULTICLASS) -> DataFrame:
+    """The batch job on four vector text files: pair each split's image and
+    label files by line number, train the ten-class preset, evaluate, and
+    write ``cost_history``, ``accuracy_history``, ``metrics`` and ``tests``
+    under ``output`` (refused before training if they exist)."""
+    for name in ("cost_history", "accuracy_history", "metrics", "tests"):
+        require_absent(spark, f"{output}/{name}")
+    train = vector_text.pair_vector_files(spark, train_images, train_labels)
+    test = vector_text.pair_vector_files(spark, test_images, test_labels)
+    return run_classifier(train, test, config, vector_text.LABEL_WIDTH, output).report

@@ -182,3 +182,48 @@ def test_running_total_spans_many_tasks(spark):
         acc[g] = acc.get(g, 0) + v
         want[(g, i)] = acc[g]
     assert got == want
+
+
+def _write_lines(spark, path, lines):
+    spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string").coalesce(1) \
+        .orderBy("i").select("t").write.option("lineSep", "\n").text(path)
+
+
+def test_job_on_four_text_files(spark, scratch):
+    from dendrite.plans.jobs import train_from_text_files
+    from dendrite.plans.training import TrainConfig
+    rng = np.random.default_rng(0)
+
+    def split(n, name):
+        labels = rng.integers(0, 10, size=n)
+        images = rng.random((n, 784)).astype(np.float32).astype(np.float64)
+        _write_lines(spark, f"{scratch}/{name}_images", [vec_line(v) for v in images])
+        _write_lines(spark, f"{scratch}/{name}_labels", [vec_line(np.eye(10)[c]) for c in labels]
+                     + [vec_line(np.eye(10)[0])])  # one label line without an image line
+        return labels
+
+    split(60, "train")
+    test_labels = split(20, "test")
+    out = f"{scratch}/out"
+    config = TrainConfig(hidden_width=4, epochs=3, seed=1)
+    report = train_from_text_files(spark, f"{scratch}/train_images", f"{scratch}/train_labels",
+                                   f"{scratch}/test_images", f"{scratch}/test_labels", out, config).collect()
+    assert sorted(r["class_id"] for r in report) == list(range(10))
+    for r in report:
+        assert r["tp"] + r["fn"] == int((test_labels == r["class_id"]).sum())
+        assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == 20
+    cost = spark.read.text(f"{out}/cost_history").collect()
+    assert len(cost) == 3
+    assert len(spark.read.text(f"{out}/metrics").collect()) == 10
+    assert len(spark.read.text(f"{out}/tests").collect()) == 15
+    with pytest.raises(FileExistsError):
+        train_from_text_files(spark, f"{scratch}/train_images", f"{scratch}/train_labels",
+                              f"{scratch}/test_images", f"{scratch}/test_labels", out, config)
+
+
+def test_strict_reader_names_the_bad_line(spark, scratch):
+    _write_lines(spark, f"{scratch}/v", ["1 2 3", "1 2", "4 5 6"])
+    with pytest.raises(vector_text.InvalidVectorLine, match="line 1"):
+        vector_text.read_vector_file(spark, f"{scratch}/v", 3)
+    kept = vector_text.read_vector_file(spark, f"{scratch}/v", 3, strict=False).collect()
+    assert sorted((r["row_id"], r["vec"]) for r in kept) == [(0, [1.0, 2.0, 3.0]), (2, [4.0, 5.0, 6.0])]
