@@ -144,3 +144,11 @@ def test_class_report_on_trained_model_keeps_count_laws(spark):
     for r in report:
         assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == 100
         assert r["tp"] + r["fn"] == labels.get(r["class_id"], 0)
+
+
+@pytest.mark.parametrize("bad", [[float("nan"), 0.0], [float("inf"), 0.0], [None, 0.0], [0.5]])
+def test_training_refuses_bad_vectors(spark, bad):
+    rows = [(0, [0.1, 0.2], [1.0, 0.0]), (1, bad, [0.0, 1.0])]
+    df = spark.createDataFrame(rows, "row_id bigint, features array<double>, target array<double>")
+    with pytest.raises(ValueError, match="finite, non-null"):
+        fit(df, TrainConfig(hidden_width=2, epochs=1, seed=1))
