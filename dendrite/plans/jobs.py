@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,17 +47,22 @@ def run_classifier(train: DataFrame, test: DataFrame, config: TrainConfig, num_c
             require_absent(spark, f"{output}/{name}")
     result = fit(train, config)
     net = result.network
-    scored = scoring.predict(test, net, hidden_activation=score_activation, keep=["row_id", "label"])
-    report = evaluation.class_report(scored, num_classes).select(*REPORT_COLUMNS)
     if output is None:
-        return JobResult(report, result)
+        scored = scoring.predict(test, net, hidden_activation=score_activation, keep=["row_id", "label"])
+        return JobResult(evaluation.class_report(scored, num_classes).select(*REPORT_COLUMNS), result)
     write_history(result.history_frame(spark), output)
-    report.write.parquet(f"{output}/report")
+    # The report and the spot checks both read the test rows; keep them once.
+    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scored = scoring.predict(test, net, hidden_activation=score_activation, keep=["row_id", "label"])
+        evaluation.class_report(scored, num_classes).select(*REPORT_COLUMNS).write.parquet(f"{output}/report")
+        drawn = sampling.sample_n(test, config.seed, spot_checks)
+        spot = scoring.predict(drawn, net, hidden_activation=score_activation, keep=["row_id", "label"])
+        write_tests_report(spot, f"{output}/tests")
+    finally:
+        test.unpersist()
     saved = spark.read.parquet(f"{output}/report")
     write_metrics_report(saved, f"{output}/metrics")
-    drawn = sampling.sample_n(test, config.seed, spot_checks)
-    spot = scoring.predict(drawn, net, hidden_activation=score_activation, keep=["row_id", "label"])
-    write_tests_report(spot, f"{output}/tests")
     return JobResult(saved, result)
 
 
