@@ -62,3 +62,18 @@ def test_confusion_counts_add_up(spark, rows):
         assert r["tp"] + r["fp"] == sum(1 for s, _ in rows if s[c] > 0.5)
         assert 0 <= r["precision"] < 1 and 0 <= r["recall"] < 1 and not math.isnan(r["f1"])
     assert np.isfinite([report[c]["f1"] for c in range(4)]).all()
+
+
+keyed = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-1000, 1000)),
+                 min_size=1, max_size=300, unique=True)
+
+
+@settings(max_examples=6, deadline=None)
+@given(keyed)
+def test_positions_equal_ranks(spark, rows):
+    from dendrite.operators.ordering import with_position
+    df = spark.createDataFrame(rows, "g string, k int").repartition(7)
+    got = {(r["g"], r["k"]): r["p"] for r in with_position(df, ["g"], ["k"], "p").collect()}
+    for g in {g for g, _ in rows}:
+        keys = sorted(k for gg, k in rows if gg == g)
+        assert [got[(g, k)] for k in keys] == list(range(len(keys)))
