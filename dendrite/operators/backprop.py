@@ -73,7 +73,9 @@ def batch_gradients(examples: DataFrame, net: Network, label: str = "batch",
             vector_to_array(Summarizer.sum(array_to_vector("grad"))).alias("grad"))
         rows = merged.collect()
     finally:
-        bc.unpersist()
+        # The result is already on the driver; no plan refers to these
+        # weights any more, so every copy can go.
+        bc.destroy()
     n = int(sum(r["n"] for r in rows))
     if n == 0:
         raise EmptyBatchError(f"{label} is empty: no rows to take a gradient over")
