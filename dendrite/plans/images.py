@@ -111,8 +111,8 @@ def preview_examples(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
     return sampling.preview(train.select("row_id", "features", "target"), n)
 
 
-# Reference statements in DuckDB SQL over the raw tables, stating what the
-# queries above return. Tests compare each query with its statement.
+# DuckDB statements over the raw tables that state what the queries above
+# return. Tests compare each query with its statement.
 
 DISTINCT_IMAGES_CTE = """
 distinct_images as (

@@ -236,8 +236,8 @@ def prediction_sample(spark: SparkSession, folder: str, model_id: int = DEFAULT_
     return scored.select("row_id", "prediction", F.bround("score", 2).alias("score"), "label")
 
 
-# Reference statements in DuckDB SQL over the raw tables, stating what the
-# queries above return. Tests compare each query with its statement. Matrix
+# DuckDB statements over the raw tables that state what the queries above
+# return. Tests compare each query with its statement. Matrix
 # products are joins on the shared index followed by sums.
 
 VALIDATE_MODEL_WEIGHTS_SQL = """

@@ -262,8 +262,8 @@ def read_history(spark: SparkSession, cost_path: str, accuracy_path: str | None
     return cost.join(acc, "epoch", "left")
 
 
-# Reference statements in DuckDB SQL over the raw tables, stating what the
-# queries above return. Tests compare each query with its statement.
+# DuckDB statements over the raw tables that state what the queries above
+# return. Tests compare each query with its statement.
 
 TRIMMED = "regexp_replace(line, '^\\s+|\\s+$', '', 'g')"
 

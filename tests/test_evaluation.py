@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from dendrite.operators import evaluation, scoring
 
 
-def fx5(spark):
+def four_scored_rows(spark):
+    # Made-up scores covering a hit, two positives, a tie at one half and a miss.
     rows = [(0, [0.9, 0.1, 0.2], 0), (1, [0.6, 0.7, 0.1], 1),
             (2, [0.5, 0.5, 0.4], 2), (3, [0.1, 0.8, 0.3], 0)]
     return spark.createDataFrame(rows, "row_id bigint, scores array<double>, label int")
 
 
 def test_threshold_and_argmax_rules(spark):
-    df = fx5(spark)
+    df = four_scored_rows(spark)
     with_pred = scoring.with_prediction(df)
     preds = {r["row_id"]: r["prediction"] for r in with_pred.collect()}
     assert preds == {0: 0, 1: 1, 2: 0, 3: 1}
@@ -25,7 +26,7 @@ def test_threshold_and_argmax_rules(spark):
 
 
 def test_confusion_counts_and_metrics(spark):
-    report = {r["class_id"]: r for r in evaluation.class_report(fx5(spark), 3).collect()}
+    report = {r["class_id"]: r for r in evaluation.class_report(four_scored_rows(spark), 3).collect()}
     assert [(report[c]["tp"], report[c]["fp"], report[c]["fn"], report[c]["tn"]) for c in range(3)] == [
         (1, 1, 1, 1), (1, 1, 0, 2), (0, 0, 1, 3)]
     assert report[2]["precision"] == 0 and report[2]["recall"] == 0 and report[2]["f1"] == 0

@@ -13,6 +13,7 @@ RAW_SCHEMA = "image_id bigint, split string, writer_id bigint, label int, image
 
 
 def tiny_raw(spark):
+    # Made-up 2x2 images of three classes, with one repeated delivery.
     rows = [
         (0, "train", 1, 0, [[0, 255], [51, 0]]),
         (1, "train", 1, 1, [[255, 0], [0, 51]]),
@@ -34,6 +35,7 @@ def test_small_images_become_examples(spark):
 
 
 def odd_raw(spark):
+    # Made-up raw rows, each breaking the validity rules in its own way.
     good = [[0] * 28 for _ in range(28)]
     short_row = [list(r) for r in good]
     short_row[5] = [0] * 27

@@ -43,6 +43,8 @@ def test_formatted_vectors_round_trip_exactly(spark):
 
 
 def exported(spark):
+    # Made-up exported files: a blank image line and an image file one line
+    # longer than its labels file.
     files = {
         "exports/b1/images_train.txt": ["1 2 3", "4 5 6", "", "7 8 9"],
         "exports/b1/labels_train.txt": ["1 0", "0 1", "1 0"],
