@@ -128,6 +128,7 @@ def embedding_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Examples from the shared embeddings table: features are the embedding
     as doubles, targets the one-hot of the label over ten classes."""
     emb = read_table(spark, folder, "embeddings")
+    # Every fifth vector id is held out as the test split; all rows are used.
     return emb.where(F.col("embedding").isNotNull() & F.col("label").between(0, 9)).select(
         F.col("vec_id").alias("row_id"),
         F.when(F.col("vec_id") % 5 == 0, "test").otherwise("train").alias("split"),
