@@ -196,6 +196,7 @@ def compare_models_on_test(spark: SparkSession, folder: str) -> DataFrame:
         evaluation.confusion_counts(scored, F.col("k"), group=["model_id"]))
     macro = counts.groupBy("model_id").agg(F.avg("f1").alias("macro_f1"))
     ranked = hits.join(macro, "model_id")
+    # One row per usable model: ranking that small table in one task is fine.
     order = Window.orderBy(F.col("macro_f1").desc(), F.col("model_id").asc())
     return ranked.select("model_id", "examples", "accuracy", "macro_f1",
                          F.row_number().over(order).cast("int").alias("rank"))
