@@ -229,3 +229,10 @@ def test_strict_reader_names_the_bad_line(spark, scratch):
         vector_text.read_vector_file(spark, f"{scratch}/v", 3)
     kept = vector_text.read_vector_file(spark, f"{scratch}/v", 3, strict=False).collect()
     assert sorted((r["row_id"], r["vec"]) for r in kept) == [(0, [1.0, 2.0, 3.0]), (2, [4.0, 5.0, 6.0])]
+
+
+def test_waiting_lines_are_the_unpartnered_tail(spark):
+    from dendrite.streaming.jobs import waiting_lines
+    lines, _ = exported(spark)
+    got = sorted((r["file_name"], r["line_no"]) for r in waiting_lines(lines).collect())
+    assert got == [("exports/b1/images_train.txt", 3)]
