@@ -1,6 +1,6 @@
 """Command line: the batch training job on four vector text files.
 
-    spark-submit --py-files dendrite.zip -m dendrite \\
+    spark-submit --py-files dendrite.zip dendrite/__main__.py \\
         TRAIN_IMAGES TRAIN_LABELS TEST_IMAGES TEST_LABELS OUTPUT [--epochs N] [--seed S]
 
 or ``python -m dendrite ...`` on a machine with PySpark. Files hold one
