@@ -27,8 +27,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--hidden", type=int, default=MULTICLASS.hidden_width)
     parser.add_argument("--rate", type=float, default=MULTICLASS.learning_rate)
     parser.add_argument("--seed", type=int, default=MULTICLASS.seed)
+    parser.add_argument("--master", help="Spark master, when not started by spark-submit")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("dendrite").getOrCreate()
+    builder = SparkSession.builder.appName("dendrite")
+    if args.master:
+        builder = builder.master(args.master)
+    spark = builder.getOrCreate()
     config = with_config(MULTICLASS, epochs=args.epochs, hidden_width=args.hidden,
                          learning_rate=args.rate, seed=args.seed)
     report = train_from_text_files(spark, args.train_images, args.train_labels, args.test_images,
