@@ -172,3 +172,23 @@ def test_initial_weights_are_reproducible_hash_draws():
     net = initial_network(784, 64, 10, seed=42)
     assert net.w1[0, 0] == pytest.approx(0.41718051955103874, abs=1e-15)
     assert np.all(net.flat() >= -0.5) and np.all(net.flat() < 0.5)
+
+
+def test_sql_and_kernel_activations_agree(spark):
+    from dendrite.functions.activations import Activation
+    df, _, _ = _random_case(spark, n=12)
+    for act in (TANH, SIGMOID):
+        net = initial_network(3, 4, 2, seed=9, activation=act)
+        kernel = {r["row_id"]: r for r in scoring.apply_network(df, net, ["hidden", "slope"]).collect()}
+        dense = scoring.dense_layer(df, net)
+        sql_hidden = {r["row_id"]: r["hidden"] for r in scoring.activate(dense, act.name).collect()}
+        sql_slope = {r["row_id"]: r["slope"] for r in scoring.activation_slope(dense, act.name).collect()}
+        for row_id, r in kernel.items():
+            assert np.allclose(r["hidden"], sql_hidden[row_id], rtol=1e-12, atol=1e-15)
+            assert np.allclose(r["slope"], sql_slope[row_id], rtol=1e-12, atol=1e-15)
+    # A caller's activation that happens to be tanh scores like the built-in.
+    mine = Activation("my_tanh", np.tanh, lambda z: 1.0 - np.tanh(z) ** 2)
+    net = initial_network(3, 4, 2, seed=9, activation="tanh")
+    a = {r["row_id"]: r["scores"] for r in scoring.apply_network(df, net, ["scores"]).collect()}
+    b = {r["row_id"]: r["scores"] for r in scoring.apply_network(df, net.with_activation(mine), ["scores"]).collect()}
+    assert a == b
