@@ -236,3 +236,16 @@ def test_waiting_lines_are_the_unpartnered_tail(spark):
     lines, _ = exported(spark)
     got = sorted((r["file_name"], r["line_no"]) for r in waiting_lines(lines).collect())
     assert got == [("exports/b1/images_train.txt", 3)]
+
+
+def test_single_run_history_round_trip(spark, scratch):
+    rows = [(1, 1.5, 0.1), (2, float("nan"), None), (3, 1.25, 0.3)]
+    hist = spark.createDataFrame(rows, "epoch int, cost double, accuracy double")
+    reports.write_history(hist, f"{scratch}/run")
+    back = {r["epoch"]: r for r in reports.read_history(
+        spark, f"{scratch}/run/cost_history", f"{scratch}/run/accuracy_history").collect()}
+    assert sorted(back) == [1, 2, 3]
+    assert back[1]["cost"] == 1.5 and back[3]["accuracy"] == 0.3
+    assert np.isnan(back[2]["cost"]) and back[2]["accuracy"] is None
+    with pytest.raises(FileExistsError):
+        reports.write_history(hist, f"{scratch}/run")
