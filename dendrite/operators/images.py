@@ -19,11 +19,6 @@ IMAGE_WIDTH = 28
 NUM_CLASSES = 10
 GREY_MAX = 255
 
-# Reason names of the image validity rules, in the order they are checked.
-REASONS = ("null_image", "bad_shape", "null_level", "level_out_of_range",
-           "null_label", "label_out_of_range")
-
-
 def distinct_images(raw: DataFrame) -> DataFrame:
     """One row per ``image_id``. Copies are identical, so which one survives
     does not matter; the aggregate is partial on the map side."""

@@ -207,11 +207,3 @@ def load_networks(models: DataFrame, weights: DataFrame, model_ids: list[int]) -
                                      int(row["hidden_width"]), int(row["output_width"]),
                                      row["hidden_activation"])
     return out
-
-
-def model_widths(models: DataFrame, model_id: int) -> tuple[int, int, int, str]:
-    row = models.where(F.col("model_id") == model_id).first()
-    if row is None:
-        raise UnusableModelError(f"model {model_id} is not registered")
-    return (int(row["input_width"]), int(row["hidden_width"]), int(row["output_width"]),
-            row["hidden_activation"])

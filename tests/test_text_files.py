@@ -67,6 +67,11 @@ def test_align_and_load_pair_by_line_number(spark):
                    ("test", 0): ([1.0, 1.0, 1.0], [0.0, 1.0])}
     bad = vector_text.checked_lines(lines, 3, 2).where(~F.col("valid")).collect()
     assert [(r["line_no"], r["reason"]) for r in bad] == [(2, "blank")]
+    quarantined = vector_text.quarantine_from_checked(vector_text.checked_lines(lines, 3, 2)).collect()
+    assert [(r["file_name"], r["line_no"], r["reason"]) for r in quarantined] == [
+        ("exports/b1/images_train.txt", 2, "blank")]
+    # At the default widths (784 and 10) every line of these files is invalid.
+    assert vector_text.quarantined_lines(lines).count() == 9
     unpaired = vector_text.unpaired_lines(lines).collect()
     assert [(r["split"], r["kind"], r["unpaired"]) for r in unpaired] == [("train", "images", 1)]
 
