@@ -23,6 +23,8 @@ def build_session(master: str = "local[*]", app_name: str = "dendrite",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Spark removes the checkpoint files it wrote once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streaming de-duplication keeps every key seen; RocksDB holds that
         # state off the heap and on local disk, checkpointed to shared storage.
         .config("spark.sql.streaming.stateStore.providerClass",
