@@ -192,3 +192,15 @@ def test_sql_and_kernel_activations_agree(spark):
     a = {r["row_id"]: r["scores"] for r in scoring.apply_network(df, net, ["scores"]).collect()}
     b = {r["row_id"]: r["scores"] for r in scoring.apply_network(df, net.with_activation(mine), ["scores"]).collect()}
     assert a == b
+
+
+def test_scoring_many_models_equals_scoring_each(spark):
+    df, _, _ = _random_case(spark, n=15)
+    nets = {7: initial_network(3, 4, 2, seed=1, activation="tanh"),
+            8: initial_network(3, 5, 3, seed=2, activation="sigmoid")}
+    together = {(r["model_id"], r["row_id"]): r["scores"] for r in scoring.score_many(df, nets).collect()}
+    assert len(together) == 30
+    for model_id, net in nets.items():
+        alone = {r["row_id"]: r["scores"] for r in scoring.apply_network(df, net, ["scores"]).collect()}
+        for row_id, scores in alone.items():
+            assert together[(model_id, row_id)] == scores
