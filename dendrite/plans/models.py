@@ -170,6 +170,20 @@ def class_confusion_matrix(spark: SparkSession, folder: str, model_id: int = DEF
     return evaluation.confusion_matrix(scored, net.widths[2])
 
 
+def model_registry_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per registered model: its widths, parameter count, whether
+    its stored parameters make it usable, and how many distinct scoring
+    events its deployed scorer has logged."""
+    models_t = read_table(spark, folder, "models")
+    checks = validate_model_weights(spark, folder).select("model_id", "expected", "usable")
+    logged = (read_table(spark, folder, "score_log").select("model_id", "score_id")
+              .groupBy("model_id").agg(F.count_distinct("score_id").alias("log_rows")))
+    return (models_t.join(checks, "model_id").join(logged, "model_id", "left")
+            .select("model_id", "name", "status", "hidden_activation", "input_width", "hidden_width",
+                    "output_width", F.col("expected").alias("parameters"), "usable",
+                    F.coalesce("log_rows", F.lit(0)).cast("bigint").alias("log_rows")))
+
+
 def usable_networks(spark: SparkSession, folder: str) -> dict[int, Network]:
     """Every usable registered model. The registry's declared widths bound
     each model's size; unusable models are never fetched."""
@@ -359,3 +373,11 @@ select cast(g.label as int) as label, cast(g.prediction as int) as prediction,
        cast(coalesce(c.examples, 0) as bigint) as examples
 from grid g left join counts c on c.label = g.label and c.prediction = g.prediction
 """
+
+MODEL_REGISTRY_SUMMARY_SQL = """
+with v as (""" + VALIDATE_MODEL_WEIGHTS_SQL + """),
+logged as (select model_id, count(distinct score_id) as log_rows from score_log group by model_id)
+select m.model_id, m.name, m.status, m.hidden_activation, m.input_width, m.hidden_width, m.output_width,
+       v.expected as parameters, v.usable, cast(coalesce(l.log_rows, 0) as bigint) as log_rows
+from models m join v using (model_id) left join logged l using (model_id)
+"""
