@@ -43,7 +43,7 @@ def run_classifier(train: DataFrame, test: DataFrame, config: TrainConfig, num_c
     activation than the one trained with."""
     spark = train.sparkSession
     if output is not None:
-        for name in ("cost_history", "accuracy_history", "metrics", "tests", "report"):
+        for name in ("cost_history", "accuracy_history", "metrics", "tests"):
             require_absent(spark, f"{output}/{name}")
     result = fit(train, config)
     net = result.network
@@ -55,13 +55,15 @@ def run_classifier(train: DataFrame, test: DataFrame, config: TrainConfig, num_c
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scored = scoring.predict(test, net, hidden_activation=score_activation, keep=["row_id", "label"])
-        evaluation.class_report(scored, num_classes).select(*REPORT_COLUMNS).write.parquet(f"{output}/report")
+        report = evaluation.class_report(scored, num_classes).select(*REPORT_COLUMNS)
+        # One row per class: the report is kept so the metrics file and the
+        # returned table agree without scoring the test rows again.
+        saved = spark.createDataFrame(report.collect(), report.schema)
         drawn = sampling.sample_n(test, config.seed, spot_checks)
         spot = scoring.predict(drawn, net, hidden_activation=score_activation, keep=["row_id", "label"])
         write_tests_report(spot, f"{output}/tests")
     finally:
         test.unpersist()
-    saved = spark.read.parquet(f"{output}/report")
     write_metrics_report(saved, f"{output}/metrics")
     return JobResult(saved, result)
 

@@ -156,8 +156,8 @@ def evaluate_model_on_test(spark: SparkSession, folder: str, model_id: int = DEF
     report = _test_report(scored, net.widths[2])
     output = output or fresh_path(spark, "test-evaluation")
     require_absent(spark, output)
-    report.write.parquet(f"{output}/report")
-    saved = spark.read.parquet(f"{output}/report")
+    # One row per class: kept so the metrics file and the result agree.
+    saved = spark.createDataFrame(report.collect(), report.schema)
     write_metrics_report(saved, f"{output}/metrics")
     return saved
 
