@@ -3,9 +3,14 @@
 Per-row signals (``delta2``, ``delta1``) come from the forward kernel. Batch
 gradients are summed in one fused pass: every task emits one partial per
 parameter block, and a grouped aggregate merges the partials of each block
-on a different executor, so no single task or the driver ever merges every
+in its own reduce task, so no single task or the driver ever merges every
 partition's model-sized vector. Only the final mean gradient (model-sized)
 reaches the driver.
+
+Within a block the partials are added in task order, not in the order the
+shuffle delivers them, so a seeded run repeats to the last bit on any
+cluster. The block count grows with the task count, keeping each block's
+partials small.
 """
 
 from __future__ import annotations
@@ -13,8 +18,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +25,28 @@ from dendrite.operators.kernels import gradient_partials, ship
 from dendrite.operators.model import Network, network_to_pandas
 from dendrite.operators.scoring import apply_network
 
-# The gradient is merged in this many blocks, each by its own reduce task, so
-# the partials of many tasks are spread over many reducers.
+# The gradient is merged in at least this many blocks, each by its own reduce
+# task, so the partials of many tasks are spread over many reducers.
 GRADIENT_BLOCKS = 32
 # Smallest block, so that tiny models do not become many tiny rows.
-MIN_BLOCK = 256
+MIN_BLOCK = 64
+# Values of one block's partials a reduce task holds at once, at most.
+MAX_BLOCK_VALUES = 4_000_000
+
+
+def block_size_for(size: int, tasks: int = 1, blocks: int = GRADIENT_BLOCKS) -> int:
+    """Values per block: at least ``blocks`` blocks, and few enough values
+    that one block's partials from all ``tasks`` stay within
+    MAX_BLOCK_VALUES."""
+    by_count = -(-size // blocks)
+    by_memory = max(MAX_BLOCK_VALUES // max(tasks, 1), 1)
+    return max(MIN_BLOCK, min(by_count, by_memory))
 
 
-def block_size_for(size: int, blocks: int = GRADIENT_BLOCKS) -> int:
-    return max(MIN_BLOCK, -(-size // blocks))
+def _ordered_sum(parts):
+    """Add the ``grad`` arrays of a task-sorted list element by element."""
+    zeros = F.transform(F.element_at(parts, 1)["grad"], lambda v: F.lit(0.0))
+    return F.aggregate(parts, zeros, lambda acc, p: F.zip_with(acc, p["grad"], lambda a, b: a + b))
 
 
 class EmptyBatchError(ValueError):
@@ -62,15 +78,18 @@ def batch_gradients(examples: DataFrame, net: Network, label: str = "batch",
                     block_size: int | None = None) -> BatchResult:
     """Mean gradient of every parameter with cost, accuracy and row count,
     from one pass over ``examples`` (``features``, ``target``)."""
-    block_size = block_size or block_size_for(net.size)
+    block_size = block_size or block_size_for(net.size, examples.rdd.getNumPartitions())
     shipped = ship(examples, net)
     bc = shipped[0]
     try:
         partials = gradient_partials(examples, shipped, block_size)
-        merged = partials.groupBy("block").agg(
-            F.sum("n").alias("n"), F.sum("loss").alias("loss"),
-            F.sum("correct").alias("correct"),
-            vector_to_array(Summarizer.sum(array_to_vector("grad"))).alias("grad"))
+        parts = F.array_sort(F.collect_list(F.struct("task", "n", "loss", "correct", "grad")))
+        merged = partials.groupBy("block").agg(parts.alias("parts")).select(
+            "block",
+            F.aggregate("parts", F.lit(0).cast("bigint"), lambda acc, p: acc + p["n"]).alias("n"),
+            F.aggregate("parts", F.lit(0.0), lambda acc, p: acc + p["loss"]).alias("loss"),
+            F.aggregate("parts", F.lit(0).cast("bigint"), lambda acc, p: acc + p["correct"]).alias("correct"),
+            _ordered_sum(F.col("parts")).alias("grad"))
         rows = merged.collect()
     finally:
         # The result is already on the driver; no plan refers to these

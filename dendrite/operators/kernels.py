@@ -162,7 +162,7 @@ def forward_outputs(df: DataFrame, net: Network, outputs: Sequence[str], keep: S
     return df.select(*inputs).mapInArrow(run, schema)
 
 
-GRADIENT_SCHEMA = "block int, n bigint, loss double, correct bigint, grad array<double>"
+GRADIENT_SCHEMA = "block int, task int, n bigint, loss double, correct bigint, grad array<double>"
 
 
 def gradient_partials(df: DataFrame, shipped, block_size: int,
@@ -175,6 +175,8 @@ def gradient_partials(df: DataFrame, shipped, block_size: int,
     tasks emit nothing."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
         net = unship(shipped)
         d, h, k = net.widths
         w2 = net.w2
@@ -210,10 +212,11 @@ def gradient_partials(df: DataFrame, shipped, block_size: int,
         chunks = [flat[s:s + block_size] for s in starts]
         offsets = np.cumsum([0] + [len(c) for c in chunks]).astype(np.int32)
         grad = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(chunks)))
+        task = np.full(len(starts), TaskContext.get().partitionId(), dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(blocks), pa.array(np.where(first, n, 0).astype(np.int64)),
+            [pa.array(blocks), pa.array(task), pa.array(np.where(first, n, 0).astype(np.int64)),
              pa.array(np.where(first, loss, 0.0)), pa.array(np.where(first, correct, 0).astype(np.int64)),
              grad],
-            names=["block", "n", "loss", "correct", "grad"])
+            names=["block", "task", "n", "loss", "correct", "grad"])
 
     return df.select(features, target).mapInArrow(run, GRADIENT_SCHEMA)

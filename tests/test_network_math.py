@@ -204,3 +204,19 @@ def test_scoring_many_models_equals_scoring_each(spark):
         alone = {r["row_id"]: r["scores"] for r in scoring.apply_network(df, net, ["scores"]).collect()}
         for row_id, scores in alone.items():
             assert together[(model_id, row_id)] == scores
+
+
+def test_block_size_bounds_reduce_memory():
+    size = 50_890
+    assert backprop.block_size_for(size, tasks=8) == -(-size // backprop.GRADIENT_BLOCKS)
+    many = backprop.block_size_for(size, tasks=100_000)
+    assert many * 100_000 <= backprop.MAX_BLOCK_VALUES or many == backprop.MIN_BLOCK
+    assert backprop.block_size_for(10, tasks=1) == backprop.MIN_BLOCK
+
+
+def test_merge_is_the_same_whatever_the_partitioning_order(spark):
+    df, _, _ = _random_case(spark, n=60)
+    net = initial_network(3, 4, 2, seed=4)
+    a = backprop.batch_gradients(df.repartition(6, "row_id"), net)
+    b = backprop.batch_gradients(df.repartition(6, "row_id"), net)
+    assert a.cost == b.cost and (a.gradient == b.gradient).all()
