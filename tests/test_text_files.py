@@ -254,3 +254,13 @@ def test_single_run_history_round_trip(spark, scratch):
     assert np.isnan(back[2]["cost"]) and back[2]["accuracy"] is None
     with pytest.raises(FileExistsError):
         reports.write_history(hist, f"{scratch}/run")
+
+
+def test_a_folder_of_parts_is_one_file(spark, scratch):
+    lines = [vec_line([float(i), 0.0, 1.0]) for i in range(50)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
+    # Range-partitioned and sorted, so part files follow each other in order.
+    df.repartitionByRange(4, "i").sortWithinPartitions("i").select("t").write.text(f"{scratch}/v")
+    assert len([f for f in spark.read.text(f"{scratch}/v").inputFiles()]) > 1
+    got = {r["row_id"]: r["vec"] for r in vector_text.read_vector_file(spark, f"{scratch}/v", 3).collect()}
+    assert got == {i: [float(i), 0.0, 1.0] for i in range(50)}
