@@ -220,6 +220,15 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
         F.coalesce(F.col("key") == F.col("head.key"), F.lit(True)).alias("kept"))
 
 
+def keep_one_of_each(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The documents without near duplicates: of each class its first document
+    stays, and one of equal rows. Texts without words stay."""
+    found = near_duplicates(documents, text, doc_id)
+    keys = found.where("kept").select(F.col("key").alias("_key")).distinct()
+    keyed = documents.withColumn("_key", F.xxhash64(F.col(doc_id).cast("long"), text))
+    return keyed.join(keys, "_key").dropDuplicates(["_key"]).select(*documents.columns)
+
+
 def _verified_links(documents: DataFrame, members: DataFrame, text: str, ids, threshold: float) -> DataFrame:
     """Compare the members of each candidate group, in squares of chunks."""
     groups = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))

@@ -106,7 +106,7 @@ def _sum_vectors(rows: pa.Table) -> pa.Table:
 
 def learn_quality(labelled: DataFrame) -> Model:
     """Fit a model on rows of ``statistics`` and ``label`` (0 or 1)."""
-    session = labelled.sparkSession
+    labelled = saved(labelled, "labelled")  # read three times
     columns = [F.col("statistics")[i] for i in range(STATISTICS)]
     moments = labelled.agg(F.avg("label"), *map(F.avg, columns), *map(F.stddev_pop, columns)).first()
     if moments[0] is None or moments[0] in (0, 1):  # nothing to tell apart
@@ -175,12 +175,16 @@ def labelled_statistics(described: DataFrame, labels: DataFrame, doc_id: str = "
     return described.select(doc_id, "statistics").join(known, doc_id).select("statistics", "label")
 
 
+def labels_to_learn(spark, folder: str) -> DataFrame:
+    """The folder's labels without the quarter held out for measuring quality."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where(~in_fold("doc_id", 4, 2))
+
+
 def quality_report(spark, folder: str) -> DataFrame:
     """Quality of every document; a quarter of the labels is held out. Null and
     empty texts are scored as texts without any character."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     described = saved(with_statistics(documents).select("doc_id", "statistics"), "statistics")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~in_fold("doc_id", 4, 2))
-    scored = score_quality(described, learn_quality(labelled_statistics(described, labels)))
+    scored = score_quality(described, learn_quality(labelled_statistics(described, labels_to_learn(spark, folder))))
     return scored.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), F.col("quality").alias("score"),
                          (F.col("quality") >= KEEP_AT).cast("int").alias("predicted"))

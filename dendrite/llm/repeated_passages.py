@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from dendrite.llm.repeat_groups import maximal_repeats, sorted_suffixes
 from dendrite.llm.texts import mix, text_slices
@@ -379,6 +379,21 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     return cut.withColumnRenamed("_repeats", into)
 
 
+@F.arrow_udf(StringType())
+def _readable(kept: pa.Array) -> pa.Array:
+    return pa.array([None if x is None else x.decode(errors="ignore") for x in kept.to_pylist()], pa.string())
+
+
+def without_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The documents with repeated passages cut from their texts. A character
+    that lost some of its bytes goes too, and so does a document of which no
+    character is left; texts that lose nothing stay as they are."""
+    found = remove_repeats(documents, text, doc_id, into="_found")
+    cut = F.col("_found.n_removed") > 0
+    left = F.when(cut, _readable(F.when(cut, F.col("_found.kept")))).otherwise(F.col(text))
+    return found.withColumn(text, left).where(~cut | (F.length(text) > 0)).select(*documents.columns)
+
+
 def repeat_report(spark, folder: str) -> DataFrame:
     """What each document keeps once passages of earlier documents are cut."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
