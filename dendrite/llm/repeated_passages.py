@@ -158,9 +158,14 @@ def _block_keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return _by_key(np.concatenate(keys), np.concatenate(rows))
 
 
-def _name_keys(buckets: int) -> Callable[[pa.Table], pa.Table]:
+def _ids(column: pa.ChunkedArray) -> np.ndarray:
+    """Ids as numbers; a missing one is later than all others."""
+    return column.cast(pa.int64()).fill_null(_NO_ID).to_numpy()
+
+
+def _name_keys(text: str, buckets: int) -> Callable[[pa.Table], pa.Table]:
     def name(block: pa.Table) -> pa.Table:
-        keys, _ = _block_keys(block["_text"])
+        keys, _ = _block_keys(block[text])
         bucket = (keys % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         keys, bucket = keys[order], bucket[order]
@@ -180,18 +185,18 @@ def _shared_keys(named: pa.Table) -> pa.Table:
                      "keys": pa.array([x[_member(x, shared)].tobytes() for x in lists], pa.binary())})
 
 
-def _send_pieces(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _send_pieces(text: str, doc_id: str, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def send(block: pa.Table, shared: pa.Table) -> pa.Table:
         nothing = pa.schema([("bucket", pa.int32()), ("block", pa.int32())] + [
             (name, pa.binary()) for name in ("keys", "lengths", "low", "high", "texts")]).empty_table()
         if not len(block):
             return nothing
-        _, own = _block_keys(block["_text"])
+        _, own = _block_keys(block[text])
         wanted = np.unique(np.concatenate([own, *_read(shared["keys"], np.uint64)]))
-        ids = block["_id"].to_numpy()
+        ids = _ids(block[doc_id])
         found: list[tuple[np.ndarray, ...]] = []
         texts = []
-        for part in text_slices(block["_text"]):
+        for part in text_slices(block[text]):
             key, start, length, row = _pieces(part.data, part.offsets)
             keep = _member(key.astype(np.uint64), wanted)
             key, start, length, row = key[keep], start[keep], length[keep], row[keep]
@@ -212,9 +217,9 @@ def _send_pieces(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         held = pa.chunked_array(texts).take(pa.array(one)).combine_chunks()
         rows = []
         for b, part in _split(bucket, buckets):
-            text = _bytes_of(held.slice(part.start, part.stop - part.start))[:-8]
+            data = _bytes_of(held.slice(part.start, part.stop - part.start))[:-8]
             rows.append((b, key[one[part]].tobytes(), length[one[part]].astype(np.uint8).tobytes(),
-                         low[part].tobytes(), high[part].tobytes(), text.tobytes()))
+                         low[part].tobytes(), high[part].tobytes(), data.tobytes()))
         columns = list(zip(*rows))
         return pa.table([pa.array(columns[0], pa.int32()),
                          pa.array([block["_block"][0].as_py()] * len(rows), pa.int32()),
@@ -297,16 +302,16 @@ def _find_repeats(sent: pa.Table) -> pa.Table:
                     names=["block", "keys", "pieces", "cuts"])
 
 
-def _cut_texts(names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _cut_texts(text: str, doc_id: str, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def cut(block: pa.Table, told: pa.Table) -> pa.Table:
         wanted = np.unique(np.concatenate([np.empty(0, np.uint64), *_read(told["keys"], np.uint64)]))
         hashed = np.concatenate([np.empty(0, np.uint64), *_read(told["pieces"], np.uint64)])
         cuts = np.concatenate([np.empty(0, _CUT), *_read(told["cuts"], _CUT)])
         order = np.argsort(hashed, kind="stable")
         hashed, cuts = hashed[order], cuts[order]
-        ids = block["_id"].to_numpy()
+        ids = _ids(block[doc_id])
         kept, removed, bounds, begins, ends = [], [], [np.zeros(1, np.int64)], [], []
-        for part in text_slices(block["_text"]):
+        for part in text_slices(block[text]):
             change = np.zeros(len(part.data) + 1, np.int32)
             if len(wanted):
                 key, start, length, row = _pieces(part.data, part.offsets)
@@ -362,20 +367,18 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     documents = documents.drop(into)
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = int(size // block_bytes) + 2 * documents.sparkSession.sparkContext.defaultParallelism
-    # hashing the text too spreads rows that share an id
-    place = F.pmod(F.xxhash64(doc_id, text), F.lit(blocks)).cast("int")
-    dealt = documents.withColumns({
-        "_block": place, "_id": F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID)),
-        "_text": F.coalesce(F.col(text), F.lit(""))})
-    texts = dealt.select("_block", "_id", "_text")
-    named = texts.groupBy("_block").applyInArrow(_name_keys(blocks), _KEYS)
+    # hashing the text too spreads rows that share an id; all three passes read
+    # the same rows, so Spark deals them into blocks once
+    dealt = documents.withColumn("_block", F.pmod(F.xxhash64(doc_id, text), F.lit(blocks)).cast("int"))
+    by_block = dealt.groupBy("_block")
+    named = by_block.applyInArrow(_name_keys(text, blocks), _KEYS)
     shared = named.groupBy("bucket").applyInArrow(_shared_keys, "block int, keys binary")
-    sent = texts.groupBy("_block").cogroup(shared.groupBy("block")).applyInArrow(_send_pieces(blocks), _PIECES)
+    sent = by_block.cogroup(shared.groupBy("block")).applyInArrow(_send_pieces(text, doc_id, blocks), _PIECES)
     told = sent.groupBy("bucket").applyInArrow(_find_repeats, _CUTS)
     result = StructType.fromDDL(
         "_repeats struct<n_removed: long, spans: array<struct<start: long, end: long>>, kept: binary>")
     out = StructType(documents.schema.fields + result.fields)
-    cut = dealt.groupBy("_block").cogroup(told.groupBy("block")).applyInArrow(_cut_texts(documents.columns), out)
+    cut = by_block.cogroup(told.groupBy("block")).applyInArrow(_cut_texts(text, doc_id, documents.columns), out)
     return cut.withColumnRenamed("_repeats", into)
 
 
