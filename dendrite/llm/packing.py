@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from dendrite.llm.components import saved
 from dendrite.llm.packing_plan import plan
-from dendrite.llm.texts import SLICE_BYTES
-from dendrite.llm.word_tokens import WordTokenizer
+from dendrite.llm.word_tokens import word_tokenizer
 
 SEQUENCE_TOKENS = 4096
 #: Closes every document.
 END_ID = 1
+#: Characters encoded together.
+TEXT_AT_ONCE = 4 << 20
 _PIECE = ("array<struct<piece: int, start: long, length: long, ids_crc32: long, ids: binary, "
           "task: string, nth: long>>")
 
@@ -40,7 +41,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, text: str = "text", si
     """
     @F.arrow_udf(_PIECE)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, task = WordTokenizer(tokenizer), uuid.uuid4().hex
+        words, task = word_tokenizer(tokenizer), uuid.uuid4().hex
         made = np.zeros(size + 1, np.int64)
         for batch in batches:
             rows: list[list[dict]] = []
@@ -49,7 +50,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, text: str = "text", si
             for i, value in enumerate(batch):
                 texts.append(value.as_py() or "")
                 held += len(texts[-1])
-                if held < SLICE_BYTES and i + 1 < len(batch):
+                if held < TEXT_AT_ONCE and i + 1 < len(batch):
                     continue
                 for ids in words.encode(texts):
                     ids, pieces = np.append(ids, end_id).astype("<u4"), []

@@ -8,66 +8,98 @@ import numpy as np
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-#: Words remembered at most; a task then starts its memory afresh.
-REMEMBERED = 1_000_000
+#: Words remembered at most; then the memory starts afresh.
+REMEMBERED = 1_500_000
+
+
+class _Numbers(dict):
+    """Numbers words as they are looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
 
 
 class WordTokenizer:
     """Encodes texts word by word and remembers each word's ids.
 
-    Right for a tokenizer that always splits at blanks and line ends and drops
-    them, so a text's ids are its words' ids on end. New words are encoded
-    together, with a digit between them whose id marks the seams."""
+    Right for a tokenizer that ignores case, always splits at blanks, at line
+    ends and between letters and punctuation, and drops the blanks: a text's ids
+    are then its words' ids on end. New words are encoded together, with a digit
+    between them whose id marks the seams."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.seam = self.tokenizer.encode("0", add_special_tokens=False).ids
+        self.seam = self.tokenizer.encode("0", add_special_tokens=False).ids[0]
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint16)
-
-    def _learn(self, words: list[str]) -> None:
-        found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
-        joined = []
-        for i, word in enumerate(words):
-            if "0" in word:
-                found[i] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int64)
-            elif word:
-                joined.append(i)
-        for first in range(0, len(joined), 1000):
-            some = joined[first:first + 1000]
-            text = " 0 ".join([words[i] for i in some])
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
-            parts = np.split(ids, np.flatnonzero(ids == self.seam[0]))
-            for i, part in zip(some, [parts[0], *(p[1:] for p in parts[1:])], strict=True):
-                found[i] = part
-        counts = np.array([len(x) for x in found], np.int64)
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-        self.counts = np.concatenate([self.counts, counts])
-        self.ids = np.concatenate([self.ids, *found]).astype(np.uint32)
+        self.numbers = _Numbers()
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _gather(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of numbered words on end."""
+        count = self.counts[numbers]
+        ends = np.cumsum(count)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[numbers] - ends + count, count)]
+
+    def _store(self, numbers: list[int], counts: np.ndarray, ids: np.ndarray) -> None:
+        self.starts[numbers] = len(self.ids) + np.cumsum(counts) - counts
+        self.counts[numbers] = counts
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+
+    def _learn(self) -> None:
+        """Encode the new words. Many differ only by case or a closing mark, so
+        those are put together from their parts."""
+        numbers, joined, alone, made, parts = self.numbers, [], [], [], []
+        for word in numbers.new:  # grows by parts not seen before
+            core = word.rstrip(".,")
+            if not core or not core[-1].isalnum():
+                core = word
+            plain = core.lower() if core.isascii() and core.isalpha() else core
+            if plain != word:
+                made.append(numbers[word])
+                parts += [numbers[plain], numbers[word[len(core):]]]
+            else:
+                (alone if not word or "0" in word else joined).append(word)
+        numbers.new.clear()
+        unknown = np.zeros(len(numbers) - len(self.starts), np.int64)
+        self.starts, self.counts = np.append(self.starts, unknown), np.append(self.counts, unknown)
+        for word in alone:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int64)
+            self._store([numbers[word]], np.array([len(ids)]), ids)
+        if joined:
+            ids = np.array(self.tokenizer.encode(" 0 ".join(joined), add_special_tokens=False).ids, np.int64)
+            seams = np.flatnonzero(ids == self.seam)
+            counts = np.diff(np.concatenate([[-1], seams, [len(ids)]])) - 1
+            self._store([numbers[word] for word in joined], counts, np.delete(ids, seams))
+        if made:
+            pairs = np.array(parts)
+            self._store(made, self.counts[pairs].reshape(-1, 2).sum(1), self._gather(pairs))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
         if len(self.numbers) > REMEMBERED:
             self.forget()
-        numbers, new = self.numbers, []
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        for words in split:
-            for word in set(words).difference(numbers):
-                numbers[word] = len(numbers)
-                new.append(word)
-        if new:
-            self._learn(new)
-        encoded = []
-        for words in split:
-            number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-            count = self.counts[number]
-            ends = np.cumsum(count)
-            encoded.append(self.ids[np.arange(ends[-1]) + np.repeat(self.starts[number] - ends + count, count)])
-        return encoded
+        numbered = [np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)) for words in split]
+        if self.numbers.new:
+            self._learn()
+        return [self._gather(numbers) for numbers in numbered]
+
+
+_held: dict[str, WordTokenizer] = {}
+
+
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker process's tokenizer for a file, with what earlier tasks learned."""
+    if path not in _held:
+        _held[path] = WordTokenizer(path)
+    return _held[path]
