@@ -36,12 +36,15 @@ KEY_BYTES = 20
 BLOCK_BYTES = 16 << 20
 #: Windows in one piece at most, so that lengths and offsets fit a byte.
 _LONGEST = 64
+#: Keys travel as 6 bytes.
+_KEY_BITS = np.uint64((1 << 48) - 1)
+_NAME_BITS = np.uint64((1 << 24) - 1)
 _NO_ID = np.iinfo(np.int64).max
 _SEEDS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _KEYS = "bucket int, block int, keys binary"
 _PIECES = "bucket int, block int, keys binary, lengths binary, low binary, high binary, texts binary"
-_CUTS = "block int, keys binary, pieces binary, cuts binary"
-_CUT = np.dtype([("at", "u1"), ("length", "u1"), ("doc", "<i8")])
+_CUTS = "block int, cuts binary"
+_CUT = np.dtype([("piece", "<u8"), ("at", "u1"), ("length", "u1"), ("doc", "<i8")])
 
 
 def _numbers(data: np.ndarray, at: int, count: int) -> np.ndarray:
@@ -85,7 +88,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         first, last = np.repeat(first, parts) + nth * _LONGEST, np.repeat(last, parts)
         last = np.minimum(last, first + _LONGEST)
-    return mix(hashes[first]), first, last - first + LENGTH - 1, np.searchsorted(offsets, first, side="right") - 1
+    return mix(hashes[first]) & _KEY_BITS, first, last - first + LENGTH - 1, np.searchsorted(offsets, first, side="right") - 1
 
 
 def _piece_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -100,6 +103,11 @@ def _piece_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return hashes
 
 
+def _names(keys: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+    """What a piece is called in replies: its hash, ending in its key's last bits."""
+    return (hashed & ~_NAME_BITS) | (keys & _NAME_BITS)
+
+
 def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
@@ -117,6 +125,19 @@ def _bytes_of(array: pa.Array) -> np.ndarray:
     return np.concatenate([data, np.zeros(8, np.uint8)])
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    return np.ascontiguousarray(keys, "<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _read_keys(column: pa.ChunkedArray) -> list[np.ndarray]:
+    found = []
+    for data in column.to_pylist():
+        keys = np.zeros((len(data) // 6, 8), np.uint8)
+        keys[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+        found.append(keys.view("<u8").ravel())
+    return found
+
+
 def _read(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in column.to_pylist()]
 
@@ -169,7 +190,7 @@ def _name_keys(text: str, buckets: int) -> Callable[[pa.Table], pa.Table]:
         bucket = (keys % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         keys, bucket = keys[order], bucket[order]
-        sent = [(b, keys[part].tobytes()) for b, part in _split(bucket, buckets)]
+        sent = [(b, _packed(keys[part])) for b, part in _split(bucket, buckets)]
         return pa.table({"bucket": pa.array([b for b, _ in sent], pa.int32()),
                          "block": pa.array([block["_block"][0].as_py()] * len(sent), pa.int32()),
                          "keys": pa.array([k for _, k in sent], pa.binary())})
@@ -178,11 +199,11 @@ def _name_keys(text: str, buckets: int) -> Callable[[pa.Table], pa.Table]:
 
 def _shared_keys(named: pa.Table) -> pa.Table:
     """Tell each block which of its keys other blocks hold too."""
-    lists = _read(named["keys"], np.uint64)
+    lists = _read_keys(named["keys"])
     keys = np.sort(np.concatenate(lists))
     shared = np.unique(keys[1:][keys[1:] == keys[:-1]])
     return pa.table({"block": named["block"].combine_chunks(),
-                     "keys": pa.array([x[_member(x, shared)].tobytes() for x in lists], pa.binary())})
+                     "keys": pa.array([_packed(x[_member(x, shared)]) for x in lists], pa.binary())})
 
 
 def _send_pieces(text: str, doc_id: str, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -192,7 +213,7 @@ def _send_pieces(text: str, doc_id: str, buckets: int) -> Callable[[pa.Table, pa
         if not len(block):
             return nothing
         _, own = _block_keys(block[text])
-        wanted = np.unique(np.concatenate([own, *_read(shared["keys"], np.uint64)]))
+        wanted = np.unique(np.concatenate([own, *_read_keys(shared["keys"])]))
         ids = _ids(block[doc_id])
         found: list[tuple[np.ndarray, ...]] = []
         texts = []
@@ -218,7 +239,7 @@ def _send_pieces(text: str, doc_id: str, buckets: int) -> Callable[[pa.Table, pa
         rows = []
         for b, part in _split(bucket, buckets):
             data = _bytes_of(held.slice(part.start, part.stop - part.start))[:-8]
-            rows.append((b, key[one[part]].tobytes(), length[one[part]].astype(np.uint8).tobytes(),
+            rows.append((b, _packed(key[one[part]]), length[one[part]].astype(np.uint8).tobytes(),
                          low[part].tobytes(), high[part].tobytes(), data.tobytes()))
         columns = list(zip(*rows))
         return pa.table([pa.array(columns[0], pa.int32()),
@@ -243,7 +264,7 @@ def _merge_cuts(piece: np.ndarray, at: np.ndarray, length: np.ndarray, doc: np.n
 def _find_repeats(sent: pa.Table) -> pa.Table:
     """Maximal repeats among the pieces of a bucket. Each block gets, for its
     own pieces, the parts that a document before its last holder has."""
-    keys, lengths = _read(sent["keys"], np.uint64), _read(sent["lengths"], np.uint8)
+    keys, lengths = _read_keys(sent["keys"]), _read(sent["lengths"], np.uint8)
     sizes = [len(x) for x in keys]
     key, length = np.concatenate(keys), np.concatenate(lengths).astype(np.int64)
     low = np.concatenate(_read(sent["low"], np.int64))
@@ -296,30 +317,30 @@ def _find_repeats(sent: pa.Table) -> pa.Table:
         if len(cut):
             packed = np.empty(len(cut), _CUT)
             packed["at"], packed["length"], packed["doc"] = at[cut], size[cut], doc[cut]
-            block_rows.append((block, key[source].tobytes(), hashed[source].tobytes(), packed.tobytes()))
-    columns = list(zip(*block_rows)) or [[]] * 4
-    return pa.table([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                    names=["block", "keys", "pieces", "cuts"])
+            packed["piece"] = _names(key[source], hashed[source])
+            block_rows.append((block, packed.tobytes()))
+    return pa.table({"block": pa.array([b for b, _ in block_rows], pa.int32()),
+                     "cuts": pa.array([c for _, c in block_rows], pa.binary())})
 
 
-def _cut_texts(text: str, doc_id: str, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _cut_texts(text: str, doc_id: str, columns: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def cut(block: pa.Table, told: pa.Table) -> pa.Table:
-        wanted = np.unique(np.concatenate([np.empty(0, np.uint64), *_read(told["keys"], np.uint64)]))
-        hashed = np.concatenate([np.empty(0, np.uint64), *_read(told["pieces"], np.uint64)])
         cuts = np.concatenate([np.empty(0, _CUT), *_read(told["cuts"], _CUT)])
-        order = np.argsort(hashed, kind="stable")
-        hashed, cuts = hashed[order], cuts[order]
+        cuts = cuts[np.argsort(cuts["piece"], kind="stable")]
+        names = np.ascontiguousarray(cuts["piece"])
+        wanted = np.unique(names & _NAME_BITS)
         ids = _ids(block[doc_id])
         kept, removed, bounds, begins, ends = [], [], [np.zeros(1, np.int64)], [], []
         for part in text_slices(block[text]):
             change = np.zeros(len(part.data) + 1, np.int32)
             if len(wanted):
                 key, start, length, row = _pieces(part.data, part.offsets)
-                keep = _member(key.astype(np.uint64), wanted)
-                start, length, row = start[keep], length[keep], row[keep]
-                piece = _piece_hashes(np.concatenate([part.data, np.zeros(8, np.uint8)]), start, length)
-                first = np.searchsorted(hashed, piece)
-                count = np.searchsorted(hashed, piece, side="right") - first
+                keep = _member(key.astype(np.uint64) & _NAME_BITS, wanted)
+                key, start, length, row = key[keep], start[keep], length[keep], row[keep]
+                padded = np.concatenate([part.data, np.zeros(8, np.uint8)])
+                piece = _names(key.astype(np.uint64), _piece_hashes(padded, start, length))
+                first = np.searchsorted(names, piece)
+                count = np.searchsorted(names, piece, side="right") - first
                 which = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
                 source = np.repeat(np.arange(len(piece)), count)
                 later = ids[row[source] + part.first] > cuts["doc"][which]
@@ -347,7 +368,7 @@ def _cut_texts(text: str, doc_id: str, names: list[str]) -> Callable[[pa.Table,
             [pa.array(join(removed)), pa.ListArray.from_arrays(pa.array(join(bounds), pa.int32()), spans),
              pa.chunked_array(kept, pa.large_binary()).combine_chunks().cast(pa.binary())],
             ["n_removed", "spans", "kept"])
-        return block.select(names).append_column("_repeats", result)
+        return block.select(columns).append_column("_repeats", result)
     return cut
 
 
