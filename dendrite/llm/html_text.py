@@ -23,7 +23,7 @@ _HIDDEN_BY = re.compile(r"(?:^|[\s\"'/])hidden(?=$|[\s=/])|style\s*=\s*(?:\"[^\"
                         r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPAN = re.compile(r"colspan\s*=\s*[\"']?\s*(\d{1,3})", re.I)
 
-NEVER_SHOWN = frozenset("head script style template noscript noframes iframe object audio video canvas svg math "
+NEVER_SHOWN = frozenset("head title script style template noscript noframes iframe object audio video canvas svg math "
                         "datalist".split())
 _RAW = frozenset("script style textarea title noscript noframes iframe".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dendrite.llm.components import connected_components, saved
+from dendrite.llm.components import connected_components
 from dendrite.llm.texts import byte_table, text_slices, windows_of, words_of
+from dendrite.session import saved
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

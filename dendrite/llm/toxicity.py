@@ -64,7 +64,7 @@ def _distinct_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def fit(term_lists: list[np.ndarray], toxic: np.ndarray, kept: int = KEPT_TERMS, factors: int = FACTORS,
-        epochs: int = 40, rate: float = 0.02, penalty: float = 2e-5, seed: int = 7) -> Machine:
+        steps: int = 2000, rate: float = 0.02, penalty: float = 2e-5, seed: int = 7) -> Machine:
     """Learn from texts given as lists of distinct terms. The kept terms are those
     whose presence depends most on the label (chi-square)."""
     n, rng = len(toxic), np.random.default_rng(seed)
@@ -90,7 +90,7 @@ def fit(term_lists: list[np.ndarray], toxic: np.ndarray, kept: int = KEPT_TERMS,
     params = [bias, np.zeros(len(terms), np.float32),
               rng.normal(0, 0.01, (len(terms), factors)).astype(np.float32)]
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
-    for _ in range(epochs):
+    while step < steps:
         for batch in np.array_split(rng.permutation(n), max(1, n // 256)):
             xb, step = x[batch], step + 1
             bias, weights, vectors = params
