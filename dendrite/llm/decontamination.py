@@ -1,6 +1,6 @@
 """Find and cut benchmark passages in training documents.
 
-Each shard of documents (an Arrow batch in a task) gets its own FM-index, in
+Each shard of documents (a few megabytes of text in a task) gets its own FM-index, in
 which all benchmark windows are searched together; nothing is shuffled. Words
 that no benchmark item holds can't be part of a match, so the index keeps only
 runs of benchmark words that are long enough for a window.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from dendrite.llm.phrase_index import PhraseIndex
-from dendrite.llm.texts import byte_table, text_slices, words_of
+from dendrite.llm.texts import byte_table, shards, text_slices, words_of
 
 WINDOW = 10
 #: Benchmark text broadcast at once; more text makes more passes over a shard.
@@ -59,6 +59,14 @@ def _phrases(items: list[tuple[str, str]], size: int) -> Phrases:
     return Phrases(vocabulary, by_length, min((len(w) for w in holders), default=0))
 
 
+def _search_batch(texts: pa.Array, phrases: Phrases, earlier: pa.Array | None) -> pa.Array:
+    found, row = [], 0
+    for shard in shards(texts):
+        found.append(_search(shard, phrases, None if earlier is None else earlier.slice(row, len(shard))))
+        row += len(shard)
+    return pa.concat_arrays(found) if found else _search(texts, phrases, earlier)
+
+
 def _search(texts: pa.Array, phrases: Phrases, earlier: pa.Array | None) -> pa.Array:
     """Contamination of each text; ``earlier`` holds the findings of former blocks."""
     vocabulary = phrases.vocabulary
@@ -158,7 +166,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
             @F.arrow_udf(_RESULT)
             def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
                 for batch in texts:
-                    yield _search(batch, shared.value, None)
+                    yield _search_batch(batch, shared.value, None)
             found = search(F.col(text))
         else:
             found = _next_block(shared)(F.col(text), found)
@@ -169,7 +177,7 @@ def _next_block(shared):
     @F.arrow_udf(_RESULT)
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, earlier in batches:
-            yield _search(texts, shared.value, earlier)
+            yield _search_batch(texts, shared.value, earlier)
     return search
 
 

@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 4096
 #: Closes every document.
 END_ID = 1
 #: Characters encoded together.
-TEXT_AT_ONCE = 4 << 20
+TEXT_AT_ONCE = 1 << 20
 _PIECE = ("array<struct<piece: int, start: long, length: long, ids_crc32: long, ids: binary, "
           "task: string, nth: long>>")
 

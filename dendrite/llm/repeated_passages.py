@@ -33,7 +33,7 @@ LENGTH = 50
 #: Bytes hashed for a key. A window has LENGTH - KEY_BYTES + 1 of them.
 KEY_BYTES = 20
 #: Text per block; a task holds one block at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Windows in one piece at most, so that lengths and offsets fit a byte.
 _LONGEST = 64
 #: Keys travel as 6 bytes.

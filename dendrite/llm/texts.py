@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 19
+SHARD_BYTES = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers: dict[str, np.ndarray] = {}
@@ -59,6 +60,13 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
         first = last
 
 
+def shards(column: pa.Array, limit: int = SHARD_BYTES) -> Iterator[pa.Array]:
+    """A text column in parts of about ``limit`` bytes, for work that needs
+    memory in proportion to what it takes at once."""
+    for part in text_slices(column, limit):
+        yield column.slice(part.first, len(part.offsets) - 1)
+
+
 def byte_table(characters: bytes) -> np.ndarray:
     """A lookup of 256 flags, true for the given bytes."""
     table = np.zeros(256, bool)

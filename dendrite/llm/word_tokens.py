@@ -9,7 +9,7 @@ import numpy as np
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 #: Words remembered at most; then the memory starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 
 
 class _Numbers(dict):
