@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dendrite.llm.packing_plan import plan
+from dendrite.llm.texts import text_slices
 from dendrite.llm.word_tokens import word_tokenizer
 from dendrite.session import saved
 
 SEQUENCE_TOKENS = 4096
 #: Closes every document.
 END_ID = 1
-#: Characters encoded together.
+#: Bytes encoded together.
 TEXT_AT_ONCE = 1 << 20
 _PIECE = ("array<struct<piece: int, start: long, length: long, ids_crc32: long, ids: binary, "
           "task: string, nth: long>>")
@@ -44,15 +45,10 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, text: str = "text", si
         words, task = word_tokenizer(tokenizer), uuid.uuid4().hex
         made = np.zeros(size + 1, np.int64)
         for batch in batches:
-            rows: list[list[dict]] = []
-            texts: list[str] = []
-            held = 0
-            for i, value in enumerate(batch):
-                texts.append(value.as_py() or "")
-                held += len(texts[-1])
-                if held < TEXT_AT_ONCE and i + 1 < len(batch):
-                    continue
-                for ids in words.encode(texts):
+            parts = []
+            for part in text_slices(batch, TEXT_AT_ONCE):
+                rows: list[list[dict]] = []
+                for ids in words.encode(part):
                     ids, pieces = np.append(ids, end_id).astype("<u4"), []
                     for piece, start in enumerate(range(0, len(ids), size)):
                         data = ids[start:start + size].tobytes()
@@ -62,8 +58,8 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, text: str = "text", si
                                        "task": task, "nth": int(made[length])})
                         made[length] += 1
                     rows.append(pieces)
-                texts, held = [], 0
-            yield pa.array(rows, _ARROW_PIECES)
+                parts.append(pa.array(rows, _ARROW_PIECES))
+            yield pa.concat_arrays(parts) if parts else pa.array([], _ARROW_PIECES)
 
     kept = [F.col(c) for c in documents.columns if c != text]
     return documents.select(*kept, F.explode(cut(F.col(text))).alias("_piece")).select(*kept, "_piece.*")

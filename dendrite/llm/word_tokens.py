@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 
-os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-#: Words remembered at most; then the memory starts afresh.
-REMEMBERED = 800_000
+from dendrite.llm.texts import TextSlice, byte_table, words_of
 
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-class _Numbers(dict):
-    """Numbers words as they are looked up, and lists the new ones."""
+#: Words remembered at most, about 30 bytes each; then the memory starts afresh.
+REMEMBERED = 2_000_000
+_IN_WORD = byte_table(bytes(set(range(256)) - {ord(" "), ord("\n")}))
 
-    def __init__(self) -> None:
-        self.new: list[str] = []
 
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        number = self[word] = len(self)
-        return number
+def _parts(word: str) -> tuple[str, ...]:
+    """A word without capitals and closing marks, and those marks: the parts are
+    encoded alone, and many words share them."""
+    core = word.rstrip(".,")
+    if not core or not core[-1].isalnum():
+        core = word
+    marks = word[len(core):]
+    core = core.lower() if core.isascii() and core.isalpha() else core
+    return (core, marks) if marks else (core,)
 
 
 class WordTokenizer:
-    """Encodes texts word by word and remembers each word's ids.
+    """Encodes texts word by word and remembers each word's ids by its hash.
 
     Right for a tokenizer that ignores case, always splits at blanks, at line
     ends and between letters and punctuation, and drops the blanks: a text's ids
@@ -40,59 +43,75 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers = _Numbers()
-        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known = np.zeros(0, np.uint64)  # sorted
+        self.starts, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
         self.ids = np.zeros(0, np.uint32)
 
-    def _gather(self, numbers: np.ndarray) -> np.ndarray:
-        """The ids of numbered words on end."""
-        count = self.counts[numbers]
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each word's ids are noted; -1 for an unknown one."""
+        if not len(self.known):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return np.where(self.known[at] == hashes, at, -1)
+
+    def _gather(self, at: np.ndarray) -> np.ndarray:
+        """The ids of noted words on end."""
+        count = self.counts[at].astype(np.int64)
         ends = np.cumsum(count)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[numbers] - ends + count, count)]
-
-    def _store(self, numbers: list[int], counts: np.ndarray, ids: np.ndarray) -> None:
-        self.starts[numbers] = len(self.ids) + np.cumsum(counts) - counts
-        self.counts[numbers] = counts
-        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
-
-    def _learn(self) -> None:
-        """Encode the new words. Many differ only by case or a closing mark, so
-        those are put together from their parts."""
-        numbers, joined, alone, made, parts = self.numbers, [], [], [], []
-        for word in numbers.new:  # grows by parts not seen before
-            core = word.rstrip(".,")
-            if not core or not core[-1].isalnum():
-                core = word
-            plain = core.lower() if core.isascii() and core.isalpha() else core
-            if plain != word:
-                made.append(numbers[word])
-                parts += [numbers[plain], numbers[word[len(core):]]]
-            else:
-                (alone if not word or "0" in word else joined).append(word)
-        numbers.new.clear()
-        unknown = np.zeros(len(numbers) - len(self.starts), np.int64)
-        self.starts, self.counts = np.append(self.starts, unknown), np.append(self.counts, unknown)
-        for word in alone:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int64)
-            self._store([numbers[word]], np.array([len(ids)]), ids)
-        if joined:
-            ids = np.array(self.tokenizer.encode(" 0 ".join(joined), add_special_tokens=False).ids, np.int64)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[at] - ends + count, count)]
+
+    def _store(self, hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        known = np.concatenate([self.known, hashes])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts]).astype(np.uint32)[order]
+        self.counts = np.concatenate([self.counts, counts]).astype(np.uint32)[order]
+        self.ids = np.concatenate([self.ids, ids]).astype(np.uint32)
+
+    def _encode_words(self, words: list[str], hashes: np.ndarray) -> None:
+        plain = [i for i, word in enumerate(words) if "0" not in word]
+        if plain:
+            text = " 0 ".join([words[i] for i in plain])
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
             seams = np.flatnonzero(ids == self.seam)
             counts = np.diff(np.concatenate([[-1], seams, [len(ids)]])) - 1
-            self._store([numbers[word] for word in joined], counts, np.delete(ids, seams))
-        if made:
-            pairs = np.array(parts)
-            self._store(made, self.counts[pairs].reshape(-1, 2).sum(1), self._gather(pairs))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
-        if len(self.numbers) > REMEMBERED:
+            self._store(hashes[plain], counts, np.delete(ids, seams))
+        others = [i for i, word in enumerate(words) if "0" in word]
+        if others:
+            lists = [self.tokenizer.encode(words[i], add_special_tokens=False).ids for i in others]
+            self._store(hashes[others], np.array([len(x) for x in lists]), np.array([i for x in lists for i in x], np.int64))
+
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
+        parts = [_parts(word) for word in words]
+        single = list(dict.fromkeys(chain.from_iterable(parts)))
+        data = np.frombuffer("\n".join(single).encode(), np.uint8)
+        named = words_of(data, np.array([0, len(data)]), _IN_WORD).hashes
+        new = np.flatnonzero(self._find(named) < 0)
+        if len(new):
+            self._encode_words([single[i] for i in new], named[new])
+        made = np.flatnonzero(self._find(hashes) < 0)  # those that are no part themselves
+        if len(made):
+            number = dict(zip(single, named.tolist()))
+            at = self._find(np.array([number[p] for i in made for p in parts[i]], np.uint64))
+            sizes = np.array([len(parts[i]) for i in made])
+            counts = np.add.reduceat(self.counts[at], np.cumsum(sizes) - sizes)
+            self._store(hashes[made], counts, self._gather(at))
+
+    def encode(self, part: TextSlice) -> list[np.ndarray]:
+        """Ids of each text of a slice."""
+        if len(self.known) > REMEMBERED:
             self.forget()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        numbered = [np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)) for words in split]
-        if self.numbers.new:
-            self._learn()
-        return [self._gather(numbers) for numbers in numbered]
+        words = words_of(part.data, part.offsets, _IN_WORD)
+        distinct, first, number = np.unique(words.hashes, return_index=True, return_inverse=True)
+        new = np.flatnonzero(self._find(distinct) < 0)
+        if len(new):
+            data = part.data.tobytes()
+            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+            self._learn([data[a:b].decode() for a, b in spans], distinct[new])
+        at = self._find(distinct)[number]
+        ids = self._gather(at)
+        bounds = np.concatenate([[0], np.cumsum(self.counts[at], dtype=np.int64)])[words.rows]
+        return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
 _held: dict[str, WordTokenizer] = {}
