@@ -8,8 +8,8 @@ partition's model-sized vector. Only the final mean gradient (model-sized)
 reaches the driver.
 
 Within a block the partials are added in task order, not in the order the
-shuffle delivers them, so a seeded run repeats to the last bit on any
-cluster. The block count grows with the task count, keeping each block's
+shuffle delivers them, so a seeded run repeats exactly on the same number of
+cores. The block count grows with the task count, keeping each block's
 partials small.
 """
 
