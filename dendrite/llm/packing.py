@@ -45,7 +45,8 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, text: str = "text", si
         words, task = word_tokenizer(tokenizer), uuid.uuid4().hex
         made = np.zeros(size + 1, np.int64)
         for batch in batches:
-            for part in text_slices(batch, TEXT_AT_ONCE):  # a result each, so none is large
+            parts = []
+            for part in text_slices(batch, TEXT_AT_ONCE):
                 rows: list[list[dict]] = []
                 for ids in words.encode(part):
                     ids, pieces = np.append(ids, end_id).astype("<u4"), []
@@ -57,7 +58,8 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, text: str = "text", si
                                        "task": task, "nth": int(made[length])})
                         made[length] += 1
                     rows.append(pieces)
-                yield pa.array(rows, _ARROW_PIECES)
+                parts.append(pa.array(rows, _ARROW_PIECES))
+            yield pa.concat_arrays(parts) if parts else pa.array([], _ARROW_PIECES)
 
     kept = [F.col(c) for c in documents.columns if c != text]
     return documents.select(*kept, F.explode(cut(F.col(text))).alias("_piece")).select(*kept, "_piece.*")
