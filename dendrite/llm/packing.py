@@ -25,8 +25,6 @@ from dendrite.session import saved
 SEQUENCE_TOKENS = 4096
 #: Closes every document.
 END_ID = 1
-#: Bytes encoded together.
-TEXT_AT_ONCE = 1 << 20
 _PIECE = ("array<struct<piece: int, start: long, length: long, ids_crc32: long, ids: binary, "
           "task: string, nth: long>>")
 
@@ -45,8 +43,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, text: str = "text", si
         words, task = word_tokenizer(tokenizer), uuid.uuid4().hex
         made = np.zeros(size + 1, np.int64)
         for batch in batches:
-            parts = []
-            for part in text_slices(batch, TEXT_AT_ONCE):
+            for part in text_slices(batch):  # a result each, so none is large
                 rows: list[list[dict]] = []
                 for ids in words.encode(part):
                     ids, pieces = np.append(ids, end_id).astype("<u4"), []
@@ -58,8 +55,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, text: str = "text", si
                                        "task": task, "nth": int(made[length])})
                         made[length] += 1
                     rows.append(pieces)
-                parts.append(pa.array(rows, _ARROW_PIECES))
-            yield pa.concat_arrays(parts) if parts else pa.array([], _ARROW_PIECES)
+                yield pa.array(rows, _ARROW_PIECES)
 
     kept = [F.col(c) for c in documents.columns if c != text]
     return documents.select(*kept, F.explode(cut(F.col(text))).alias("_piece")).select(*kept, "_piece.*")

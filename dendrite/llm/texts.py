@@ -96,17 +96,20 @@ def _power(kind: str, factor: np.uint64, size: int) -> np.ndarray:
     return held[:size]
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
-    """Words of each row: maximal runs of bytes flagged in ``in_word``. Equal
-    words have equal hashes wherever they stand."""
+def words_of(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """Words of each row: maximal runs of bytes flagged in ``in_word``, cut also
+    before the bytes numbered in ``cuts``. Equal words have equal hashes wherever
+    they stand."""
     inside = in_word[data]
     edge = np.empty(len(data) + 1, bool)
     edge[0] = edge[-1] = True
     np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
     edge[offsets] = True
-    cuts = np.flatnonzero(edge)
-    keep = inside[cuts[:-1]] if len(data) else np.zeros(len(cuts) - 1, bool)
-    starts, ends = cuts[:-1][keep], cuts[1:][keep]
+    if cuts is not None:
+        edge[cuts] = True
+    edges = np.flatnonzero(edge)
+    keep = inside[edges[:-1]] if len(data) else np.zeros(len(edges) - 1, bool)
+    starts, ends = edges[:-1][keep], edges[1:][keep]
     if not len(starts):
         none = np.empty(0, np.uint64)
         return Words(starts, ends, none, np.zeros(len(offsets), np.int64))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+import string
+import unicodedata
 
 import numpy as np
 
@@ -11,109 +12,112 @@ from dendrite.llm.texts import TextSlice, byte_table, words_of
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-#: Words remembered at most, about 30 bytes each; then the memory starts afresh.
-REMEMBERED = 2_000_000
+#: Places for remembered words, 16 bytes each. A new word takes the place of an
+#: older one with the same lowest hash bits.
+PLACES = 1 << 21
+#: Ids of remembered words, 4 bytes each; then the memory starts afresh.
+REMEMBERED_IDS = 8_000_000
 _IN_WORD = byte_table(bytes(set(range(256)) - {ord(" "), ord("\n")}))
+_CAPITAL = byte_table(string.ascii_uppercase.encode())
+_LETTER = byte_table(string.ascii_letters.encode())
+_STOP = byte_table(b".,")
+#: Marks that may close a word; an apostrophe may also begin a token like 's.
+_MARKS = string.punctuation.replace("'", "")
 
 
-def _parts(word: str) -> tuple[str, ...]:
-    """A word without capitals and closing marks, and those marks: the parts are
-    encoded alone, and many words share them."""
-    core = word.rstrip(".,")
-    if not core or not core[-1].isalnum():
-        core = word
-    marks = word[len(core):]
-    core = core.lower() if core.isascii() and core.isalpha() else core
-    return (core, marks) if marks else (core,)
+class _Spelling(dict):
+    """Characters as a byte-level vocabulary writes them, for ``str.translate``."""
+
+    def __init__(self):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__({ord(" "): " "})
+        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.bytes.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
 
 
 class WordTokenizer:
     """Encodes texts word by word and remembers each word's ids by its hash.
 
-    Right for a tokenizer that ignores case, always splits at blanks, at line
-    ends and between letters and punctuation, and drops the blanks: a text's ids
-    are then its words' ids on end. New words are encoded together, with a digit
-    between them whose id marks the seams."""
+    Right for a byte-level tokenizer that ignores case, always splits at blanks,
+    at line ends and between letters, digits and punctuation, and drops the
+    blanks: a text's ids are then its words' ids on end. New words of letters,
+    with or without closing marks, go to the vocabulary's merges together, with a
+    digit between them whose id marks the seams; others take the whole way."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.seam = self.tokenizer.encode("0", add_special_tokens=False).ids[0]
-        self.forget()
-
-    def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)  # sorted
-        self.starts, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = CharDelimiterSplit(" ")
+        self.spelling = _Spelling()
+        self.seam = self.merges.encode("0", add_special_tokens=False).ids[0]
+        self.known = np.zeros(PLACES, np.uint64)
+        self.starts, self.counts = np.zeros(PLACES, np.uint32), np.zeros(PLACES, np.uint32)
         self.ids = np.zeros(0, np.uint32)
 
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        """Where each word's ids are noted; -1 for an unknown one."""
-        if not len(self.known):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, at, -1)
-
-    def _gather(self, at: np.ndarray) -> np.ndarray:
-        """The ids of noted words on end."""
-        count = self.counts[at].astype(np.int64)
-        ends = np.cumsum(count)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[at] - ends + count, count)]
-
-    def _store(self, hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts]).astype(np.uint32)[order]
-        self.counts = np.concatenate([self.counts, counts]).astype(np.uint32)[order]
-        self.ids = np.concatenate([self.ids, ids]).astype(np.uint32)
-
-    def _encode_words(self, words: list[str], hashes: np.ndarray) -> None:
-        plain = [i for i, word in enumerate(words) if "0" not in word]
-        if plain:
-            text = " 0 ".join([words[i] for i in plain])
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
-            seams = np.flatnonzero(ids == self.seam)
-            counts = np.diff(np.concatenate([[-1], seams, [len(ids)]])) - 1
-            self._store(hashes[plain], counts, np.delete(ids, seams))
-        others = [i for i, word in enumerate(words) if "0" in word]
-        if others:
-            lists = [self.tokenizer.encode(words[i], add_special_tokens=False).ids for i in others]
-            self._store(hashes[others], np.array([len(x) for x in lists]), np.array([i for x in lists for i in x], np.int64))
-
-    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
-        parts = [_parts(word) for word in words]
-        single = list(dict.fromkeys(chain.from_iterable(parts)))
-        data = np.frombuffer("\n".join(single).encode(), np.uint8)
-        named = words_of(data, np.array([0, len(data)]), _IN_WORD).hashes
-        new = np.flatnonzero(self._find(named) < 0)
-        if len(new):
-            self._encode_words([single[i] for i in new], named[new])
-        made = np.flatnonzero(self._find(hashes) < 0)  # those that are no part themselves
-        if len(made):
-            number = dict(zip(single, named.tolist()))
-            at = self._find(np.array([number[p] for i in made for p in parts[i]], np.uint64))
-            sizes = np.array([len(parts[i]) for i in made])
-            counts = np.add.reduceat(self.counts[at], np.cumsum(sizes) - sizes)
-            self._store(hashes[made], counts, self._gather(at))
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and the ids on end."""
+        # a final sigma has no form of its own in the tokenizer's lower case
+        lower = unicodedata.normalize("NFC", "\n".join(words)).replace("Σ", "σ").lower().split("\n")
+        plain, spelled, others = [], [], []
+        for i, word in enumerate(lower):
+            core = word.rstrip(_MARKS)
+            if core.isalpha():
+                plain.append(i)
+                spelled.append(core if len(core) == len(word) else f"{core} {word[len(core):]}")
+            else:
+                others.append(i)
+        text = " 0 ".join([*spelled, ""]).translate(self.spelling)
+        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        seams = np.flatnonzero(ids == self.seam)
+        apart = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        lists = [x.ids for x in apart]
+        counts = np.concatenate([np.diff(seams, prepend=-1) - 1, np.array([len(x) for x in lists], np.int64)])
+        ids = np.concatenate([np.delete(ids, seams), np.array([i for x in lists for i in x], np.uint32)])
+        order = np.argsort(np.array(plain + others, np.int64))
+        return counts[order], ids[_spans((np.cumsum(counts) - counts)[order], counts[order])]
 
     def encode(self, part: TextSlice) -> list[np.ndarray]:
         """Ids of each text of a slice."""
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        words = words_of(part.data, part.offsets, _IN_WORD)
-        distinct, first, number = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = np.flatnonzero(self._find(distinct) < 0)
-        if len(new):
-            data = part.data.tobytes()
-            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-            self._learn([data[a:b].decode() for a, b in spans], distinct[new])
-        at = self._find(distinct)[number]
-        ids = self._gather(at)
-        bounds = np.concatenate([[0], np.cumsum(self.counts[at], dtype=np.int64)])[words.rows]
+        if len(self.ids) > REMEMBERED_IDS:
+            self.known[:] = 0
+            self.ids = np.zeros(0, np.uint32)
+        capital = _CAPITAL[part.data]
+        capital[:-1] &= part.data[1:] < 128  # an accent may follow as a character of its own
+        data = part.data + capital * np.uint8(32)
+        # a mark that closes a word stands alone, so the word is learned once
+        closing = _STOP[data[1:-1]] & _LETTER[data[:-2]] & ~_IN_WORD[data[2:]]
+        words = words_of(data, part.offsets, _IN_WORD, np.flatnonzero(closing) + 1)
+        place = (words.hashes & np.uint64(PLACES - 1)).astype(np.int64)
+        starts, counts = self.starts[place].astype(np.int64), self.counts[place].astype(np.int64)
+        missing = np.flatnonzero(self.known[place] != words.hashes)
+        if len(missing):
+            new, first, number = np.unique(words.hashes[missing], return_index=True, return_inverse=True)
+            at, raw = missing[first], data.tobytes()
+            spans = zip(words.starts[at].tolist(), words.ends[at].tolist())
+            made, ids = self._encode_words([raw[a:b].decode() for a, b in spans])
+            begin = len(self.ids) + np.cumsum(made) - made
+            self.ids = np.concatenate([self.ids, ids])
+            starts[missing], counts[missing] = begin[number], made[number]
+            # of new words with one place, the last stays in all three
+            self.known[place[at]], self.starts[place[at]], self.counts[place[at]] = new, begin, made
+        ids = self.ids[_spans(starts, counts)]
+        bounds = np.concatenate([[0], np.cumsum(counts)])[words.rows]
         return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
+def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, on end."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
+
+
 _held: dict[str, WordTokenizer] = {}
 
 

@@ -166,6 +166,25 @@ def test_packing_keeps_every_token_without_gaps(rows, documents, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_words_encode_as_whole_texts_do():
+    """Made-up texts of characters that change with case, accents or neighbours."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from dendrite.llm.texts import text_slices
+    from dendrite.llm.word_tokens import WordTokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, words, draw = Tokenizer.from_file(path), WordTokenizer(path), np.random.default_rng(1)
+    characters = list("aAbTJHİıßẞΣσςÉé\u0301\u030c\u0308.,!?$0 12\n\t\r\u00a0 «»中\u1112\u1161'sStTlL-")
+    texts = ["".join(draw.choice(characters, draw.integers(0, 40))) for _ in range(3000)]
+    texts += ["don't", "It's fine.", "J\u030c T\u0308", "0 0 a0b", "x" * 5000, "", "a"]
+    expected = [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):  # new words, then known ones
+        got = [ids.tolist() for part in text_slices(pa.array(texts), 4096) for ids in words.encode(part)]
+        assert got == expected
+
+
 def test_classifiers_learn_on_held_out_texts(spark, empty):
     """Made-up texts: an insult marks toxic ones, symbols mark bad ones, and
     letters tell the languages apart."""
