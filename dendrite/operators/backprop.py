@@ -28,7 +28,8 @@ from dendrite.operators.scoring import apply_network
 # The gradient is merged in at least this many blocks, each by its own reduce
 # task, so the partials of many tasks are spread over many reducers.
 GRADIENT_BLOCKS = 32
-# Smallest block, so that tiny models do not become many tiny rows.
+# Smallest block, so that tiny models do not become many tiny rows; blocks are
+# smaller only where the partials of very many tasks would not fit otherwise.
 MIN_BLOCK = 64
 # Values of one block's partials a reduce task holds at once, at most.
 MAX_BLOCK_VALUES = 4_000_000
@@ -40,7 +41,7 @@ def block_size_for(size: int, tasks: int = 1, blocks: int = GRADIENT_BLOCKS) ->
     MAX_BLOCK_VALUES."""
     by_count = -(-size // blocks)
     by_memory = max(MAX_BLOCK_VALUES // max(tasks, 1), 1)
-    return max(MIN_BLOCK, min(by_count, by_memory))
+    return min(max(MIN_BLOCK, by_count), by_memory)
 
 
 def _ordered_sum(parts):

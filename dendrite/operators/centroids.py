@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dendrite.operators.kernels import list_matrix
+from dendrite.operators.model import MAX_PARAMETERS
 
-# Rows per chunk when measuring distances, bounding a task's scratch memory.
-DISTANCE_CHUNK = 1024
-# Most centroids the baseline fetches and broadcasts.
-MAX_CENTROIDS = 1000
+# Differences held at once when measuring distances, bounding a task's scratch memory.
+DISTANCE_VALUES = 8_000_000
 
 
 def class_centroids(train: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
@@ -44,13 +43,14 @@ def nearest_centroid(test: DataFrame, cents: list[tuple[int, list[float]]],
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         class_ids, centres = bc.value
         d = centres.shape[1]
+        rows = max(1, DISTANCE_VALUES // centres.size)
         for batch in batches:
             x = list_matrix(batch.column("features"), d)
             best = np.empty(x.shape[0], dtype=np.int32)
-            for s in range(0, x.shape[0], DISTANCE_CHUNK):
-                diff = x[s:s + DISTANCE_CHUNK, None, :] - centres[None, :, :]
+            for s in range(0, x.shape[0], rows):
+                diff = x[s:s + rows, None, :] - centres[None, :, :]
                 dist = np.einsum("ncd,ncd->nc", diff, diff)
-                best[s:s + DISTANCE_CHUNK] = class_ids[np.argmin(dist, axis=1)]
+                best[s:s + rows] = class_ids[np.argmin(dist, axis=1)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [pa.array(best)],
                                              names=keep + ["assigned"])
 
@@ -60,17 +60,17 @@ def nearest_centroid(test: DataFrame, cents: list[tuple[int, list[float]]],
 def nearest_centroid_report(train: DataFrame, test: DataFrame) -> DataFrame:
     """Per test label: ``class_id, n, correct, accuracy`` of the baseline.
 
-    The centroid table is bounded by the class count times the vector width
-    and is fetched once to be broadcast."""
+    The centroid table holds a vector per class and is fetched once to be
+    broadcast; it may be as large as a network, MAX_PARAMETERS values."""
     # One pass: the small centroid table is cached while it is counted and
     # then fetched.
     centroids = class_centroids(train).persist()
     try:
-        count = centroids.count()
-        if count == 0:
+        values = centroids.agg(F.sum(F.size("centroid"))).first()[0]
+        if not values:
             raise ValueError("no training examples to build centroids from")
-        if count > MAX_CENTROIDS:
-            raise ValueError(f"{count} classes are too many centroids to broadcast")
+        if values > MAX_PARAMETERS:
+            raise ValueError(f"centroids of {values} values are too large to broadcast")
         cents = [(int(r["class_id"]), list(r["centroid"])) for r in centroids.collect()]
     finally:
         centroids.unpersist()

@@ -41,7 +41,8 @@ def violation_reasons(height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH,
     # Level rules use built-in array functions on the flattened image, not a
     # function per level: a null level shrinks the compacted array, and the
     # minimum and maximum ignore nulls.
-    flat = F.flatten(img)
+    # A null row breaks the shape rule; the levels of the others still count.
+    flat = F.flatten(F.array_compact(img))
     null_level = _true(F.size(F.array_compact(flat)) != F.size(flat))
     out_of_range = _true((F.array_min(flat) < 0) | (F.array_max(flat) > GREY_MAX))
     checks = [
@@ -60,9 +61,8 @@ def validate_images(raw: DataFrame, height: int = IMAGE_HEIGHT, width: int = IMA
                     num_classes: int = NUM_CLASSES) -> DataFrame:
     """One row per distinct ``image_id`` and broken rule:
     ``image_id, split, reason``."""
-    return (distinct_images(raw)
-            .select("image_id", "split",
-                    F.explode(violation_reasons(height, width, num_classes)).alias("reason")))
+    return (checked_images(raw, num_classes, height, width)
+            .select("image_id", "split", F.explode("_reasons").alias("reason")))
 
 
 def flatten_images(raw: DataFrame) -> DataFrame:
@@ -99,8 +99,10 @@ def one_hot_labels(raw: DataFrame, num_classes: int | None = None) -> DataFrame:
 
 def checked_images(raw: DataFrame, num_classes: int = NUM_CLASSES, height: int = IMAGE_HEIGHT,
                    width: int = IMAGE_WIDTH) -> DataFrame:
-    """Distinct raw images with the array ``_reasons`` of rules they break."""
-    return distinct_images(raw).withColumn("_reasons", violation_reasons(height, width, num_classes))
+    """Distinct raw images with the array ``_reasons`` of rules they break.
+    Rows are checked before the shuffle that keeps one of each, so that shuffle
+    carries the images only where a later step needs them."""
+    return distinct_images(raw.withColumn("_reasons", violation_reasons(height, width, num_classes)))
 
 
 def examples_from_checked(checked: DataFrame, num_classes: int = NUM_CLASSES,
@@ -126,12 +128,7 @@ def prepare_examples(raw: DataFrame, num_classes: int = NUM_CLASSES,
     """Valid distinct images as examples: ``row_id, split, features, target,
     label`` and any ``keep`` columns. The class count is fixed for every
     split."""
-    checked = checked_images(raw, num_classes, height, width)
-    return (checked.where(F.size("_reasons") == 0)
-            .select(F.col("image_id").alias("row_id"), "split",
-                    scale_levels(F.flatten("image"), divisor).alias("features"),
-                    one_hot(F.col("label"), num_classes).alias("target"),
-                    "label", *keep))
+    return examples_from_checked(checked_images(raw, num_classes, height, width), num_classes, divisor, keep)
 
 
 def quarantined_images(raw: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:

@@ -90,9 +90,8 @@ def class_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_centroid_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    ex = examples(spark, folder)
-    return centroids.nearest_centroid_report(ex.where(F.col("split") == "train"),
-                                             ex.where(F.col("split") == "test"))
+    return centroids.nearest_centroid_report(split_examples(spark, folder, "train"),
+                                             split_examples(spark, folder, "test"))
 
 
 def sample_batch(spark: SparkSession, folder: str, seed: int = 42, epoch: int = 1,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dendrite.operators import evaluation, images, sampling, scoring
@@ -23,9 +23,6 @@ from dendrite.session import fresh_path, require_absent
 from dendrite.sources.tables import read_table
 from dendrite.sources import vector_text
 
-# Most classes a column's distinct values may form before it is refused.
-MAX_CLASSES = 1000
-
 REPORT_COLUMNS = ("class_id", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
 
 
@@ -96,7 +93,7 @@ def train_binary_job(spark: SparkSession, folder: str, seed: int = 42,
     require_absent(spark, f"{path}/sizes")
     images.dataset_sizes(ex, 2).where(F.col("dataset") == "two_class").write.parquet(f"{path}/sizes")
     config = with_config(BINARY, seed=seed)
-    job = run_classifier(ex.where(F.col("split") == "train"), ex.where(F.col("split") == "test"),
+    job = run_classifier(two_class_examples(spark, folder, "train"), two_class_examples(spark, folder, "test"),
                          config, 2, path)
     return job.report
 
@@ -151,27 +148,25 @@ def embedding_classifier_report(spark: SparkSession, folder: str, seed: int = 42
 
 def lineitem_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     """Lineitem measures scaled by their largest magnitude, the return flag
-    as class (flags in ascending order). The flag list and the four maxima
-    are the only values that reach the driver."""
+    as class (flags in ascending order). The number of flags and the four
+    maxima are the only values that reach the driver."""
     li = read_table(spark, folder, "lineitem")
     cols = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
     ok = li.where(F.col("l_returnflag").isNotNull())
     for c in cols:
         ok = ok.where(F.col(c).isNotNull())
     stats = ok.agg(*[F.max(F.abs(F.col(c).cast("double"))).alias(c) for c in cols],
-                   F.approx_count_distinct("l_returnflag").alias("flag_count")).first()
-    if stats["flag_count"] > MAX_CLASSES:
-        raise ValueError("too many distinct return flags to treat as classes")
-    flags = [r[0] for r in ok.select("l_returnflag").distinct().orderBy("l_returnflag").collect()]
-    flag_ids = F.create_map(*[x for i, f in enumerate(flags) for x in (F.lit(f), F.lit(i))])
+                   F.count_distinct("l_returnflag").alias("flags")).first()
+    # One row per flag: each is an output of the network, so numbering them in one task is fine.
+    flags = ok.select("l_returnflag").distinct().withColumn(
+        "label", F.row_number().over(Window.orderBy("l_returnflag")) - 1)
     feats = [F.col(c).cast("double") / F.lit(stats[c]) if stats[c] else F.lit(0.0) for c in cols]
-    label = flag_ids[F.col("l_returnflag")]
     # The key hashes the line key and the used columns, so samples do not
     # depend on partitioning and the scan reads only these columns.
     key = F.xxhash64("l_orderkey", "l_linenumber", *cols, "l_returnflag")
-    out = ok.select(key.alias("row_id"), F.array(*feats).alias("features"),
-                    label.cast("int").alias("label"))
-    return out.withColumn("target", images.one_hot(F.col("label"), len(flags))), len(flags)
+    out = ok.join(flags, "l_returnflag").select(
+        key.alias("row_id"), F.array(*feats).alias("features"), F.col("label").cast("int").alias("label"))
+    return out.withColumn("target", images.one_hot(F.col("label"), stats["flags"])), stats["flags"]
 
 
 def lineitem_flag_classifier(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:

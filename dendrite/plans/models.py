@@ -3,6 +3,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from dendrite.operators import backprop, evaluation, model as model_ops, samplin
 from dendrite.operators.model import Network, network_to_table
 from dendrite.plans.images import examples, split_examples
 from dendrite.plans.reports import write_metrics_report
-from dendrite.session import fresh_path, require_absent
+from dendrite.session import fresh_path, require_absent, saved
 from dendrite.sources.tables import read_table
 
 DEFAULT_MODEL = 3101
@@ -184,31 +187,49 @@ def model_registry_summary(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("log_rows", F.lit(0)).cast("bigint").alias("log_rows")))
 
 
-def usable_networks(spark: SparkSession, folder: str) -> dict[int, Network]:
-    """Every usable registered model. The registry's declared widths bound
-    each model's size; unusable models are never fetched."""
-    usable = [int(r["model_id"]) for r in
-              validate_model_weights(spark, folder).where("usable").select("model_id").collect()]
-    return model_ops.load_networks(read_table(spark, folder, "models"),
-                                   read_table(spark, folder, "model_weights"), usable)
-
-
-def compare_models_on_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Every usable model on the test split in one scan, ranked by macro F1
-    (ties to the smaller model id). Two-class models see only labels 0 and 1."""
-    nets = usable_networks(spark, folder)
-    if not nets:
+def usable_networks(spark: SparkSession, folder: str,
+                    budget: int = model_ops.MAX_PARAMETERS) -> Iterator[dict[int, Network]]:
+    """Every usable registered model, in groups of at most ``budget``
+    parameters that are fetched one after the other. Unusable models are never
+    fetched."""
+    groups: list[list[int]] = []
+    total = 0
+    for row in (validate_model_weights(spark, folder).where("usable").select("model_id", "expected")
+                .orderBy("model_id").collect()):
+        total += row["expected"]
+        if not groups or total > budget:
+            groups.append([])
+            total = row["expected"]
+        groups[-1].append(int(row["model_id"]))
+    for group in groups:
+        yield model_ops.load_networks(read_table(spark, folder, "models"),
+                                      read_table(spark, folder, "model_weights"), group)
+
+
+def compare_models_on_test(spark: SparkSession, folder: str,
+                           budget: int = model_ops.MAX_PARAMETERS) -> DataFrame:
+    """Every usable model on the test split, ranked by macro F1 (ties to the
+    smaller model id). Two-class models see only labels 0 and 1. Models that fit
+    in memory together share one scan, which leaves only counts."""
+    test = split_examples(spark, folder, "test")
+    parts = []
+    for nets in usable_networks(spark, folder, budget):
+        scored = scoring.score_many(test, nets).withColumns(
+            {"k": F.size("scores"), "hit": first_argmax(F.col("scores")) == F.col("label")})
+        parts.append(saved(evaluation.confusion_counts(
+            scored.where(F.col("label") < F.col("k")), F.col("k"), group=["model_id", "hit"]), "model-counts"))
+    if not parts:
         return spark.createDataFrame([], "model_id bigint, examples bigint, accuracy double, "
                                          "macro_f1 double, rank int")
-    test = split_examples(spark, folder, "test")
-    scored = scoring.score_many(test, nets).withColumn("k", F.size("scores"))
-    scored = scored.where(F.col("label") < F.col("k"))
-    hits = scored.groupBy("model_id").agg(
-        F.count("*").alias("examples"),
-        F.avg((first_argmax(F.col("scores")) == F.col("label")).cast("double")).alias("accuracy"))
-    counts = evaluation.class_metrics(
-        evaluation.confusion_counts(scored, F.col("k"), group=["model_id"]))
-    macro = counts.groupBy("model_id").agg(F.avg("f1").alias("macro_f1"))
+    counts = reduce(DataFrame.union, parts)
+    # Every example counts once in each class, so the first class has them all.
+    rows = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    hits = counts.where(F.col("class_id") == 0).groupBy("model_id").agg(
+        F.sum(rows).alias("examples"),
+        (F.sum(F.when(F.col("hit"), rows).otherwise(0)) / F.sum(rows)).alias("accuracy"))
+    classes = counts.groupBy("model_id", "class_id").agg(
+        *[F.sum(c).alias(c) for c in evaluation.COUNT_COLUMNS])
+    macro = evaluation.class_metrics(classes).groupBy("model_id").agg(F.avg("f1").alias("macro_f1"))
     ranked = hits.join(macro, "model_id")
     # One row per usable model: ranking that small table in one task is fine.
     order = Window.orderBy(F.col("macro_f1").desc(), F.col("model_id").asc())

@@ -210,7 +210,7 @@ def test_block_size_bounds_reduce_memory():
     size = 50_890
     assert backprop.block_size_for(size, tasks=8) == -(-size // backprop.GRADIENT_BLOCKS)
     many = backprop.block_size_for(size, tasks=100_000)
-    assert many * 100_000 <= backprop.MAX_BLOCK_VALUES or many == backprop.MIN_BLOCK
+    assert 1 <= many and many * 100_000 <= backprop.MAX_BLOCK_VALUES
     assert backprop.block_size_for(10, tasks=1) == backprop.MIN_BLOCK
 
 
