@@ -73,7 +73,7 @@ class PhraseIndex:
         alive = np.arange(len(phrases))
         for column in phrases.T[::-1]:
             symbol = column[alive]
-            known = symbol < len(self.before) - 1
+            known = symbol < (1 << self.bits)
             symbol = np.where(known, symbol, 0)
             base = self.before[symbol]
             low[alive] = base + self.rank(symbol, low[alive])

@@ -82,6 +82,15 @@ def test_contamination_equals_brute_force_also_in_blocks(spark, rows, documents,
     assert mark_contamination(documents, benchmark.limit(0)).where("contamination.n_hit > 0").count() == 0
 
 
+def test_phrases_with_words_beyond_the_index_are_not_found():
+    """Words up to 3 take two bits; 4 is the first that doesn't fit."""
+    from dendrite.llm.phrase_index import PhraseIndex
+
+    index = PhraseIndex(np.array([1, 2, 3, 0, 2, 3, 0]))
+    low, high = index.search(np.array([[1, 4], [4, 4], [2, 3], [4, 2], [3, 5]]))
+    assert (high - low).tolist() == [0, 0, 2, 0, 0]
+
+
 def test_repeated_passages_equal_brute_force(rows, documents, empty):
     from dendrite.llm.repeated_passages import remove_repeats, without_repeats
 
