@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +21,12 @@ from dendrite.llm.texts import text_slices
 
 PIECE_BYTES = 64
 PIECES_AT_ONCE = 2048
+#: Pieces times languages at once, so that many languages take no more memory.
+SHARES_AT_ONCE = 64 * PIECES_AT_ONCE
 UNITS = 8
 #: About so many documents of each language are learned from, with four pieces each.
 TRAIN_ROWS = 600
 TRAIN_PIECES = 4
-#: Languages with the most documents that are learned.
-MAX_LANGUAGES = 64
 NO_LANGUAGE = "und"
 
 
@@ -134,7 +135,10 @@ def fit(pieces: np.ndarray, target: np.ndarray, languages: list[str], epochs: in
     batches = max(1, len(target) // 256)
     for epoch in range(epochs):
         for batch in np.array_split(rng.permutation(len(target)), batches):
-            slopes, _ = gradients(network, pieces[batch], target[batch])
+            slopes = [np.zeros_like(p) for p in params]
+            for part in np.array_split(batch, -(-len(batch) * len(languages) // SHARES_AT_ONCE)):
+                for total, g in zip(slopes, gradients(network, pieces[part], target[part])[0]):
+                    total += g * np.float32(len(part) / len(batch))
             step += 1
             now = rate * (1 - step / (epochs * batches + 1))
             for p, g, m, v in zip(params, slopes, first, second):  # Adam
@@ -160,11 +164,12 @@ def language_shares(texts: pa.Array, network: Network) -> np.ndarray:
     """Mean probability of each language over all bytes of each text; zero for
     an empty one."""
     found = [np.empty((0, len(network.languages)))]
+    at_once = max(1, min(PIECES_AT_ONCE, SHARES_AT_ONCE // len(network.languages)))
     for part in text_slices(texts):
         pieces, row, length = _cut(part.data, part.offsets)
         total = np.zeros((len(part.offsets) - 1, len(network.languages)))
-        for first in range(0, len(row), PIECES_AT_ONCE):
-            some = slice(first, first + PIECES_AT_ONCE)
+        for first in range(0, len(row), at_once):
+            some = slice(first, first + at_once)
             shares = run(network, pieces[some])
             shares *= (np.arange(PIECE_BYTES)[:, None] < length[some])[:, None]
             for k, column in enumerate(shares.sum(0)):
@@ -175,18 +180,18 @@ def language_shares(texts: pa.Array, network: Network) -> np.ndarray:
 
 def learn_languages(documents: DataFrame, text: str = "text", language: str = "lang", doc_id: str = "doc_id",
                     rows: int = TRAIN_ROWS) -> Network | None:
-    """Train on about ``rows`` documents of each language, chosen by a hash of
+    """Train on about ``rows`` documents of every language, chosen by a hash of
     their id, and evenly spaced pieces of them. Rows without text, language or
     id aren't learned from; None if no row is left."""
     known = documents.where(F.col(language).isNotNull() & F.col(doc_id).isNotNull() & (F.length(text) > 0))
-    sizes = known.groupBy(language).count().orderBy(F.desc("count"), language).limit(MAX_LANGUAGES).collect()
+    sizes = known.groupBy(language).count().collect()
     if not sizes:
         return None
     place = F.pmod(F.xxhash64(doc_id), F.lit(1_000_000))
-    chosen = [(F.col(language) == r[0]) & (place < int(1_000_000 * min(1, rows / r[1])) + 1) for r in sizes]
-    keep = chosen[0]
-    for more in chosen[1:]:
-        keep |= more
+    shares = F.broadcast(documents.sparkSession.createDataFrame(
+        [(r[0], int(1_000_000 * min(1, rows / r[1])) + 1) for r in sizes], "_lang string, _share int"))
+    chosen = known.select(F.col(language).alias("_lang"), F.col(text).alias("_text"), place.alias("_place")).join(
+        shares, "_lang").where("_place < _share")
 
     @F.arrow_udf("array<binary>")
     def sample(texts: pa.Array) -> pa.Array:
@@ -199,10 +204,10 @@ def learn_languages(documents: DataFrame, text: str = "text", language: str = "l
         return pa.array(lists, pa.list_(pa.binary()))
 
     languages = sorted(r[0] for r in sizes)
-    table = known.where(keep).select(language, F.explode(sample(text)).alias("piece")).orderBy(
-        F.xxhash64("piece"), language).limit(2 * rows * TRAIN_PIECES * len(languages)).toArrow()
+    table = chosen.select("_lang", F.explode(sample("_text")).alias("piece")).orderBy(
+        F.xxhash64("piece"), "_lang").limit(2 * rows * TRAIN_PIECES * len(languages)).toArrow()
     pieces = np.frombuffer(b"".join(table["piece"].to_pylist()), np.uint8).reshape(-1, PIECE_BYTES)
-    target = np.array([languages.index(x) for x in table[language].to_pylist()])
+    target = pc.index_in(table["_lang"], pa.array(languages)).to_numpy()
     return fit(pieces, target, languages)
 
 

@@ -231,6 +231,16 @@ def test_classifiers_learn_on_held_out_texts(spark, empty):
     assert language.learn_languages(empty) is None
 
 
+def test_every_language_is_learned(spark):
+    """Seventy made-up languages; the last has the fewest documents."""
+    from dendrite.llm import language
+
+    texts = [(100 * i + j, chr(0x400 + i) * 40, f"l{i:02}", "s", "k") for i in range(70) for j in range(1 + (i < 69))]
+    network = language.learn_languages(spark.createDataFrame(texts, SCHEMA))
+    assert network.languages == [f"l{i:02}" for i in range(70)]
+    assert network.outputs.shape[0] == 70
+
+
 def test_chats_read_back_as_they_were(spark):
     """The turns are made up; some repeat the template's control strings."""
     from dendrite.llm.chat_format import format_turns, read_conversations
