@@ -9,8 +9,8 @@ quotation) collects its lines and hands them to its parent when it closes.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -39,22 +39,24 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
          "thead": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}), "option": ({"option"}, {"select"})}
 _ENDS["tbody"] = _ENDS["tfoot"] = _ENDS["thead"]
 _CELLS = frozenset({"td", "th", "caption", "table"})
-#: Elements open at once at most; deeper ones join the layout around them.
+#: Layouts inside each other at most. Elements deeper inside still start and end
+#: lines, but aren't indented or aligned any further.
 MAX_DEPTH = 256
 #: Cells are padded to the widest of their column, up to this width.
 MAX_PADDING = 40
 
 
 class _Flow:
-    """Lines of a part of the page. ``gap`` asks for a blank line before the next."""
+    """Lines of a part of the page, ``depth`` layouts inside it. ``gap`` asks for a
+    blank line before the next."""
 
-    __slots__ = ("lines", "text", "gap", "rows", "keep_space", "items")
+    __slots__ = ("lines", "text", "gap", "rows", "keep_space", "items", "depth")
 
-    def __init__(self, keep_space: bool = False):
+    def __init__(self, keep_space: bool = False, depth: int = 0):
         self.lines: list[str] = []
         self.text: list[str] = []
         self.rows: list[list[str]] = []
-        self.gap, self.keep_space, self.items = False, keep_space, 0
+        self.gap, self.keep_space, self.items, self.depth = False, keep_space, 0, depth
 
     def end_line(self) -> None:
         if self.text:
@@ -87,11 +89,16 @@ class _Page:
         self.root = _Flow()
         #: tag, flow its content goes to, whether it is hidden, attributes
         self.open: list[tuple[str, _Flow, bool, str]] = [("", self.root, False, "")]
-        self.count: Counter[str] = Counter()
+        #: where the open elements of each tag stand in ``open``
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element of these tags, 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
 
     def close(self) -> None:
         tag, flow, hidden, attributes = self.open.pop()
-        self.count[tag] -= 1
+        self.places[tag].pop()
         outer = self.open[-1][1]
         if tag in _BLOCKS or tag in _CELLS:
             flow.end_line()
@@ -109,9 +116,9 @@ class _Page:
             span = _SPAN.search(attributes)
             outer.rows[-1] += [" ".join(filter(None, flow.lines))] + [""] * (int(span[1]) - 1 if span else 0)
         elif tag == "li":
-            listed = next((t for t, *_ in reversed(self.open) if t in ("ul", "ol", "menu")), "ul")
+            numbered = self.innermost(["ol"]) > self.innermost(["ul", "menu"])
             outer.items += 1
-            mark = f"{outer.items}. " if listed == "ol" else "- "
+            mark = f"{outer.items}. " if numbered else "- "
             outer.end_line()
             outer.add([(" " * len(mark) if i else mark) + x if x else "" for i, x in enumerate(flow.lines)], False)
         else:
@@ -121,18 +128,13 @@ class _Page:
 
     def close_until(self, tags: set[str], fence: set[str] | frozenset[str]) -> None:
         """End the innermost of ``tags`` and all inside it, unless a fence is met."""
-        if any(self.count[t] > 0 for t in tags):
-            for depth in range(len(self.open) - 1, 0, -1):
-                tag = self.open[depth][0]
-                if tag in tags:
-                    while len(self.open) > depth:
-                        self.close()
-                    return
-                if tag in fence:
-                    return
+        depth = self.innermost(tags)
+        if depth > self.innermost(fence):
+            while len(self.open) > depth:
+                self.close()
 
     def start(self, tag: str, attributes: str) -> None:
-        if self.count["head"] > 0 and tag not in _IN_HEAD:
+        if self.places["head"] and tag not in _IN_HEAD:
             self.close_until({"head"}, frozenset())
         if tag in _ENDS:
             ended, fence = _ENDS[tag]
@@ -148,24 +150,22 @@ class _Page:
                 flow.end_line()
                 flow.gap = True
             return
-        if len(self.open) > MAX_DEPTH and tag not in NEVER_SHOWN:
-            return
         hidden = hidden or tag in NEVER_SHOWN or bool(attributes and _HIDDEN_BY.search(attributes))
         if not hidden:
-            if tag in _BLOCKS:
+            if tag in _BLOCKS or tag in _CELLS:
                 flow.end_line()
                 flow.gap = flow.gap or tag in _SPACED
             if tag in ("ul", "ol", "menu"):
                 flow.items = 0
             if tag == "tr":
                 flow.rows.append([])
-            if tag in _OWN_LAYOUT:
-                flow = _Flow(keep_space=tag == "pre" or flow.keep_space)
+            if tag in _OWN_LAYOUT and (flow.depth < MAX_DEPTH or tag == "pre" and not flow.keep_space):
+                flow = _Flow(tag == "pre" or flow.keep_space, flow.depth + 1)
+        self.places[tag].append(len(self.open))
         self.open.append((tag, flow, hidden, attributes))
-        self.count[tag] += 1
 
     def say(self, text: str) -> None:
-        if self.count["head"] > 0 and self.open[-1][0] == "head" and text.strip():
+        if self.places["head"] and self.open[-1][0] == "head" and text.strip():
             self.close_until({"head"}, frozenset())
         _, flow, hidden, _ = self.open[-1]
         if not hidden:

@@ -271,3 +271,13 @@ def test_pages_show_what_a_reader_sees():
                                   "Name       Size\nlong name  3\n\nend")
     assert visible_text("") == "" and visible_text("<p") == "<p"
     assert visible_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_pages_keep_their_layout_inside_many_open_elements():
+    from dendrite.llm.html_text import visible_text
+
+    page = "<p>one</p><p>two<i hidden>no</i></p><ul><li>x<li>y</ul><table><tr><td>a<td>b<tr><td>cc<td>d</table>"
+    shown = "one\n\ntwo\n\n- x\n- y\n\na   b\ncc  d"
+    assert visible_text("<font>" * 3000 + page) == shown
+    deep = visible_text("<blockquote>" * 3000 + page + "<pre>k\n  l</pre>")
+    assert [x.strip() for x in deep.split("\n") if x] == "one two x y a b cc d k l".split()
