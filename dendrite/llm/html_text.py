@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
                   r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
-_HIDDEN_BY = re.compile(r"(?:^|[\s\"'/])hidden(?=$|[\s=/])|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)"
-                        r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-_SPAN = re.compile(r"colspan\s*=\s*[\"']?\s*(\d{1,3})", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|(\S*+)))?")
+_MAY_HIDE = re.compile(r"hidden|display", re.I)
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
+_SPAN = re.compile(r"\s*(\d{1,3})")
 
 NEVER_SHOWN = frozenset("head title script style template noscript noframes iframe object audio video canvas svg math "
                         "datalist".split())
@@ -46,6 +47,19 @@ MAX_DEPTH = 256
 MAX_PADDING = 40
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """Values by name in lower case; of equal names the first counts."""
+    return {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _hides(text: str) -> bool:
+    """Whether an element with these attributes is hidden."""
+    if not _MAY_HIDE.search(text):
+        return False
+    attributes = _attributes(text)
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
 class _Flow:
     """Lines of a part of the page, ``depth`` layouts inside it. ``gap`` asks for a
     blank line before the next."""
@@ -113,7 +127,7 @@ class _Page:
             outer.add(flow.lines + _aligned(flow.rows), True)
         elif tag in ("td", "th"):
             outer.rows = outer.rows or [[]]
-            span = _SPAN.search(attributes)
+            span = _SPAN.match(_attributes(attributes).get("colspan", ""))
             outer.rows[-1] += [" ".join(filter(None, flow.lines))] + [""] * (int(span[1]) - 1 if span else 0)
         elif tag == "li":
             numbered = self.innermost(["ol"]) > self.innermost(["ul", "menu"])
@@ -150,7 +164,7 @@ class _Page:
                 flow.end_line()
                 flow.gap = True
             return
-        hidden = hidden or tag in NEVER_SHOWN or bool(attributes and _HIDDEN_BY.search(attributes))
+        hidden = hidden or tag in NEVER_SHOWN or _hides(attributes)
         if not hidden:
             if tag in _BLOCKS or tag in _CELLS:
                 flow.end_line()

@@ -281,3 +281,14 @@ def test_pages_keep_their_layout_inside_many_open_elements():
     assert visible_text("<font>" * 3000 + page) == shown
     deep = visible_text("<blockquote>" * 3000 + page + "<pre>k\n  l</pre>")
     assert [x.strip() for x in deep.split("\n") if x] == "one two x y a b cc d k l".split()
+
+
+def test_only_attributes_hide_not_words_in_their_values():
+    from dendrite.llm.html_text import visible_text
+
+    for shown in ('title="The hidden cost"', 'class="hidden md:block"', "alt='a hidden b'", "title=hidden",
+                  'data-x="style=display:none"', 'data-hidden="1"', 'style="color:red" title="display:none"'):
+        assert visible_text(f"<a {shown}>text</a>") == "text", shown
+    for hidden in ("hidden", 'title="x"hidden', "HIDDEN=''", "id=a hidden class=b", 'style="color:red; Display : none"',
+                   "style=visibility:hidden", "style = 'display:none'"):
+        assert visible_text(f"<a {hidden}>text</a>") == "", hidden
