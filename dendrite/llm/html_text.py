@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,13 +65,14 @@ class _Flow:
     """Lines of a part of the page, ``depth`` layouts inside it. ``gap`` asks for a
     blank line before the next."""
 
-    __slots__ = ("lines", "text", "gap", "rows", "keep_space", "items", "depth")
+    __slots__ = ("lines", "text", "gap", "rows", "keep_space", "items", "depth", "table")
 
-    def __init__(self, keep_space: bool = False, depth: int = 0):
+    def __init__(self, keep_space: bool = False, depth: int = 0, table: bool = False):
         self.lines: list[str] = []
         self.text: list[str] = []
-        self.rows: list[list[str]] = []
-        self.gap, self.keep_space, self.items, self.depth = False, keep_space, 0, depth
+        self.rows: list[list[list[str]]] = []
+        self.gap, self.keep_space, self.items = False, keep_space, 0
+        self.depth, self.table = depth, table
 
     def end_line(self) -> None:
         if self.text:
@@ -80,22 +82,41 @@ class _Flow:
             if text.strip():
                 self.add(lines, False)
 
+    def end_rows(self) -> None:
+        rows, self.rows = self.rows, []
+        self.add(_aligned(rows), False)
+
     def add(self, lines: list[str], spaced: bool) -> None:
         if lines:
+            if self.rows and not self.table:  # cells without a table keep their place
+                self.end_rows()
             if (self.gap or spaced) and self.lines:
                 self.lines.append("")
             self.lines += lines
             self.gap = spaced
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows with their columns at the same place."""
+def _aligned(rows: list[list[list[str]]]) -> list[str]:
+    """Table rows with their columns at the same place. Cells of several lines
+    stand side by side if all lines are short, else one below the other, so
+    that columns of running text aren't mixed."""
     widths: Counter[int] = Counter()
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], min(len(cell), MAX_PADDING))
-    lines = ["  ".join(cell.ljust(widths[i]) for i, cell in enumerate(row)).rstrip() for row in rows]
-    return [line for line in lines if line]
+    below = [any(len(cell) > 1 for cell in row) and any(len(x) > MAX_PADDING for cell in row for x in cell)
+             for row in rows]
+    for row, apart in zip(rows, below):
+        for i, cell in enumerate(() if apart else row):
+            widths[i] = max(widths[i], min(max(map(len, cell), default=0), MAX_PADDING))
+    lines: list[str] = []
+    after = False  # whether the last row had its cells below each other
+    for row, apart in zip(rows, below):
+        if apart:
+            for cell in filter(None, row):
+                lines += [""] * bool(lines) + cell
+        elif any(row):
+            lines += [""] * after + ["  ".join(x.ljust(widths[i]) for i, x in enumerate(line)).rstrip()
+                      for line in zip_longest(*row, fillvalue="")]
+        after = apart or after and not any(row)
+    return lines
 
 
 class _Page:
@@ -116,6 +137,8 @@ class _Page:
         outer = self.open[-1][1]
         if tag in _BLOCKS or tag in _CELLS:
             flow.end_line()
+        if flow is not outer:
+            flow.end_rows()
         if flow is outer or hidden:
             if tag in _SPACED and not hidden:
                 flow.gap = True
@@ -124,11 +147,11 @@ class _Page:
             return
         if tag == "table":
             outer.end_line()
-            outer.add(flow.lines + _aligned(flow.rows), True)
+            outer.add(flow.lines, True)
         elif tag in ("td", "th"):
             outer.rows = outer.rows or [[]]
             span = _SPAN.match(_attributes(attributes).get("colspan", ""))
-            outer.rows[-1] += [" ".join(filter(None, flow.lines))] + [""] * (int(span[1]) - 1 if span else 0)
+            outer.rows[-1] += [flow.lines] + [[]] * (int(span[1]) - 1 if span else 0)
         elif tag == "li":
             numbered = self.innermost(["ol"]) > self.innermost(["ul", "menu"])
             outer.items += 1
@@ -174,7 +197,7 @@ class _Page:
             if tag == "tr":
                 flow.rows.append([])
             if tag in _OWN_LAYOUT and (flow.depth < MAX_DEPTH or tag == "pre" and not flow.keep_space):
-                flow = _Flow(tag == "pre" or flow.keep_space, flow.depth + 1)
+                flow = _Flow(tag == "pre" or flow.keep_space, flow.depth + 1, tag == "table")
         self.places[tag].append(len(self.open))
         self.open.append((tag, flow, hidden, attributes))
 
@@ -216,6 +239,7 @@ def visible_text(html: str) -> str:
     while len(page.open) > 1:
         page.close()
     page.root.end_line()
+    page.root.end_rows()
     return "\n".join(page.root.lines)
 
 

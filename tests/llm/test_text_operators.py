@@ -292,3 +292,16 @@ def test_only_attributes_hide_not_words_in_their_values():
     for hidden in ("hidden", 'title="x"hidden', "HIDDEN=''", "id=a hidden class=b", 'style="color:red; Display : none"',
                    "style=visibility:hidden", "style = 'display:none'"):
         assert visible_text(f"<a {hidden}>text</a>") == "", hidden
+
+
+def test_cells_keep_their_text_and_lines():
+    from dendrite.llm.html_text import visible_text
+
+    assert visible_text("x<td>a<td>b</td>y<p>z") == "x\na  b\ny\n\nz"
+    assert visible_text("<table><tr><td>a</table></table><tr><td>b<td>c") == "a\n\nb  c"
+    assert visible_text("<table><blockquote><tr><td>a</td></tr></blockquote></table>").strip() == "a"
+    assert visible_text("<table><tr><td><pre>if x:\n    y</pre><td>n<tr><td>k<td>m</table>") == (
+        "if x:  n\n    y\nk      m")
+    long = "a line of running text that is longer than a padded cell"
+    assert visible_text(f"<table><tr><td><ul><li>x<li>y</ul><td><p>{long}<p>{long}<tr><td>end</table>") == (
+        f"- x\n- y\n\n{long}\n\n{long}\n\nend")
