@@ -25,8 +25,14 @@ _MAY_HIDE = re.compile(r"hidden|display", re.I)
 _HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 _SPAN = re.compile(r"\s*(\d{1,3})")
 
-NEVER_SHOWN = frozenset("head title script style template noscript noframes iframe object audio video canvas svg math "
+NEVER_SHOWN = frozenset("head title script style template noscript noframes iframe object audio video canvas "
                         "datalist".split())
+#: Parts of drawings and formulas that aren't displayed, and those that hold HTML.
+_NOT_DRAWN = frozenset("annotation annotation-xml defs desc metadata symbol clippath mask pattern marker".split())
+_DRAWINGS = frozenset({"svg", "math"})
+_HTML_INSIDE = frozenset("foreignobject mi mo mn ms mtext".split())
+#: Labels and matrix cells are drawn apart from each other.
+_APART = frozenset({"text", "mtd"})
 _RAW = frozenset("script style textarea title noscript noframes iframe".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IN_HEAD = frozenset("head html meta link title style script base noscript template".split())
@@ -144,6 +150,8 @@ class _Page:
                 flow.gap = True
             elif tag == "tr" and not hidden:
                 flow.rows.append([])
+            elif tag in _APART and not hidden:
+                flow.text.append(" ")
             return
         if tag == "table":
             outer.end_line()
@@ -163,13 +171,16 @@ class _Page:
             indent = "  " if tag in ("dd", "blockquote") else ""
             outer.add([indent + x if x else "" for x in flow.lines], tag in _SPACED)
 
-    def close_until(self, tags: set[str], fence: set[str] | frozenset[str]) -> None:
+    def close_until(self, tags: set[str] | frozenset[str], fence: set[str] | frozenset[str]) -> None:
         """End the innermost of ``tags`` and all inside it, unless a fence is met."""
         depth = self.innermost(tags)
         if depth > self.innermost(fence):
             while len(self.open) > depth:
                 self.close()
 
+    def in_drawing(self) -> bool:
+        return self.innermost(_DRAWINGS) > self.innermost(_HTML_INSIDE)
+
     def start(self, tag: str, attributes: str) -> None:
         if self.places["head"] and tag not in _IN_HEAD:
             self.close_until({"head"}, frozenset())
@@ -178,6 +189,8 @@ class _Page:
             for _ in ended if tag in ("thead", "tbody", "tfoot", "tr") else (1,):
                 self.close_until(ended, fence)
         if tag in _BLOCKS:
+            if self.in_drawing():  # a block ends a drawing that was left open
+                self.close_until(_DRAWINGS, _HTML_INSIDE)
             self.close_until({"p"}, _CELLS)
         _, flow, hidden, _ = self.open[-1]
         if tag in _VOID:
@@ -187,13 +200,15 @@ class _Page:
                 flow.end_line()
                 flow.gap = True
             return
-        hidden = hidden or tag in NEVER_SHOWN or _hides(attributes)
+        hidden = hidden or tag in NEVER_SHOWN or _hides(attributes) or tag in _NOT_DRAWN and self.in_drawing()
         if not hidden:
             if tag in _BLOCKS or tag in _CELLS:
                 flow.end_line()
                 flow.gap = flow.gap or tag in _SPACED
             if tag in ("ul", "ol", "menu"):
                 flow.items = 0
+            if tag in _APART:
+                flow.text.append(" ")
             if tag == "tr":
                 flow.rows.append([])
             if tag in _OWN_LAYOUT and (flow.depth < MAX_DEPTH or tag == "pre" and not flow.keep_space):
@@ -229,7 +244,10 @@ def visible_text(html: str) -> str:
             else:
                 page.close_until({tag}, frozenset() if tag in ("table", "html", "body") else _CELLS - {tag})
             continue
-        page.start(tag, found[3] or found[6] or "")
+        attributes = found[3] or found[6] or ""
+        if attributes.endswith("/") and (tag in _DRAWINGS or page.in_drawing()):
+            continue  # an element without content; HTML's own have no such form
+        page.start(tag, attributes)
         if tag in _RAW:  # no tags inside, whatever it looks like
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)
             stop = end.start() if end else len(html)

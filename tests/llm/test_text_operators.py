@@ -305,3 +305,13 @@ def test_cells_keep_their_text_and_lines():
     long = "a line of running text that is longer than a padded cell"
     assert visible_text(f"<table><tr><td><ul><li>x<li>y</ul><td><p>{long}<p>{long}<tr><td>end</table>") == (
         f"- x\n- y\n\n{long}\n\n{long}\n\nend")
+
+
+def test_formulas_and_labels_of_drawings_are_shown():
+    from dendrite.llm.html_text import visible_text
+
+    formula = "<math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></semantics></math>"
+    drawing = ("<svg><title>no</title><defs/><desc>no</desc><defs><text>no</text></defs><path d='M0'/>"
+               "<text>low</text><text>high</text></svg>")
+    assert visible_text(f"if {formula} then {drawing} end") == "if x=2 then low high end"
+    assert visible_text("<svg><defs><g><p>shown") == "shown"
