@@ -19,8 +19,8 @@ from dendrite.session import saved
 MIN_WORDS = 50
 #: Per cent of words inside repeated three-word windows at which a text fails.
 MAX_REPEATED = 50
-#: A group with fewer texts is judged by the limits of its language.
-MIN_GROUP = 200
+#: Texts of a group at which its own limits count as much as its language's.
+EVEN_AT = 200
 #: Measures, and the least distance from the quartiles that is unusual: groups
 #: in which nearly all texts are alike would otherwise reject small deviations.
 MEASURES = {"symbol_share": 0.05, "repeated_share": 0.15, "duplicate_line_share": 0.25, "capital_share": 0.2,
@@ -84,17 +84,21 @@ def _measures(counted: DataFrame) -> DataFrame:
 def adaptive_limits(measured: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
     """Upper limit of every measure for each language and source.
 
-    Sketches are built per group in the tasks and merged, first by group and
-    then by language, so a dominant source costs no more than others."""
+    The more texts a group has, the more its own limit counts against that of
+    its language. Sketches are built per group in the tasks and merged, first by
+    group and then by language, so a dominant source costs no more than others."""
     groups = measured.groupBy(language, source).agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
     by_language = groups.groupBy(F.col(language).alias("_lang")).agg(
         *(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES))
 
-    def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
+    def reached(sketch: str, least: float) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(REACH * (high - low), F.lit(MEASURES[name]))).alias(f"max_{name}")
+        return high + F.greatest(REACH * (high - low), F.lit(least))
+
+    def limit(name: str) -> Column:
+        own, common = reached(name, MEASURES[name]), reached(f"all_{name}", MEASURES[name])
+        return ((F.col("n") * own + EVEN_AT * common) / (F.col("n") + EVEN_AT)).alias(f"max_{name}")
 
     return groups.join(by_language, F.col(language).eqNullSafe(F.col("_lang"))).select(
         F.col(language).alias("_lang"), F.col(source).alias("_source"), *map(limit, MEASURES))

@@ -149,6 +149,19 @@ def test_quality_rules_count_like_brute_force(rows, documents, empty):
     assert apply_quality_rules(empty).count() == 0
 
 
+def test_limits_change_smoothly_with_the_size_of_a_group(spark):
+    """Sources of 199 and 200 long-worded texts, each in a language of short words."""
+    from dendrite.llm.quality_rules import MEASURES, adaptive_limits
+
+    sizes = spark.createDataFrame([("x", "a", 199, 10.0), ("x", "b", 1000, 0.0), ("y", "a", 200, 10.0),
+                                   ("y", "b", 1000, 0.0)], "lang string, source string, n int, value double")
+    measured = sizes.withColumn("i", F.explode(F.sequence(F.lit(1), "n"))).select(
+        "lang", "source", *(F.col("value").alias(m) for m in MEASURES))
+    limits = {(r["_lang"], r["_source"]): r["max_word_length"] for r in adaptive_limits(measured).collect()}
+    assert 2 < limits["x", "a"] < limits["y", "a"] < limits["x", "a"] + 0.1 < 12
+    assert limits["x", "b"] == 2
+
+
 def test_packing_keeps_every_token_without_gaps(rows, documents, empty):
     from tokenizers import Tokenizer
 
