@@ -31,9 +31,12 @@ def _counted(documents: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that the quality classifier scores under its threshold."""
+    """Reject documents that the quality classifier scores under its threshold.
+    All are kept if no document has a label to learn from."""
     described = with_statistics(docs.select("doc_id", "text")).select("doc_id", "statistics")
     model = learn_quality(labelled_statistics(described, labels_to_learn(spark, sf_dir)))
+    if not model.learned:
+        return docs
     scored = score_quality(with_statistics(docs, into="_statistics"), model, "_statistics", "_quality")
     return scored.where(F.col("_quality") >= KEEP_AT).select(*docs.columns)
 

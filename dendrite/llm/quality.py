@@ -65,6 +65,7 @@ class Model(NamedTuple):
     scale: np.ndarray
     weights: np.ndarray       # one per Fourier feature, the intercept last
     steps: np.ndarray         # calibrated score of each bin of raw scores
+    learned: bool = True      # false if there was no label
 
 
 def fourier_features(statistics: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
@@ -111,7 +112,8 @@ def learn_quality(labelled: DataFrame) -> Model:
     moments = labelled.agg(F.avg("label"), *map(F.avg, columns), *map(F.stddev_pop, columns)).first()
     if moments[0] is None or moments[0] in (0, 1):  # nothing to tell apart
         steps = np.full(BINS, 0.5 if moments[0] is None else float(moments[0]))
-        return Model(np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros(FEATURES + 1), steps)
+        return Model(np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros(FEATURES + 1), steps,
+                     moments[0] is not None)
     centre = np.array(moments[1:STATISTICS + 1], float)
     scale = np.maximum(np.array(moments[STATISTICS + 1:], float), 1e-3)
 

@@ -328,3 +328,12 @@ def test_formulas_and_labels_of_drawings_are_shown():
                "<text>low</text><text>high</text></svg>")
     assert visible_text(f"if {formula} then {drawing} end") == "if x=2 then low high end"
     assert visible_text("<svg><defs><g><p>shown") == "shown"
+
+
+def test_documents_are_kept_when_no_label_tells_their_quality(spark, documents, scratch):
+    import corpus_pipeline
+
+    labels = spark.createDataFrame([(1, None, 0), (9999, 1, 0)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.drop_low_quality(spark, documents, scratch)
+    assert kept.columns == documents.columns and kept.count() == documents.count()
