@@ -223,11 +223,13 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
 
 def keep_one_of_each(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The documents without near duplicates: of each class its first document
-    stays, and one of equal rows. Texts without words stay."""
-    found = near_duplicates(documents, text, doc_id)
-    keys = found.where("kept").select(F.col("key").alias("_key")).distinct()
-    keyed = documents.withColumn("_key", F.xxhash64(F.col(doc_id).cast("long"), text))
-    return keyed.join(keys, "_key").dropDuplicates(["_key"]).select(*documents.columns)
+    stays, and of rows equal in id and text any one. Texts without words stay."""
+    kept = near_duplicates(documents, text, doc_id).where("kept").select("doc_id", "key").distinct()
+    ids = F.col(doc_id).cast("long")
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+                            ids.alias("id"), F.xxhash64(ids, text).alias("hash"))
+    found = rows.join(kept, (F.col("hash") == F.col("key")) & F.col("id").eqNullSafe(F.col("doc_id")))
+    return found.dropDuplicates(["id", "hash"]).select("row.*")
 
 
 def _verified_links(documents: DataFrame, members: DataFrame, text: str, ids, threshold: float) -> DataFrame:

@@ -169,6 +169,22 @@ def score_quality(described: DataFrame, model: Model, statistics: str = "statist
     return described.withColumn(into, score(F.col(statistics)))
 
 
+def score_texts(documents: DataFrame, model: Model, text: str = "text", into: str = "quality") -> DataFrame:
+    """Add each text's probability of good quality in one step, which needs one
+    worker process per task where describing and scoring apart need two. A null
+    text is scored as an empty one."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            m = shared.value
+            found = text_statistics(texts)
+            yield pa.array(m.steps[_bin(fourier_features(found, m.centre, m.scale) @ m.weights)])
+
+    return documents.withColumn(into, score(F.col(text)))
+
+
 def labelled_statistics(described: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
                         label: str = "quality") -> DataFrame:
     """Statistics of documents with a label of 0 or 1. An id that is labelled

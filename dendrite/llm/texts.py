@@ -41,7 +41,10 @@ class Words(NamedTuple):
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """The texts of an Arrow string column as byte slices of about ``limit``."""
+    """The texts of an Arrow string column as byte slices of about ``limit``.
+
+    Worker processes outlive their tasks, so after the last slice Arrow returns
+    the memory of earlier batches to the system."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks() if column.num_chunks != 1 else column.chunk(0)
     column = column.cast(pa.large_binary())
@@ -58,6 +61,8 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
         last = min(max(last, first + 1), len(column))
         yield TextSlice(first, raw[ends[first]:ends[last]], ends[first:last + 1] - ends[first])
         first = last
+    if len(raw) > limit:
+        pa.default_memory_pool().release_unused()
 
 
 def shards(column: pa.Array, limit: int = SHARD_BYTES) -> Iterator[pa.Array]:

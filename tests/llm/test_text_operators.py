@@ -131,6 +131,8 @@ def test_near_duplicates_equal_brute_force(rows, documents, empty):
     assert kept.columns == documents.columns
     wordless = {r["key"] for r in keyed if not words(r["text"])}
     assert kept.count() == len({r["class_id"] for k, r in found.items() if k not in wordless}) + len(wordless)
+    marked = documents.withColumn("_key", F.lit("mine")).withColumn("hash", F.lit("too"))
+    assert {(r["_key"], r["hash"]) for r in keep_one_of_each(marked).collect()} == {("mine", "too")}
     assert near_duplicates(empty).count() == 0
 
 
@@ -337,3 +339,12 @@ def test_documents_are_kept_when_no_label_tells_their_quality(spark, documents,
     labels.write.parquet(f"{scratch}/labels.parquet")
     kept = corpus_pipeline.drop_low_quality(spark, documents, scratch)
     assert kept.columns == documents.columns and kept.count() == documents.count()
+
+
+def test_scoring_texts_in_one_step_gives_the_same_quality(spark, documents):
+    from dendrite.llm.quality import learn_quality, score_quality, score_texts, with_statistics
+
+    described = with_statistics(documents.select("doc_id", "text"))
+    model = learn_quality(described.select("statistics", (F.col("doc_id") % 2).cast("int").alias("label")).where("doc_id is not null"))
+    apart = score_quality(described, model).select("doc_id", "text", "quality")
+    assert ordered(apart.collect()) == ordered(score_texts(documents.select("doc_id", "text"), model).collect())
