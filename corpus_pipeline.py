@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dendrite.llm.decontamination import mark_contamination, without_spans
 from dendrite.llm.near_duplicates import keep_one_of_each
 from dendrite.llm.packing import pack_documents
-from dendrite.llm.quality import (KEEP_AT, labelled_statistics, labels_to_learn, learn_quality, score_quality,
+from dendrite.llm.quality import (KEEP_AT, labelled_statistics, labels_to_learn, learn_quality, score_texts,
                                   with_statistics)
 from dendrite.llm.repeated_passages import without_repeats
 from dendrite.session import saved
@@ -37,7 +37,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     model = learn_quality(labelled_statistics(described, labels_to_learn(spark, sf_dir)))
     if not model.learned:
         return docs
-    scored = score_quality(with_statistics(docs, into="_statistics"), model, "_statistics", "_quality")
+    scored = score_texts(docs, model, into="_quality")
     return scored.where(F.col("_quality") >= KEEP_AT).select(*docs.columns)
 
 
