@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dendrite.llm.components import connected_components
-from dendrite.llm.texts import byte_table, text_slices, windows_of, words_of
+from dendrite.llm.texts import byte_table, text_slices, tidy, windows_of, words_of
 from dendrite.session import saved
 
 SHINGLE_WORDS = 5
@@ -64,6 +64,7 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+@tidy
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Class of each text (two hashes of its shingle set), its shingle count and
     the keys of its bands; null for a text without words."""
@@ -224,12 +225,14 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
 def keep_one_of_each(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The documents without near duplicates: of each class its first document
     stays, and of rows equal in id and text any one. Texts without words stay."""
-    kept = near_duplicates(documents, text, doc_id).where("kept").select("doc_id", "key").distinct()
     ids = F.col(doc_id).cast("long")
+    same = [F.coalesce("id", F.lit(0)).alias("id"), F.col("id").isNull().alias("no_id"), "key"]
+    kept = near_duplicates(documents, text, doc_id).where("kept").select(F.col("doc_id").alias("id"), "key").select(*same)
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
-                            ids.alias("id"), F.xxhash64(ids, text).alias("hash"))
-    found = rows.join(kept, (F.col("hash") == F.col("key")) & F.col("id").eqNullSafe(F.col("doc_id")))
-    return found.dropDuplicates(["id", "hash"]).select("row.*")
+                            ids.alias("id"), F.xxhash64(ids, text).alias("key")).select("row", *same)
+    # both steps go by one key, so the texts are shuffled once
+    names = ["id", "no_id", "key"]
+    return rows.join(kept.distinct(), names).dropDuplicates(names).select("row.*")
 
 
 def _verified_links(documents: DataFrame, members: DataFrame, text: str, ids, threshold: float) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dendrite.llm.packing_plan import plan
-from dendrite.llm.texts import text_slices
-from dendrite.llm.word_tokens import word_tokenizer
+from dendrite.llm.texts import text_slices, tidy
+from dendrite.llm.word_tokens import forget_when_idle, word_tokenizer
 from dendrite.session import saved
 
 SEQUENCE_TOKENS = 4096
@@ -39,6 +39,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, text: str = "text", si
     the closing id alone.
     """
     @F.arrow_udf(_PIECE)
+    @tidy
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, task = word_tokenizer(tokenizer), uuid.uuid4().hex
         made = np.zeros(size + 1, np.int64)
@@ -56,6 +57,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, text: str = "text", si
                         made[length] += 1
                     rows.append(pieces)
                 yield pa.array(rows, _ARROW_PIECES)
+        forget_when_idle()
 
     kept = [F.col(c) for c in documents.columns if c != text]
     return documents.select(*kept, F.explode(cut(F.col(text))).alias("_piece")).select(*kept, "_piece.*")

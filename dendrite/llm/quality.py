@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dendrite.llm.folds import in_fold
-from dendrite.llm.texts import byte_table, text_slices, words_of
+from dendrite.llm.texts import byte_table, text_slices, tidy, words_of
 from dendrite.session import saved
 
 FEATURES = 256
@@ -147,6 +147,7 @@ def learn_quality(labelled: DataFrame) -> Model:
 def with_statistics(documents: DataFrame, text: str = "text", into: str = "statistics") -> DataFrame:
     """Add each text's statistics as an array column."""
     @F.arrow_udf("array<double>")
+    @tidy
     def statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = text_statistics(texts)
@@ -176,6 +177,7 @@ def score_texts(documents: DataFrame, model: Model, text: str = "text", into: st
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
+    @tidy
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             m = shared.value

@@ -8,7 +8,9 @@ longer text is a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -40,11 +42,26 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
-def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """The texts of an Arrow string column as byte slices of about ``limit``.
+def release_memory() -> None:
+    """Return memory that Arrow and the C library hold but don't use."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function over a task's batches that releases memory at the end. Worker
+    processes outlive their tasks, and later stages need the room."""
+    @wraps(run)
+    def released(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        release_memory()
+    return released
 
-    Worker processes outlive their tasks, so after the last slice Arrow returns
-    the memory of earlier batches to the system."""
+
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
+    """The texts of an Arrow string column as byte slices of about ``limit``."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks() if column.num_chunks != 1 else column.chunk(0)
     column = column.cast(pa.large_binary())
@@ -61,8 +78,6 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
         last = min(max(last, first + 1), len(column))
         yield TextSlice(first, raw[ends[first]:ends[last]], ends[first:last + 1] - ends[first])
         first = last
-    if len(raw) > limit:
-        pa.default_memory_pool().release_unused()
 
 
 def shards(column: pa.Array, limit: int = SHARD_BYTES) -> Iterator[pa.Array]:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import string
 import unicodedata
+from threading import Timer
 
 import numpy as np
 
-from dendrite.llm.texts import TextSlice, byte_table, words_of
+from dendrite.llm.texts import TextSlice, byte_table, release_memory, words_of
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -17,6 +18,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 PLACES = 1 << 21
 #: Ids of remembered words, 4 bytes each; then the memory starts afresh.
 REMEMBERED_IDS = 8_000_000
+#: After so long without a task the remembered words go.
+IDLE_SECONDS = 3.0
 _IN_WORD = byte_table(bytes(set(range(256)) - {ord(" "), ord("\n")}))
 _CAPITAL = byte_table(string.ascii_uppercase.encode())
 _LETTER = byte_table(string.ascii_letters.encode())
@@ -119,10 +122,27 @@ def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 _held: dict[str, WordTokenizer] = {}
+_forgetting: list[Timer] = []
 
 
 def word_tokenizer(path: str) -> WordTokenizer:
     """The worker process's tokenizer for a file, with what earlier tasks learned."""
+    while _forgetting:
+        _forgetting.pop().cancel()
     if path not in _held:
         _held[path] = WordTokenizer(path)
     return _held[path]
+
+
+def forget_when_idle(seconds: float = IDLE_SECONDS) -> None:
+    """Drop all tokenizers unless one is asked for in the next seconds. The next
+    task of the same stage begins at once and finds its words; later stages find
+    the memory."""
+    def forget() -> None:
+        _held.clear()
+        release_memory()
+
+    timer = Timer(seconds, forget)
+    timer.daemon = True
+    _forgetting.append(timer)
+    timer.start()
