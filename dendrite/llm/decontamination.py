@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from dendrite.llm.phrase_index import PhraseIndex
-from dendrite.llm.texts import byte_table, shards, text_slices, words_of
+from dendrite.llm.texts import byte_table, shards, text_slices, tidy, words_of
 
 WINDOW = 10
 #: Benchmark text broadcast at once; more text makes more passes over a shard.
@@ -164,6 +164,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
         shared = context.broadcast(_phrases([(r["id"], r["text"]) for r in rows], window))
         if found is None:
             @F.arrow_udf(_RESULT)
+            @tidy
             def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
                 for batch in texts:
                     yield _search_batch(batch, shared.value, None)

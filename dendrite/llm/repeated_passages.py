@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from dendrite.llm.repeat_groups import maximal_repeats, sorted_suffixes
-from dendrite.llm.texts import mix, text_slices
+from dendrite.llm.texts import mix, released, text_slices
 
 LENGTH = 50
 #: Bytes hashed for a key. A window has LENGTH - KEY_BYTES + 1 of them.
@@ -194,7 +194,7 @@ def _name_keys(text: str, buckets: int) -> Callable[[pa.Table], pa.Table]:
         return pa.table({"bucket": pa.array([b for b, _ in sent], pa.int32()),
                          "block": pa.array([block["_block"][0].as_py()] * len(sent), pa.int32()),
                          "keys": pa.array([k for _, k in sent], pa.binary())})
-    return name
+    return lambda block: released(name(block))
 
 
 def _shared_keys(named: pa.Table) -> pa.Table:
@@ -245,7 +245,7 @@ def _send_pieces(text: str, doc_id: str, buckets: int) -> Callable[[pa.Table, pa
         return pa.table([pa.array(columns[0], pa.int32()),
                          pa.array([block["_block"][0].as_py()] * len(rows), pa.int32()),
                          *(pa.array(c, pa.binary()) for c in columns[1:])], schema=nothing.schema)
-    return send
+    return lambda block, shared: released(send(block, shared))
 
 
 def _merge_cuts(piece: np.ndarray, at: np.ndarray, length: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -369,7 +369,7 @@ def _cut_texts(text: str, doc_id: str, columns: list[str]) -> Callable[[pa.Table
              pa.chunked_array(kept, pa.large_binary()).combine_chunks().cast(pa.binary())],
             ["n_removed", "spans", "kept"])
         return block.select(columns).append_column("_repeats", result)
-    return cut
+    return lambda block, told: released(cut(block, told))
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -395,7 +395,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     named = by_block.applyInArrow(_name_keys(text, blocks), _KEYS)
     shared = named.groupBy("bucket").applyInArrow(_shared_keys, "block int, keys binary")
     sent = by_block.cogroup(shared.groupBy("block")).applyInArrow(_send_pieces(text, doc_id, blocks), _PIECES)
-    told = sent.groupBy("bucket").applyInArrow(_find_repeats, _CUTS)
+    told = sent.groupBy("bucket").applyInArrow(lambda pieces: released(_find_repeats(pieces)), _CUTS)
     result = StructType.fromDDL(
         "_repeats struct<n_removed: long, spans: array<struct<start: long, end: long>>, kept: binary>")
     out = StructType(documents.schema.fields + result.fields)
