@@ -1,53 +1,36 @@
 """Error signals and gradients.
 
-Per-row signals (``delta2``, ``delta1``) come from the forward kernel. Batch
-gradients are summed in one fused pass: every task emits one partial per
-parameter block, and a grouped aggregate merges the partials of each block
-in its own reduce task, so no single task or the driver ever merges every
-partition's model-sized vector. Only the final mean gradient (model-sized)
-reaches the driver.
-
-Within a block the partials are added in task order, not in the order the
-shuffle delivers them, so a seeded run repeats exactly on the same number of
-cores. The block count grows with the task count, keeping each block's
-partials small.
+Per-row signals (``delta2``, ``delta1``) come from the forward kernel. Gradients
+of one or many networks are summed in one pass: every task emits its sums, and
+a tree merges them. Each node of the tree adds the sums of ``FAN_IN`` tasks (or
+nodes) in their order, a block of parameters at a time, until what is left is
+small enough for the driver, which adds the rest and keeps the mean.
+
+The tree's shape and the order within it follow from the number of partitions
+alone, so the same partitions give the same bits on any number of cores.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dendrite.operators.kernels import gradient_partials, ship
+from dendrite.operators.kernels import PARTIAL_SCHEMA, Learner, gradient_partials, ship_learners
 from dendrite.operators.model import Network, network_to_pandas
 from dendrite.operators.scoring import apply_network
+from dendrite.session import saved
 
-# The gradient is merged in at least this many blocks, each by its own reduce
-# task, so the partials of many tasks are spread over many reducers.
-GRADIENT_BLOCKS = 32
-# Smallest block, so that tiny models do not become many tiny rows; blocks are
-# smaller only where the partials of very many tasks would not fit otherwise.
-MIN_BLOCK = 64
-# Values of one block's partials a reduce task holds at once, at most.
-MAX_BLOCK_VALUES = 4_000_000
-
-
-def block_size_for(size: int, tasks: int = 1, blocks: int = GRADIENT_BLOCKS) -> int:
-    """Values per block: at least ``blocks`` blocks, and few enough values
-    that one block's partials from all ``tasks`` stay within
-    MAX_BLOCK_VALUES."""
-    by_count = -(-size // blocks)
-    by_memory = max(MAX_BLOCK_VALUES // max(tasks, 1), 1)
-    return min(max(MIN_BLOCK, by_count), by_memory)
-
-
-def _ordered_sum(parts):
-    """Add the ``grad`` arrays of a task-sorted list element by element."""
-    zeros = F.transform(F.element_at(parts, 1)["grad"], lambda v: F.lit(0.0))
-    return F.aggregate(parts, zeros, lambda acc, p: F.zip_with(acc, p["grad"], lambda a, b: a + b))
+#: Sums that one node of the tree adds, and parameters in a block: a reduce task
+#: holds at most their product, 4 million values, at any number of tasks.
+FAN_IN = 16
+BLOCK_VALUES = 1 << 18
+#: Values that the driver adds at most; a model larger than that arrives once.
+DRIVER_VALUES = 8_000_000
 
 
 class EmptyBatchError(ValueError):
@@ -75,37 +58,80 @@ def hidden_delta(examples: DataFrame, net: Network) -> DataFrame:
     return apply_network(examples, net, ["delta1"])
 
 
-def batch_gradients(examples: DataFrame, net: Network, label: str = "batch",
-                    block_size: int | None = None) -> BatchResult:
-    """Mean gradient of every parameter with cost, accuracy and row count,
-    from one pass over ``examples`` (``features``, ``target``)."""
-    block_size = block_size or block_size_for(net.size, examples.rdd.getNumPartitions())
-    shipped = ship(examples, net)
-    bc = shipped[0]
+def _add_in_order(node: pa.Table) -> pa.Table:
+    """The rows of a node, which are blocks of the same parameters, as one row."""
+    node = node.sort_by("task")
+    total = np.zeros(len(node["grad"][0].as_buffer()) // 8)
+    loss = 0.0
+    for grad, part in zip(node["grad"], node["loss"].to_pylist()):
+        total += np.frombuffer(grad.as_buffer())
+        loss += part
+    return pa.table({
+        "learner": node["learner"][:1].combine_chunks(), "block": node["block"][:1].combine_chunks(),
+        "task": node["node"][:1].combine_chunks(), "n": pa.array([sum(node["n"].to_pylist())], pa.int64()),
+        "loss": pa.array([loss]), "correct": pa.array([sum(node["correct"].to_pylist())], pa.int64()),
+        "grad": pa.array([total.tobytes()], pa.binary())})
+
+
+def merge_partials(partials: DataFrame, tasks: int, values: int) -> DataFrame:
+    """Merge the rows of :func:`gradient_partials`, level by level, until the sums
+    of ``values`` parameters that are left fit the driver together."""
+    while tasks > 1 and tasks * values > DRIVER_VALUES:
+        node = F.floor(F.col("task") / FAN_IN).cast("int")
+        partials = partials.withColumn("node", node).groupBy("learner", "block", "node").applyInArrow(
+            _add_in_order, PARTIAL_SCHEMA)
+        tasks = -(-tasks // FAN_IN)
+    return partials
+
+
+def learner_gradients(examples: DataFrame, learners: Sequence[Learner], tasks: int | None = None,
+                      draw: tuple[int, int] = (0, 0), label: str = "batch",
+                      block_values: int = BLOCK_VALUES) -> list[BatchResult]:
+    """Mean gradient, cost, accuracy and rows of every learner from one pass over
+    ``examples`` (``features``, ``target``, and ``row_id`` and ``fold`` where a
+    learner needs them).
+
+    ``tasks`` is the number of partitions. Where the caller doesn't know it, the
+    tasks' sums are written down once and counted, so that the examples are never
+    computed a second time. ``draw`` (a seed and an epoch) decides which units
+    dropout keeps."""
+    shipped = ship_learners(examples, learners)
+    values = sum(one.size for one in learners)
     try:
-        partials = gradient_partials(examples, shipped, block_size)
-        parts = F.array_sort(F.collect_list(F.struct("task", "n", "loss", "correct", "grad")))
-        merged = partials.groupBy("block").agg(parts.alias("parts")).select(
-            "block",
-            F.aggregate("parts", F.lit(0).cast("bigint"), lambda acc, p: acc + p["n"]).alias("n"),
-            F.aggregate("parts", F.lit(0.0), lambda acc, p: acc + p["loss"]).alias("loss"),
-            F.aggregate("parts", F.lit(0).cast("bigint"), lambda acc, p: acc + p["correct"]).alias("correct"),
-            _ordered_sum(F.col("parts")).alias("grad"))
-        rows = merged.collect()
+        partials = gradient_partials(examples, shipped, block_values, draw)
+        if tasks is None:
+            partials = saved(partials, "gradient-sums")
+            tasks = (partials.agg(F.max("task")).first()[0] or 0) + 1
+        left = merge_partials(partials, tasks, values).toArrow()
     finally:
         # The result is already on the driver; no plan refers to these
         # weights any more, so every copy can go.
-        bc.destroy()
-    n = int(sum(r["n"] for r in rows))
-    if n == 0:
-        raise EmptyBatchError(f"{label} is empty: no rows to take a gradient over")
-    loss = float(sum(r["loss"] for r in rows))
-    correct = int(sum(r["correct"] for r in rows))
-    grad = np.concatenate([np.asarray(r["grad"], dtype=np.float64)
-                           for r in sorted(rows, key=lambda r: r["block"])])
-    if grad.size != net.size:
-        raise RuntimeError("gradient blocks do not cover the parameters")
-    return BatchResult(n, loss / n, correct / n, grad / n)
+        shipped[0].destroy()
+    totals = [np.zeros(one.size) for one in learners]
+    sums = [[0, 0.0, 0] for _ in learners]
+    left = left.sort_by([("learner", "ascending"), ("block", "ascending"), ("task", "ascending")])
+    grads = left.column("grad")
+    for i, row in enumerate(left.drop_columns("grad").to_pylist()):
+        part = np.frombuffer(grads[i].as_buffer())
+        start = row["block"] * block_values
+        totals[row["learner"]][start:start + len(part)] += part
+        for j, name in enumerate(("n", "loss", "correct")):
+            sums[row["learner"]][j] += row[name]
+    results = []
+    for total, (n, loss, correct) in zip(totals, sums):
+        if n == 0:
+            raise EmptyBatchError(f"{label} is empty: no rows to take a gradient over")
+        results.append(BatchResult(n, loss / n, correct / n, total / n))
+    return results
+
+
+def batch_gradients(examples: DataFrame, net: Network, label: str = "batch", tasks: int | None = None,
+                    block_values: int = BLOCK_VALUES) -> BatchResult:
+    """Mean gradient of every parameter with cost, accuracy and row count,
+    from one pass over ``examples`` (see :func:`learner_gradients`)."""
+    learner = Learner(((net.w1, net.b1), (net.w2, net.b2)), net.activation)
+    examples = examples.select("features", "target")
+    return learner_gradients(examples, [learner], tasks, label=label, block_values=block_values)[0]
 
 
 def gradient_table(examples: DataFrame, result: BatchResult, like: Network) -> DataFrame:

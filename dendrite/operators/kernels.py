@@ -8,6 +8,7 @@ The network arrives as a broadcast variable and is fetched once per task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from dendrite.functions.activations import sigmoid
+from dendrite.functions.activations import Activation, sigmoid
 from dendrite.operators.model import Network
 
 # Names of the per-row vectors the forward kernel can add.
@@ -162,61 +163,162 @@ def forward_outputs(df: DataFrame, net: Network, outputs: Sequence[str], keep: S
     return df.select(*inputs).mapInArrow(run, schema)
 
 
-GRADIENT_SCHEMA = "block int, task int, n bigint, loss double, correct bigint, grad array<double>"
-
-
-def gradient_partials(df: DataFrame, shipped, block_size: int,
+@dataclass(frozen=True)
+class Learner:
+    """A network as the gradient kernel sees it: any number of layers, the last
+    one sigmoid. ``dropout`` is the share of hidden activations set to zero while
+    training; rows whose ``fold`` is ``skip`` are left out."""
+
+    layers: tuple[tuple[np.ndarray, np.ndarray], ...]
+    activation: Activation
+    dropout: float = 0.0
+    skip: int | None = None
+
+    @property
+    def size(self) -> int:
+        return sum(w.size + b.size for w, b in self.layers)
+
+
+def kept_units(row_ids: np.ndarray, width: int, share: float, *purpose: int) -> np.ndarray:
+    """An ``(n, width)`` matrix that is true with probability ``1 - share``. Each
+    draw is a hash of its row, unit and purpose, so it never depends on how rows
+    are batched."""
+    def scatter(v: np.ndarray) -> np.ndarray:
+        v = (v ^ (v >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        v = (v ^ (v >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return v ^ (v >> np.uint64(31))
+
+    state = row_ids.astype(np.int64).view(np.uint64)
+    for part in purpose:
+        state = scatter(state + np.uint64((part + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
+    units = scatter(np.arange(1, width + 1, dtype=np.uint64))
+    return scatter(state[:, None] + units) >= np.uint64(min(int(share * 2.0 ** 64), 2 ** 64 - 1))
+
+
+class _Sums:
+    """Loss, hits, rows and parameter gradients of one learner, summed so far."""
+
+    def __init__(self, learner: Learner):
+        self.learner = learner
+        self.gradients = [(np.zeros_like(w), np.zeros_like(b)) for w, b in learner.layers]
+        self.n, self.loss, self.correct = 0, 0.0, 0
+
+    def add(self, x: np.ndarray, y: np.ndarray, row_ids: np.ndarray | None, draw: tuple[int, int]) -> None:
+        learner, inputs, slopes, a = self.learner, [], [], x
+        for depth, (w, b) in enumerate(learner.layers[:-1]):
+            inputs.append(a)
+            z = a @ w + b
+            a, slope = learner.activation.fn(z), learner.activation.slope(z)
+            if learner.dropout:
+                keep = kept_units(row_ids, len(b), learner.dropout, *draw, depth) / (1.0 - learner.dropout)
+                a, slope = a * keep, slope * keep
+            slopes.append(slope)
+        inputs.append(a)
+        w, b = learner.layers[-1]
+        p = sigmoid(a @ w + b)
+        err = p - y
+        self.loss += 0.5 * float(np.sum(err * err))
+        self.correct += int(np.sum(np.argmax(p, axis=1) == np.argmax(y, axis=1)))
+        self.n += len(x)
+        delta = err * p * (1.0 - p)
+        for depth in reversed(range(len(inputs))):
+            g_w, g_b = self.gradients[depth]
+            g_w += inputs[depth].T @ delta
+            g_b += delta.sum(axis=0)
+            if depth:
+                delta = (delta @ learner.layers[depth][0].T) * slopes[depth - 1]
+
+
+def _stretches(keep: np.ndarray) -> list[tuple[int, int]]:
+    """Bounds of the runs of true values; rows sorted by fold have few."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], keep, [False]]).astype(np.int8)))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
+PARTIAL_SCHEMA = "learner int, block int, task int, n bigint, loss double, correct bigint, grad binary"
+
+
+def gradient_partials(df: DataFrame, shipped, block_values: int, draw: tuple[int, int] = (0, 0),
                       features: str = "features", target: str = "target") -> DataFrame:
-    """One partial per task and parameter block: the task's summed loss, hits,
-    row count and summed gradient of every parameter (w1, b1, w2, b2 flat).
+    """One row per task, learner and block of parameters: the task's summed loss,
+    hits and rows (with the first block) and summed gradients, flat in the order
+    w1, b1, w2, b2, and so on, as packed doubles.
 
-    Gradients are accumulated across the task's Arrow batches, so a task
-    holds one model-sized accumulator, never per-row outer products. Empty
-    tasks emit nothing."""
+    All learners share one pass over the rows. Gradients are accumulated across
+    the task's Arrow batches, so a task holds model-sized sums, never per-row
+    outer products. A task without rows for a learner emits nothing for it."""
+    bc, kinds = shipped
+    columns = [features, target, *[c for c in ("row_id", "fold") if c in df.columns]]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        net = unship(shipped)
-        d, h, k = net.widths
-        w2 = net.w2
-        g_w1 = np.zeros((d, h))
-        g_b1 = np.zeros(h)
-        g_w2 = np.zeros((h, k))
-        g_b2 = np.zeros(k)
-        loss = 0.0
-        correct = 0
-        n = 0
+        sums = [_Sums(Learner(layers, kind, dropout, skip)) for (layers, dropout, skip), kind in zip(bc.value, kinds)]
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = column_matrix(batch.column(features), d)
-            y = column_matrix(batch.column(target), k)
-            z1, a, z2, p = forward(net, x)
-            err = p - y
-            loss += 0.5 * float(np.sum(err * err))
-            correct += int(np.sum(np.argmax(p, axis=1) == np.argmax(y, axis=1)))
-            n += x.shape[0]
-            d2 = err * p * (1.0 - p)
-            d1 = (d2 @ w2.T) * net.activation.slope(z1)
-            g_b2 += d2.sum(axis=0)
-            g_w2 += a.T @ d2
-            g_b1 += d1.sum(axis=0)
-            g_w1 += x.T @ d1
-        if n == 0:
-            return
-        flat = np.concatenate([g_w1.ravel(), g_b1, g_w2.ravel(), g_b2])
-        starts = list(range(0, flat.size, block_size))
-        blocks = np.array(range(len(starts)), dtype=np.int32)
-        first = np.arange(len(starts)) == 0
-        chunks = [flat[s:s + block_size] for s in starts]
-        offsets = np.cumsum([0] + [len(c) for c in chunks]).astype(np.int32)
-        grad = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(chunks)))
-        task = np.full(len(starts), TaskContext.get().partitionId(), dtype=np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(blocks), pa.array(task), pa.array(np.where(first, n, 0).astype(np.int64)),
-             pa.array(np.where(first, loss, 0.0)), pa.array(np.where(first, correct, 0).astype(np.int64)),
-             grad],
-            names=["block", "task", "n", "loss", "correct", "grad"])
-
-    return df.select(features, target).mapInArrow(run, GRADIENT_SCHEMA)
+            first = sums[0].learner.layers
+            x = column_matrix(batch.column(features), len(first[0][0]))
+            y = column_matrix(batch.column(target), len(first[-1][1]))
+            ids = batch.column("row_id").to_numpy() if "row_id" in columns else None
+            fold = batch.column("fold").to_numpy() if "fold" in columns else None
+            for s in sums:
+                skip = s.learner.skip
+                parts = [(0, len(x))] if skip is None else _stretches(fold != skip)
+                for a, b in parts:
+                    s.add(x[a:b], y[a:b], None if ids is None else ids[a:b], draw)
+        task = TaskContext.get().partitionId()
+        for number, s in enumerate(sums):
+            if not s.n:
+                continue
+            flat = np.concatenate([part.ravel() for pair in s.gradients for part in pair])
+            for block, start in enumerate(range(0, flat.size, block_values)):
+                head = block == 0
+                yield pa.RecordBatch.from_pydict({
+                    "learner": pa.array([number], pa.int32()), "block": pa.array([block], pa.int32()),
+                    "task": pa.array([task], pa.int32()), "n": pa.array([s.n if head else 0], pa.int64()),
+                    "loss": pa.array([s.loss if head else 0.0]), "correct": pa.array([s.correct if head else 0], pa.int64()),
+                    "grad": pa.array([flat[start:start + block_values].tobytes()], pa.binary())})
+
+    return df.select(*columns).mapInArrow(run, PARTIAL_SCHEMA)
+
+
+def ship_learners(df: DataFrame, learners: Sequence[Learner]):
+    """Broadcast the learners' arrays once; activations travel with the code."""
+    plain = [(one.layers, one.dropout, one.skip) for one in learners]
+    return df.sparkSession.sparkContext.broadcast(plain), [one.activation for one in learners]
+
+
+def fold_scores(df: DataFrame, shipped, features: str = "features", target: str = "target") -> DataFrame:
+    """``learner, fold, n, loss, correct`` of every learner on every fold's rows,
+    without dropout: one row per task, from one pass."""
+    bc, kinds = shipped
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[int, int], list] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            fold = batch.column("fold").to_numpy()
+            x = column_matrix(batch.column(features), len(bc.value[0][0][0][0]))
+            y = column_matrix(batch.column(target), len(bc.value[0][0][-1][1]))
+            for number, ((layers, _, _), kind) in enumerate(zip(bc.value, kinds)):
+                a = x
+                for w, b in layers[:-1]:
+                    a = kind.fn(a @ w + b)
+                p = sigmoid(a @ layers[-1][0] + layers[-1][1])
+                loss = 0.5 * np.sum((p - y) ** 2, axis=1)
+                hit = np.argmax(p, axis=1) == np.argmax(y, axis=1)
+                for f in np.unique(fold).tolist():
+                    mine = fold == f
+                    total = totals.setdefault((number, f), [0, 0.0, 0])
+                    for i, value in enumerate((int(mine.sum()), float(loss[mine].sum()), int(hit[mine].sum()))):
+                        total[i] += value
+        rows = [(*key, *total) for key, total in sorted(totals.items())]
+        if rows:
+            kinds_of = [pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds_of)],
+                                             names=["learner", "fold", "n", "loss", "correct"])
+
+    return df.select(features, target, "fold").mapInArrow(
+        run, "learner int, fold int, n bigint, loss double, correct bigint")

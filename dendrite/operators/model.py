@@ -76,10 +76,10 @@ def unflatten_params(flat: np.ndarray, d: int, h: int, k: int,
                    flat[b:c].reshape(h, k).copy(), flat[c:].copy(), activation)
 
 
-def initial_network(d: int, h: int, k: int, seed: int,
-                    activation: str | Activation = "tanh") -> Network:
-    """Every weight and bias uniform on [-0.5, 0.5): the cell ``(param, i, j)``
-    gets ``u(param, seed, i, j) - 0.5``, so any engine can rebuild it."""
+def initial_layers(widths: tuple[int, ...], seed: int) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+    """Weights and biases of layers between the given widths, all uniform on
+    [-0.5, 0.5): the cell ``(param, i, j)`` gets ``u(param, seed, i, j) - 0.5``,
+    with params w1, b1, w2, b2 and so on, so any engine can rebuild them."""
     def fill(param: str, rows: int, cols: int) -> np.ndarray:
         out = np.empty((rows, cols))
         for i in range(rows):
@@ -87,8 +87,15 @@ def initial_network(d: int, h: int, k: int, seed: int,
                 out[i, j] = uniform_hash_value(param, seed, i, j) - 0.5
         return out
 
-    return Network(fill("w1", d, h), fill("b1", 1, h)[0], fill("w2", h, k),
-                   fill("b2", 1, k)[0], resolve(activation))
+    return tuple((fill(f"w{n}", rows, cols), fill(f"b{n}", 1, cols)[0])
+                 for n, (rows, cols) in enumerate(zip(widths[:-1], widths[1:]), 1))
+
+
+def initial_network(d: int, h: int, k: int, seed: int,
+                    activation: str | Activation = "tanh") -> Network:
+    """A network of :func:`initial_layers`."""
+    (w1, b1), (w2, b2) = initial_layers((d, h, k), seed)
+    return Network(w1, b1, w2, b2, resolve(activation))
 
 
 def network_to_pandas(net: Network) -> pd.DataFrame:

@@ -249,6 +249,28 @@ def per_writer_accuracy(spark: SparkSession, folder: str, model_id: int = DEFAUL
             .withColumn("accuracy", F.col("correct") / F.col("n")))
 
 
+def writer_skew_report(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """How much of the training data each writer holds, and how well a model reads
+    that writer, to see whether it learned one hand at the cost of others.
+
+    ``dominant`` marks the known writer with the most train examples (the smallest
+    id on a tie); images of unknown writers form a group that is never dominant. A
+    share is null if there is no train example at all."""
+    net = registered_network(spark, folder, model_id)
+    scored = scoring.predict(examples(spark, folder, keep=("writer_id",)), net,
+                             keep=["row_id", "split", "label", "writer_id"])
+    writers = saved(scored.groupBy("writer_id").agg(
+        F.count_if(F.col("split") == "train").alias("train_examples"), F.count("*").alias("examples"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")), "writers")
+    known = F.when(F.col("writer_id").isNotNull() & (F.col("train_examples") > 0),
+                   F.struct("train_examples", -F.col("writer_id")))
+    total, top = writers.agg(F.sum("train_examples"), F.max(known)).first()
+    dominant = F.lit(False) if top is None else F.coalesce(F.col("writer_id") == -top[1], F.lit(False))
+    return writers.select("writer_id", "train_examples",
+                          (F.col("train_examples") / F.lit(total or None)).alias("train_share"),
+                          "examples", "accuracy", dominant.alias("dominant"))
+
+
 def approx_test_accuracy(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL,
                          fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Accuracy estimated on a seeded Bernoulli sample of the test split;
@@ -402,3 +424,16 @@ select m.model_id, m.name, m.status, m.hidden_activation, m.input_width, m.hidde
        v.expected as parameters, v.usable, cast(coalesce(l.log_rows, 0) as bigint) as log_rows
 from models m join v using (model_id) left join logged l using (model_id)
 """
+
+WRITER_SKEW_REPORT_SQL = "with " + _forward_cte() + """,
+writers as (
+    select i.writer_id, count_if(s.split = 'train') as train_examples, count(*) as examples,
+           avg(case when s.prediction = s.label then 1.0 else 0.0 end) as accuracy
+    from scored s join distinct_images i on i.image_id = s.row_id group by i.writer_id
+)
+select writer_id, train_examples, train_examples / (select sum(train_examples) from writers) as train_share,
+       examples, accuracy,
+       coalesce(writer_id = (select writer_id from writers where writer_id is not null and train_examples > 0
+                             order by train_examples desc, writer_id limit 1), false) as dominant
+from writers
+"""

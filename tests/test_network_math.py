@@ -132,7 +132,7 @@ def test_small_blocks_cover_all_parameters(spark):
     df, _, _ = _random_case(spark, n=10)
     net = initial_network(3, 4, 2, seed=8)
     big = backprop.batch_gradients(df, net)
-    small = backprop.batch_gradients(df, net, block_size=5)
+    small = backprop.batch_gradients(df, net, block_values=5)
     assert np.allclose(big.gradient, small.gradient, atol=1e-15)
 
 
@@ -206,12 +206,38 @@ def test_scoring_many_models_equals_scoring_each(spark):
             assert together[(model_id, row_id)] == scores
 
 
-def test_block_size_bounds_reduce_memory():
-    size = 50_890
-    assert backprop.block_size_for(size, tasks=8) == -(-size // backprop.GRADIENT_BLOCKS)
-    many = backprop.block_size_for(size, tasks=100_000)
-    assert 1 <= many and many * 100_000 <= backprop.MAX_BLOCK_VALUES
-    assert backprop.block_size_for(10, tasks=1) == backprop.MIN_BLOCK
+def test_a_tree_of_sums_equals_one_sum_and_bounds_its_nodes(spark, monkeypatch):
+    from dendrite.operators.kernels import Learner, gradient_partials, ship_learners
+
+    df, _, _ = _random_case(spark, n=90)
+    df = df.repartition(23, "row_id")
+    net = initial_network(3, 4, 2, seed=4)
+    whole = backprop.batch_gradients(df, net, tasks=23)
+    monkeypatch.setattr(backprop, "FAN_IN", 3)
+    monkeypatch.setattr(backprop, "DRIVER_VALUES", 30)
+    merged = backprop.batch_gradients(df, net, tasks=23, block_values=7)
+    assert merged.n == whole.n == 90 and merged.accuracy == whole.accuracy
+    assert np.allclose(merged.gradient, whole.gradient, atol=1e-14)
+    learner = Learner(((net.w1, net.b1), (net.w2, net.b2)), net.activation)
+    partials = gradient_partials(df, ship_learners(df, [learner]), 7)
+    widest = partials.withColumn("node", F.floor(F.col("task") / 3)).groupBy("block", "node").count().agg(F.max("count"))
+    assert widest.first()[0] <= 3
+    # what is left for the driver are single sums of each parameter
+    assert backprop.merge_partials(partials, 23, net.size).groupBy("block").count().agg(F.max("count")).first()[0] == 1
+
+
+def test_examples_are_computed_once(spark):
+    df, _, _ = _random_case(spark, n=40)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    counted = df.mapInArrow(count, df.schema).repartition(5, "row_id")
+    assert backprop.batch_gradients(counted, initial_network(3, 4, 2, seed=4)).n == 40
+    assert seen.value == 40
 
 
 def test_merge_is_the_same_whatever_the_partitioning_order(spark):
