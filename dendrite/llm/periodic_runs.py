@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from dendrite.llm.texts import byte_table, text_slices, words_of
+from dendrite.llm.texts import byte_table, text_slices, tidy, words_of
 from dendrite.session import saved
 
 #: A run is at least so many words and so many periods long.
@@ -116,26 +117,34 @@ def repeating_pieces(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.array(found, np.int64).reshape(-1, 4)
 
 
-@F.arrow_udf(PIECES)
-def _pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+@tidy
+def _solve(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Pieces of each text, and the words of a text without any joined by a space."""
     kind = pa.list_(pa.struct([("period", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
     for texts in batches:
-        found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
+        found: list[list[dict[str, int]]] = [[] for _ in range(len(texts))]
+        plain: list[bytes | None] = [None] * len(texts)
         for part in text_slices(texts):
             words = words_of(part.data, part.offsets, _IN_WORD)
             for row, *piece in repeating_pieces(words.hashes, words.rows).tolist():
-                found[part.first + row].append(tuple(piece))
-        yield pa.array([[dict(zip(("period", "start", "end"), p)) for p in pieces] for pieces in found], kind)
+                found[part.first + row].append(dict(zip(("period", "start", "end"), piece)))
+            data, bounds = part.data.tobytes(), part.offsets.tolist()
+            for i, (first, last) in enumerate(zip(bounds[:-1], bounds[1:]), part.first):
+                if not found[i]:
+                    plain[i] = b" ".join(data[first:last].split())
+        yield pa.StructArray.from_arrays([pa.array(found, kind), pa.array(plain, pa.binary()).cast(pa.string())],
+                                         ["pieces", "plain"])
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
+@tidy
 def _collapse(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Words joined by a space, without those a run repeats."""
     for texts, runs in batches:
         kept = []
         for text, found in zip(texts.cast(pa.large_binary()), runs):
             words = (text.as_py() or b"").split()
-            if found.is_valid and len(found):
+            if len(found):
                 drop = np.zeros(len(words) + 1, np.int64)
                 for run in found.as_py():
                     drop[run["start"] + run["period"]] += 1
@@ -171,14 +180,17 @@ def collapse_runs(documents: DataFrame, text: str = "text", into: str = "repeats
     column named ``into`` is replaced. Only texts in which a tile repeats are
     shuffled; the others keep their place."""
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    # the pieces are part of the plan twice, once for each kind of text
-    solved = documents.select(row.alias("row"), F.col(text).alias("text"), _pieces(F.col(text)).alias("pieces"))
-    plain = solved.where(F.size("pieces") == 0).select("row", "text", F.array().cast(RUNS).alias("runs"))
-    held = saved(solved.where(F.size("pieces") > 0).withColumn("number", F.monotonically_increasing_id()), "pieces")
+    # Spark may repeat a deterministic function for a filter on its result.
+    solve = F.arrow_udf(_solve, f"pieces {PIECES}, plain string").asNondeterministic()
+    solved = documents.select(row.alias("row"), solve(F.col(text)).alias("solved"))
+    plain = solved.where("solved.plain is not null").select(
+        "row", F.array().cast(RUNS).alias("runs"), F.col("solved.plain").alias("text"))
+    held = saved(solved.where("solved.plain is null").select("row", "solved.pieces").withColumn(
+        "number", F.monotonically_increasing_id()), "pieces")
     runs = _stitched(held.select(F.col("number").alias("row"), F.explode("pieces").alias("piece")).select(
         "row", "piece.*")).withColumnRenamed("row", "number")
-    repeating = held.join(runs, "number", "left").select("row", "text", F.coalesce(
-        "runs", F.array().cast(RUNS)).alias("runs"))
+    repeating = held.join(runs, "number", "left").select("row", F.coalesce("runs", F.array().cast(RUNS)).alias("runs"))
+    repeating = repeating.withColumn("text", _collapse(F.col(f"row.`{text}`"), "runs"))
     both = plain.union(repeating)
     kept = [F.col(f"row.`{c}`").alias(c) for c in documents.columns if c != into]
-    return both.select(*kept, F.struct("runs", _collapse("text", "runs").alias("text")).alias(into))
+    return both.select(*kept, F.struct("runs", "text").alias(into))

@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from dendrite.llm.components import connected_components
-from dendrite.llm.texts import text_slices
+from dendrite.llm.texts import text_slices, tidy
 from dendrite.session import saved
 
 SHINGLE_WORDS = 4
@@ -55,7 +56,8 @@ def simhash(text: bytes) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
+@tidy
 def _fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         found = np.zeros(len(texts), np.uint64)
