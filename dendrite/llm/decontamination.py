@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from dendrite.llm.phrase_index import PhraseIndex
 from dendrite.llm.texts import byte_table, shards, text_slices, tidy, words_of
@@ -182,26 +181,18 @@ def _next_block(shared):
     return search
 
 
-@F.arrow_udf(StringType())
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = []
-    for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
-        if text is None:
-            kept.append(None)
-            continue
-        data, at, parts = text.encode(), 0, []
-        for cut in cuts:
-            parts.append(data[at:cut["start"]])
-            at = cut["end"]
-        kept.append(b"".join([*parts, data[at:]]).decode())
-    return pa.array(kept, pa.string())
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text without the given byte ranges, which are sorted and apart."""
+    data = text.cast("binary")
 
+    def upto(kept: Column, end: Column) -> Column:
+        return F.concat(kept["data"], F.substring(data, kept["at"] + 1, end - kept["at"]))
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The text without the given byte ranges. Only texts that have any are
-    sent to Python."""
-    some = F.size(spans) > 0
-    return F.when(some, _cut(F.when(some, text), spans)).otherwise(text)
+    start = F.struct(F.lit(0).alias("at"), F.lit(b"").alias("data"))
+    kept = F.aggregate(spans, start, lambda kept, cut: F.struct(
+        cut["end"].cast("int").alias("at"), upto(kept, cut["start"].cast("int")).alias("data")),
+        lambda kept: upto(kept, F.octet_length(data)))
+    return F.when(F.size(spans) > 0, kept.cast("string")).otherwise(text)
 
 
 def contamination_report(spark, folder: str) -> DataFrame:

@@ -22,12 +22,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from dendrite.llm.repeat_groups import maximal_repeats, sorted_suffixes
-from dendrite.llm.texts import mix, released, text_slices
+from dendrite.llm.texts import mix, text_slices
 
 LENGTH = 50
 #: Bytes hashed for a key. A window has LENGTH - KEY_BYTES + 1 of them.
@@ -194,7 +194,7 @@ def _name_keys(text: str, buckets: int) -> Callable[[pa.Table], pa.Table]:
         return pa.table({"bucket": pa.array([b for b, _ in sent], pa.int32()),
                          "block": pa.array([block["_block"][0].as_py()] * len(sent), pa.int32()),
                          "keys": pa.array([k for _, k in sent], pa.binary())})
-    return lambda block: released(name(block))
+    return name
 
 
 def _shared_keys(named: pa.Table) -> pa.Table:
@@ -245,7 +245,7 @@ def _send_pieces(text: str, doc_id: str, buckets: int) -> Callable[[pa.Table, pa
         return pa.table([pa.array(columns[0], pa.int32()),
                          pa.array([block["_block"][0].as_py()] * len(rows), pa.int32()),
                          *(pa.array(c, pa.binary()) for c in columns[1:])], schema=nothing.schema)
-    return lambda block, shared: released(send(block, shared))
+    return send
 
 
 def _merge_cuts(piece: np.ndarray, at: np.ndarray, length: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -369,7 +369,7 @@ def _cut_texts(text: str, doc_id: str, columns: list[str]) -> Callable[[pa.Table
              pa.chunked_array(kept, pa.large_binary()).combine_chunks().cast(pa.binary())],
             ["n_removed", "spans", "kept"])
         return block.select(columns).append_column("_repeats", result)
-    return lambda block, told: released(cut(block, told))
+    return cut
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -395,7 +395,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     named = by_block.applyInArrow(_name_keys(text, blocks), _KEYS)
     shared = named.groupBy("bucket").applyInArrow(_shared_keys, "block int, keys binary")
     sent = by_block.cogroup(shared.groupBy("block")).applyInArrow(_send_pieces(text, doc_id, blocks), _PIECES)
-    told = sent.groupBy("bucket").applyInArrow(lambda pieces: released(_find_repeats(pieces)), _CUTS)
+    told = sent.groupBy("bucket").applyInArrow(_find_repeats, _CUTS)
     result = StructType.fromDDL(
         "_repeats struct<n_removed: long, spans: array<struct<start: long, end: long>>, kept: binary>")
     out = StructType(documents.schema.fields + result.fields)
@@ -403,9 +403,18 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     return cut.withColumnRenamed("_repeats", into)
 
 
-@F.arrow_udf(StringType())
-def _readable(kept: pa.Array) -> pa.Array:
-    return pa.array([None if x is None else x.decode(errors="ignore") for x in kept.to_pylist()], pa.string())
+#: Whole characters of more than one byte, with each byte written as a character.
+_CHARACTER = (r"[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|"
+              r"\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|"
+              r"\xF4[\x80-\x8F][\x80-\xBF]{2}")
+
+
+def readable(data: Column) -> Column:
+    """Bytes as text, without bytes that don't belong to a whole character. Done by
+    built-in functions: a Python step after the cut would double its processes."""
+    whole = F.regexp_replace(F.decode(data, "ISO-8859-1"), f"({_CHARACTER})|[\\x80-\\xFF]", "$1")
+    return F.when(F.is_valid_utf8(data.cast("string")), data.cast("string")).otherwise(
+        F.encode(whole, "ISO-8859-1").cast("string"))
 
 
 def without_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -414,7 +423,7 @@ def without_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc
     character is left; texts that lose nothing stay as they are."""
     found = remove_repeats(documents, text, doc_id, into="_found")
     cut = F.col("_found.n_removed") > 0
-    left = F.when(cut, _readable(F.when(cut, F.col("_found.kept")))).otherwise(F.col(text))
+    left = F.when(cut, readable(F.col("_found.kept"))).otherwise(F.col(text))
     return found.withColumn(text, left).where(~cut | (F.length(text) > 0)).select(*documents.columns)
 
 

@@ -60,12 +60,6 @@ def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     return released
 
 
-def released(result: pa.Table) -> pa.Table:
-    """The result of a finished call, after releasing what the call needed."""
-    release_memory()
-    return result
-
-
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """The texts of an Arrow string column as byte slices of about ``limit``."""
     if isinstance(column, pa.ChunkedArray):

@@ -348,3 +348,17 @@ def test_scoring_texts_in_one_step_gives_the_same_quality(spark, documents):
     model = learn_quality(described.select("statistics", (F.col("doc_id") % 2).cast("int").alias("label")).where("doc_id is not null"))
     apart = score_quality(described, model).select("doc_id", "text", "quality")
     assert ordered(apart.collect()) == ordered(score_texts(documents.select("doc_id", "text"), model).collect())
+
+
+def test_broken_characters_go_and_whole_ones_stay(spark):
+    from dendrite.llm.repeated_passages import readable
+
+    rng = random.Random(6)
+    made = [b"", b"plain", "né \ufffd 漢字 😀".encode()]
+    for _ in range(300):
+        data = "".join(rng.choice("aé漢😀ñ\n$1\\") for _ in range(20)).encode()
+        a, b = sorted(rng.randrange(len(data)) for _ in range(2))
+        made.append(data[:a] + data[b:])
+    table = spark.createDataFrame([(bytearray(x),) for x in made], "data binary")
+    found = table.select("data", readable(F.col("data")).alias("text")).collect()
+    assert all(r["text"] == bytes(r["data"]).decode(errors="ignore") for r in found)
