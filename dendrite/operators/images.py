@@ -9,6 +9,8 @@ built-in expressions; the only shuffle is the one that keeps one row per
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,9 +69,9 @@ def validate_images(raw: DataFrame, height: int = IMAGE_HEIGHT, width: int = IMA
 
 def flatten_images(raw: DataFrame) -> DataFrame:
     """Row-major grey-level vector of every non-null image, unscaled and
-    unchecked: ``row_id, pixels``."""
+    unchecked: ``row_id, pixels``. A null image row adds no levels."""
     return (distinct_images(raw.where(F.col("image").isNotNull()))
-            .select(F.col("image_id").alias("row_id"), F.flatten("image").alias("pixels")))
+            .select(F.col("image_id").alias("row_id"), F.flatten(F.array_compact("image")).alias("pixels")))
 
 
 def scale_levels(levels: Column, divisor: float = GREY_MAX) -> Column:
@@ -131,6 +133,16 @@ def prepare_examples(raw: DataFrame, num_classes: int = NUM_CLASSES,
     return examples_from_checked(checked_images(raw, num_classes, height, width), num_classes, divisor, keep)
 
 
+def examples_of(raw: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The examples whose ``row_id`` is among the few that ``choose`` picks from
+    ``row_id, label`` of all valid images. Only the picked images are shuffled:
+    the choice sees no image, and a second scan fetches what it picked."""
+    valid = checked_images(raw).where(F.size("_reasons") == 0)
+    picked = choose(valid.select(F.col("image_id").alias("row_id"), "label")).select(
+        F.col("row_id").alias("image_id"))
+    return prepare_examples(raw.join(picked, "image_id", "left_semi"))
+
+
 def quarantined_images(raw: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
     """Rows that cannot become examples, with all their reasons joined:
     ``image_id, split, reasons``."""

@@ -106,8 +106,8 @@ def sample_n(spark: SparkSession, folder: str, seed: int = 42, n: int = 15) -> D
 
 
 def preview_examples(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
-    train = split_examples(spark, folder, "train")
-    return sampling.preview(train.select("row_id", "features", "target"), n)
+    train = raw_images(spark, folder).where(F.col("split") == "train")
+    return images.examples_of(train, lambda rows: sampling.preview(rows, n)).select("row_id", "features", "target")
 
 
 # DuckDB statements over the raw tables that state what the queries above

@@ -161,10 +161,14 @@ def lineitem_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, int]
     flags = ok.select("l_returnflag").distinct().withColumn(
         "label", F.row_number().over(Window.orderBy("l_returnflag")) - 1)
     feats = [F.col(c).cast("double") / F.lit(stats[c]) if stats[c] else F.lit(0.0) for c in cols]
-    # The key hashes the line key and the used columns, so samples do not
-    # depend on partitioning and the scan reads only these columns.
-    key = F.xxhash64("l_orderkey", "l_linenumber", *cols, "l_returnflag")
-    out = ok.join(flags, "l_returnflag").select(
+    # The key hashes the line key, the used columns and the number of the copy, so
+    # samples don't depend on partitioning, each of several equal rows has a draw of
+    # its own, and the scan reads only these columns.
+    line = ["l_orderkey", "l_linenumber", *cols, "l_returnflag"]
+    numbered = ok.groupBy(*line).agg(F.count("*").alias("copies")).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    key = F.xxhash64(*line, "copy")
+    out = numbered.join(flags, "l_returnflag").select(
         key.alias("row_id"), F.array(*feats).alias("features"), F.col("label").cast("int").alias("label"))
     return out.withColumn("target", images.one_hot(F.col("label"), stats["flags"])), stats["flags"]
 

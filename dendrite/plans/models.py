@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from dendrite.functions.activations import Activation
 from dendrite.functions.columns import first_argmax
-from dendrite.operators import backprop, evaluation, model as model_ops, sampling, scoring
+from dendrite.operators import backprop, evaluation, images, model as model_ops, sampling, scoring
 from dendrite.operators.model import Network, network_to_table
-from dendrite.plans.images import examples, split_examples
+from dendrite.plans.images import examples, raw_images, split_examples
 from dendrite.plans.reports import write_metrics_report
 from dendrite.session import fresh_path, require_absent, saved
 from dendrite.sources.tables import read_table
@@ -289,7 +289,8 @@ def prediction_sample(spark: SparkSession, folder: str, model_id: int = DEFAULT_
     """A few random test rows, drawn first and then scored: prediction,
     winning score rounded half-even to 2 decimals, label."""
     net = registered_network(spark, folder, model_id)
-    drawn = sampling.sample_n(split_examples(spark, folder, "test"), seed, n)
+    test = raw_images(spark, folder).where(F.col("split") == "test")
+    drawn = images.examples_of(test, lambda rows: sampling.sample_n(rows, seed, n))
     scored = scoring.predict(drawn, net, keep=["row_id", "label"])
     return scored.select("row_id", "prediction", F.bround("score", 2).alias("score"), "label")
 

@@ -9,6 +9,8 @@ label)`` lines of spot-checked test rows).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,8 +157,19 @@ def spark_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
+def every_epoch(history: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """The history with a row for each epoch from 1 to the last one of its group;
+    an epoch that was missing has no values."""
+    last = history.groupBy(*group).agg(F.max("epoch").cast("int").alias("_last"))
+    epochs = last.where("_last >= 1").select(
+        *group, F.explode(F.sequence(F.lit(1), F.col("_last"))).alias("epoch"))
+    return epochs.join(history, [*group, "epoch"], "left")
+
+
 def write_history(history: DataFrame, path: str) -> None:
-    """Write one run's ``cost_history`` and ``accuracy_history`` folders."""
+    """Write one run's ``cost_history`` and ``accuracy_history`` folders: a line per
+    epoch from 1 to the last, blank where the epoch has no value."""
+    history = every_epoch(history)
     require_absent(spark_of(history), f"{path}/cost_history")
     require_absent(spark_of(history), f"{path}/accuracy_history")
     write_series(history, f"{path}/cost_history", "cost")
@@ -191,8 +204,9 @@ def write_histories(history: DataFrame, path: str) -> None:
     """Write the series of many runs at once: ``path/run_id=<id>/folder=
     cost_history`` and ``folder=accuracy_history``, each a single file.
     Each run and series is written by one task; its size is bounded by the
-    run's epoch count. A missing value is a blank line."""
+    run's epoch count. A missing value or epoch is a blank line."""
     require_absent(spark_of(history), path)
+    history = every_epoch(history, ["run_id"])
     cost = history.select("run_id", F.lit("cost_history").alias("folder"), "epoch",
                           F.coalesce(_number_text(F.col("cost")), F.lit("")).alias("line"))
     with_accuracy = history.groupBy("run_id").agg(F.count("accuracy").alias("_n")).where(F.col("_n") > 0)

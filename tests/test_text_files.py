@@ -174,6 +174,29 @@ def test_history_folders_round_trip(spark, scratch):
         reports.write_histories(hist, path)
 
 
+def test_missing_epochs_are_blank_lines(spark, scratch):
+    rows = [(1, 1, 1.5, 0.1), (1, 3, 1.25, 0.3), (2, 2, 0.5, None)]
+    hist = spark.createDataFrame(rows, "run_id bigint, epoch int, cost double, accuracy double")
+    reports.write_histories(hist, f"{scratch}/runs")
+    lines = lambda path: [r["value"] for r in spark.read.text(path).collect()]
+    assert lines(f"{scratch}/runs/run_id=1/folder=cost_history") == ["1.5", "", "1.25"]
+    assert lines(f"{scratch}/runs/run_id=1/folder=accuracy_history") == ["0.1", "", "0.3"]
+    assert lines(f"{scratch}/runs/run_id=2/folder=cost_history") == ["", "0.5"]
+    reports.write_history(hist.where("run_id = 1").drop("run_id"), f"{scratch}/one")
+    assert lines(f"{scratch}/one/cost_history") == ["1.5", "", "1.25"]
+
+
+def test_report_lines_hold_the_exact_values(spark, scratch):
+    metrics = spark.createDataFrame([(1, 0.5, 1.0, 2 / 3), (0, 0.1, 0.0, 1e-7)],
+                                    "class_id int, precision double, recall double, f1 double")
+    reports.write_metrics_report(metrics, f"{scratch}/metrics")
+    assert [r["value"] for r in spark.read.text(f"{scratch}/metrics").collect()] == [
+        "(0.1, 0.0, 1.0E-7)", "(0.5, 1.0, 0.6666666666666666)"]
+    sample = spark.createDataFrame([(7, 3, 3), (2, 0, 9)], "row_id bigint, prediction int, label int")
+    reports.write_tests_report(sample, f"{scratch}/tests")
+    assert [r["value"] for r in spark.read.text(f"{scratch}/tests").collect()] == ["(0, 9)", "(3, 3)"]
+
+
 def test_running_total_spans_many_tasks(spark):
     from dendrite.operators.ordering import running_total
     rows = [(g, i, (i * 7 + g) % 3) for g in (1, 2) for i in range(500)] + [(3, 0, 5)]
@@ -236,10 +259,13 @@ def test_strict_reader_names_the_bad_line(spark, scratch):
     assert sorted((r["row_id"], r["vec"]) for r in kept) == [(0, [1.0, 2.0, 3.0]), (2, [4.0, 5.0, 6.0])]
 
 
-def test_waiting_lines_are_the_unpartnered_tail(spark):
-    from dendrite.streaming.jobs import waiting_lines
+def test_waiting_lines_are_the_unpartnered_tail(spark, scratch):
+    from dendrite.streaming import jobs
     lines, _ = exported(spark)
-    got = sorted((r["file_name"], r["line_no"]) for r in waiting_lines(lines).collect())
+    lines.write.parquet(f"{scratch}/tables/vector_lines.parquet")
+    jobs.run_to_end(jobs.export_pairs_stream(jobs.table_stream(spark, f"{scratch}/tables", "vector_lines"),
+                                             f"{scratch}/out", f"{scratch}/cp"))
+    got = sorted((r["file_name"], r["line_no"]) for r in jobs.waiting_lines(spark, f"{scratch}/out").collect())
     assert got == [("exports/b1/images_train.txt", 3)]
 
 
