@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dendrite.llm.phrase_index import PhraseIndex
 from dendrite.llm.texts import byte_table, shards, text_slices, tidy, words_of
+from dendrite.session import saved
 
 WINDOW = 10
 #: Benchmark text broadcast at once; more text makes more passes over a shard.
@@ -151,7 +152,8 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     item without an id counts as ``''``, items that share an id count once, and
     an empty benchmark marks nothing. All rows and columns stay; a column named
     ``into`` is replaced. The benchmark is read in blocks of about
-    ``block_bytes``, each broadcast and searched in turn.
+    ``block_bytes``, each broadcast and searched in turn; between two blocks the
+    result is written to the shared folder, so no task holds more than one block.
     """
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("id"),
                              F.coalesce(F.col(item_text), F.lit("")).alias("text"))
@@ -169,7 +171,8 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
                     yield _search_batch(batch, shared.value, None)
             found = search(F.col(text))
         else:
-            found = _next_block(shared)(F.col(text), found)
+            documents = saved(documents.withColumn(into, found), "searched")
+            found = _next_block(shared)(F.col(text), F.col(into))
     return documents.withColumn(into, found)
 
 

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
                   r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|(\S*+)))?")
-_MAY_HIDE = re.compile(r"hidden|display", re.I)
-_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
+_MAY_HIDE = re.compile(r"hidden|display|visibility", re.I)
+_NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none(?![\w-])", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)(?![\w-])", re.I)
 _SPAN = re.compile(r"\s*(\d{1,3})")
+_NUMBER = re.compile(r"\s*(-?\d{1,9})")
 
 NEVER_SHOWN = frozenset("head title script style template noscript noframes iframe object audio video canvas "
                         "datalist".split())
@@ -40,6 +42,7 @@ _IN_HEAD = frozenset("head html meta link title style script base noscript templ
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol menu dl table blockquote pre hr figure fieldset".split())
 _BLOCKS = _SPACED | frozenset("html body div section article header footer nav aside main address form li dt dd "
                               "caption figcaption details summary center dir legend option search".split())
+_LISTS = frozenset({"ul", "ol", "menu"})
 _OWN_LAYOUT = frozenset("li dd blockquote pre td th table caption".split())
 #: What a start tag ends, and the elements it doesn't look beyond.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -59,26 +62,42 @@ def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTE.findall(text))}
 
 
-def _hides(text: str) -> bool:
-    """Whether an element with these attributes is hidden."""
+#: How an element is hidden. What is inside an invisible one can be made visible again.
+_SHOWN, _INVISIBLE, _ABSENT = range(3)
+
+
+def _hidden(text: str, outer: int) -> int:
+    """How an element with these attributes is hidden inside a displayed one."""
     if not _MAY_HIDE.search(text):
-        return False
+        return outer
     attributes = _attributes(text)
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    style = attributes.get("style", "")
+    if "hidden" in attributes or _NOT_DISPLAYED.search(style):
+        return _ABSENT
+    said = _VISIBILITY.findall(style)
+    return outer if not said else _SHOWN if said[-1].lower() == "visible" else _INVISIBLE
+
+
+def _count(pattern: re.Pattern, value: str | None, default: int) -> int:
+    found = pattern.match(value or "")
+    return int(found[1]) if found else default
 
 
 class _Flow:
     """Lines of a part of the page, ``depth`` layouts inside it. ``gap`` asks for a
     blank line before the next."""
 
-    __slots__ = ("lines", "text", "gap", "rows", "keep_space", "items", "depth", "table")
+    __slots__ = ("lines", "text", "gap", "rows", "keep_space", "depth", "table", "row", "held")
 
     def __init__(self, keep_space: bool = False, depth: int = 0, table: bool = False):
         self.lines: list[str] = []
         self.text: list[str] = []
         self.rows: list[list[list[str]]] = []
-        self.gap, self.keep_space, self.items = False, keep_space, 0
+        self.gap, self.keep_space = False, keep_space
         self.depth, self.table = depth, table
+        #: number of the last row, and for columns that a cell above reaches into, the
+        #: first row below that cell
+        self.row, self.held = 0, {}
 
     def end_line(self) -> None:
         if self.text:
@@ -89,9 +108,25 @@ class _Flow:
                 self.add(lines, False)
 
     def end_rows(self) -> None:
-        rows, self.rows = self.rows, []
+        rows, self.rows, self.row, self.held = self.rows, [], 0, {}
         self.add(_aligned(rows), False)
 
+    def end_row(self) -> None:
+        if self.rows and not self.rows[-1]:
+            self.row += 1  # a row without cells counts for those that reach into it
+        self.rows.append([])
+
+    def add_cell(self, lines: list[str], columns: int, rows: int) -> None:
+        """Put a cell into the last row, in the first column that is free."""
+        self.rows = self.rows or [[]]
+        row = self.rows[-1]
+        self.row += not row
+        while self.held.get(len(row), 0) > self.row:
+            row.append([])
+        if rows != 1:  # 0 means all rows below
+            self.held |= dict.fromkeys(range(len(row), len(row) + columns), self.row + (rows or 1 << 30))
+        row += [lines] + [[]] * (columns - 1)
+
     def add(self, lines: list[str], spaced: bool) -> None:
         if lines:
             if self.rows and not self.table:  # cells without a table keep their place
@@ -129,7 +164,9 @@ class _Page:
     def __init__(self) -> None:
         self.root = _Flow()
         #: tag, flow its content goes to, whether it is hidden, attributes
-        self.open: list[tuple[str, _Flow, bool, str]] = [("", self.root, False, "")]
+        self.open: list[tuple[str, _Flow, int, str]] = [("", self.root, _SHOWN, "")]
+        #: next number of each open list
+        self.numbers: list[int] = []
         #: where the open elements of each tag stand in ``open``
         self.places: defaultdict[str, list[int]] = defaultdict(list)
 
@@ -140,6 +177,8 @@ class _Page:
     def close(self) -> None:
         tag, flow, hidden, attributes = self.open.pop()
         self.places[tag].pop()
+        if tag in _LISTS:
+            self.numbers.pop()
         outer = self.open[-1][1]
         if tag in _BLOCKS or tag in _CELLS:
             flow.end_line()
@@ -149,7 +188,7 @@ class _Page:
             if tag in _SPACED and not hidden:
                 flow.gap = True
             elif tag == "tr" and not hidden:
-                flow.rows.append([])
+                flow.end_row()
             elif tag in _APART and not hidden:
                 flow.text.append(" ")
             return
@@ -157,13 +196,13 @@ class _Page:
             outer.end_line()
             outer.add(flow.lines, True)
         elif tag in ("td", "th"):
-            outer.rows = outer.rows or [[]]
-            span = _SPAN.match(_attributes(attributes).get("colspan", ""))
-            outer.rows[-1] += [flow.lines] + [[]] * (int(span[1]) - 1 if span else 0)
+            spans = _attributes(attributes) if attributes else {}
+            outer.add_cell(flow.lines, max(_count(_SPAN, spans.get("colspan"), 1), 1), _count(_SPAN, spans.get("rowspan"), 1))
         elif tag == "li":
-            numbered = self.innermost(["ol"]) > self.innermost(["ul", "menu"])
-            outer.items += 1
-            mark = f"{outer.items}. " if numbered else "- "
+            mark = "- "
+            if self.innermost(["ol"]) > self.innermost(["ul", "menu"]):
+                number = _count(_NUMBER, _attributes(attributes).get("value") if attributes else None, self.numbers[-1])
+                mark, self.numbers[-1] = f"{number}. ", number + 1
             outer.end_line()
             outer.add([(" " * len(mark) if i else mark) + x if x else "" for i, x in enumerate(flow.lines)], False)
         else:
@@ -200,13 +239,16 @@ class _Page:
                 flow.end_line()
                 flow.gap = True
             return
-        hidden = hidden or tag in NEVER_SHOWN or _hides(attributes) or tag in _NOT_DRAWN and self.in_drawing()
+        if hidden == _ABSENT or tag in NEVER_SHOWN or tag in _NOT_DRAWN and self.in_drawing():
+            hidden = _ABSENT
+        else:
+            hidden = _hidden(attributes, hidden)
+        if tag in _LISTS:
+            self.numbers.append(_count(_NUMBER, _attributes(attributes).get("start") if attributes else None, 1))
         if not hidden:
             if tag in _BLOCKS or tag in _CELLS:
                 flow.end_line()
                 flow.gap = flow.gap or tag in _SPACED
-            if tag in ("ul", "ol", "menu"):
-                flow.items = 0
             if tag in _APART:
                 flow.text.append(" ")
             if tag == "tr":

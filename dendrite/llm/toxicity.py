@@ -20,9 +20,11 @@ from dendrite.llm.texts import byte_table, mix, text_slices, words_of
 
 #: Labelled texts to learn from at most, chosen by a hash of their id.
 TRAIN_ROWS = 12_000
-#: Words fall into this many hashed terms; the most telling ones are kept.
+#: Words fall into this many hashed terms. The machine keeps those that tell most
+#: alone, and those that tell most together with another.
 HASH_TERMS = 1 << 20
 KEPT_TERMS = 1024
+PAIR_TERMS = 256
 STEM_BYTES = 5
 FACTORS = 4
 
@@ -63,10 +65,46 @@ def _distinct_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(lists, pa.list_(pa.int32()))
 
 
+def paired_terms(flat: np.ndarray, row: np.ndarray, toxic: np.ndarray, count: int, seed: int = 7,
+                 width: int = 16, rounds: int = 12) -> np.ndarray:
+    """Terms whose meeting in a text tells most about its label, though each alone may
+    tell nothing. ``flat`` holds the distinct terms of all texts, ``row`` their texts.
+
+    What all pairs tell is a matrix of terms by terms: the sum over texts of the label
+    and both presences, each less its mean. It is never built. Its leading directions
+    come from repeated products with the sparse texts, and the terms that weigh most in
+    them are taken."""
+    terms, number, seen = np.unique(flat, return_inverse=True, return_counts=True)
+    often = seen >= 3
+    terms, inside = terms[often], often[number]
+    number, row, seen = (np.cumsum(often) - 1)[number[inside]], row[inside], seen[often].astype(float)
+    n, pull = len(toxic), toxic - toxic.mean()
+    if len(terms) <= count:
+        return terms
+    # Two terms that would hardly meet by chance tell little by meeting once.
+    scale = 1 / np.sqrt(np.maximum(seen, np.sqrt(n)))
+    share = seen / n
+    alone = (1 - 2 * share) * np.bincount(number, weights=pull[row], minlength=len(terms))
+
+    def told(v: np.ndarray) -> np.ndarray:
+        out = np.empty_like(v)
+        for j, column in enumerate((scale[:, None] * v).T):
+            text = pull * (np.bincount(row, weights=column[number], minlength=n) - share @ column)
+            out[:, j] = np.bincount(number, weights=text[row], minlength=len(terms)) - share * text.sum() - alone * column
+        return scale[:, None] * out
+
+    v = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(terms), min(width, len(terms)))))[0]
+    for _ in range(rounds):
+        product = told(v)
+        v = np.linalg.qr(product)[0]
+    weight = (np.linalg.norm(told(v), axis=0) * v ** 2).max(1)
+    return terms[np.argsort(-weight, kind="stable")[:count]]
+
+
 def fit(term_lists: list[np.ndarray], toxic: np.ndarray, kept: int = KEPT_TERMS, factors: int = FACTORS,
         steps: int = 2000, rate: float = 0.02, penalty: float = 2e-5, seed: int = 7) -> Machine:
     """Learn from texts given as lists of distinct terms. The kept terms are those
-    whose presence depends most on the label (chi-square)."""
+    whose presence depends most on the label (chi-square), and ``paired_terms``."""
     n, rng = len(toxic), np.random.default_rng(seed)
     lengths = np.array([len(x) for x in term_lists], np.int64)
     flat = np.concatenate([*term_lists, np.empty(0, np.int32)]).astype(np.int64)
@@ -79,8 +117,8 @@ def fit(term_lists: list[np.ndarray], toxic: np.ndarray, kept: int = KEPT_TERMS,
     expected = seen * share
     gain = np.where(seen >= 3, (hits - expected) ** 2 / np.maximum(expected * (1 - share), 1e-9), 0)
     gain *= n / np.maximum(n - seen, 1)
-    terms = np.sort(np.argsort(-gain, kind="stable")[:kept])
-    terms = terms[gain[terms] > 0]
+    terms = np.argsort(-gain, kind="stable")[:kept]
+    terms = np.union1d(terms[gain[terms] > 0], paired_terms(flat, row, toxic, PAIR_TERMS, seed))
     number = np.full(HASH_TERMS, -1)
     number[terms] = np.arange(len(terms))
     x = np.zeros((n, len(terms)), np.float32)
@@ -116,9 +154,9 @@ def score_texts(texts: pa.Array, machine: Machine) -> np.ndarray:
     for term, row, count in _terms(texts):
         found = number[term]
         known = np.flatnonzero(found >= 0)
-        pairs = np.unique(row[known] * KEPT_TERMS + found[known])
-        where = pairs // KEPT_TERMS
-        sums = [np.bincount(where, weights=column[pairs % KEPT_TERMS], minlength=count) for column in per_term.T]
+        pairs = np.unique(row[known] * HASH_TERMS + found[known])
+        where = pairs // HASH_TERMS
+        sums = [np.bincount(where, weights=column[pairs % HASH_TERMS], minlength=count) for column in per_term.T]
         logit = machine.bias + sums[0] + 0.5 * sum((s ** 2 for s in sums[1:]), np.zeros(count))
         scores.append(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
     return np.concatenate(scores)

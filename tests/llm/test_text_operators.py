@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -362,3 +363,46 @@ def test_broken_characters_go_and_whole_ones_stay(spark):
     table = spark.createDataFrame([(bytearray(x),) for x in made], "data binary")
     found = table.select("data", readable(F.col("data")).alias("text")).collect()
     assert all(r["text"] == bytes(r["data"]).decode(errors="ignore") for r in found)
+
+
+def test_toxicity_learns_what_only_a_pair_of_words_tells():
+    """Made-up texts: one of two words and one of two others stand in each. Only which of
+    them meet tells the label, among 20,000 other words."""
+    from dendrite.llm import toxicity
+
+    rng = np.random.default_rng(5)
+
+    def made(count):
+        pairs = rng.integers(0, 2, (count, 2))
+        texts = [" ".join([f"w{i}" * 2 for i in rng.integers(0, 20_000, 40)] + [["dolts", "folks"][a], ["north", "south"][b]])
+                 for a, b in pairs]
+        return pa.array([t.translate(str.maketrans("0123456789", "abcdefghij")) for t in texts]), pairs[:, 0] == pairs[:, 1]
+
+    texts, toxic = made(4000)
+    terms = [x.values.to_numpy() for batch in toxicity._distinct_terms(iter([texts])) for x in batch]
+    machine = toxicity.fit(terms, toxic.astype(float))
+    unseen, label = made(500)
+    scores = toxicity.score_texts(unseen, machine)
+    assert ((scores >= 0.5) == label).mean() > 0.95
+
+    # A score is the bias, each term's weight and the product of every pair's vectors.
+    place = {int(t): i for i, t in enumerate(machine.terms)}
+    for text, score in zip(toxicity._distinct_terms(iter([unseen[:5]])).__next__(), scores):
+        known = [place[t] for t in text.as_py() if t in place]
+        total = machine.bias + sum(machine.weights[i] for i in known) + sum(
+            machine.factors[i] @ machine.factors[j] for i in known for j in known if i < j)
+        assert abs(1 / (1 + np.exp(-total)) - score) < 1e-9
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<table><tr><td rowspan=2>aaa<td>b<tr><td>c</table>", "aaa  b\n     c"),
+    ("<table><tr><td>a<td rowspan=3>b<td>c</tr><tr></tr><tr><td>d<td>e</tr><tr><td>f<td>g</table>", "a  b  c\nd     e\nf  g"),
+    ("<table><tr><td colspan=2 rowspan=0>a<td>b<tr><td>c<tr><td>d</table>", "a    b\n     c\n     d"),
+    ("<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b>no</div>", "yes"),
+    ("<div style='display:none'>no<b style='visibility:visible'>no</b></div>", ""),
+    ("<ol start=5><li>a<li>b<li value=9>c<li>d</ol>", "5. a\n6. b\n9. c\n10. d"),
+    ("<ol><li>a</li><ol><li>x</li></ol><li>b</li></ol>", "1. a\n\n1. x\n\n2. b"),
+])
+def test_spans_visibility_and_list_numbers(html, text):
+    from dendrite.llm.html_text import visible_text
+    assert visible_text(html) == text
