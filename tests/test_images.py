@@ -121,3 +121,17 @@ def test_prepared_examples_from_tables_keep_their_laws(spark, sf0001):
     invalid = images.validate_images(raw).select("image_id").distinct().count()
     distinct = raw.select("image_id").distinct().count()
     assert ex.count() + invalid == distinct
+
+
+def test_only_repeated_images_are_sorted(spark):
+    """Made-up 1 x 1 images: two have no id and are copies, two more share id 1."""
+    def plan(frame):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+    schema = "image_id bigint, split string, label int, image array<array<int>>"
+    rows = [(1, "train", 0, [[5]]), (2, "train", 1, [[6]]), (None, "test", 2, [[7]])]
+    once = images.distinct_images(spark.createDataFrame(rows, schema))
+    assert "Sort" not in plan(once) and once.count() == 3
+    twice = images.distinct_images(spark.createDataFrame(rows + [rows[0], rows[2]], schema))
+    assert sorted(map(tuple, twice.collect()), key=str) == sorted(rows, key=str)
+    assert "LeftSemi" in plan(twice)
