@@ -135,3 +135,9 @@ def test_only_repeated_images_are_sorted(spark):
     twice = images.distinct_images(spark.createDataFrame(rows + [rows[0], rows[2]], schema))
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(rows, key=str)
     assert "LeftSemi" in plan(twice)
+
+
+def test_a_matrix_does_not_compute_its_vector_anew_for_each_row(spark):
+    raw = tiny_raw(spark)
+    matrix = images.unflatten(images.prepare_examples(raw, num_classes=3, height=2, width=2), 2, 2)
+    assert "slice(transform(" not in matrix._jdf.queryExecution().optimizedPlan().toString()
