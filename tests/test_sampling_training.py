@@ -152,3 +152,22 @@ def test_training_refuses_bad_vectors(spark, bad):
     df = spark.createDataFrame(rows, "row_id bigint, features array<double>, target array<double>")
     with pytest.raises(ValueError, match="finite, non-null"):
         fit(df, TrainConfig(hidden_width=2, epochs=1, seed=1))
+
+
+def test_training_rows_are_kept_as_blocks_that_hold_the_same_values(spark):
+    """Made-up rows: grey levels, other single-precision numbers and doubles."""
+    from dendrite.operators.kernels import example_matrices
+    from dendrite.plans.training import _prepare
+
+    for make in (lambda i: float(np.float32(i % 256 / 255.0)), lambda i: i / 4.0 - 3.0, lambda i: i / 7.0):
+        rows = {i: [make(i), make(i + 9)] for i in range(300)}
+        data, parts, info = _prepare(spark.createDataFrame(
+            [(i, x, [1.0, 0.0]) for i, x in rows.items()], "row_id bigint, features array<double>, target array<double>"))
+        assert info["n"] == 300 and data.count() <= parts
+        got = {}
+        for batch in sampling.sample_blocks(data, 42, 3).toArrow().to_batches():
+            for x, _, ids, _ in example_matrices(batch, 2, 2):
+                got |= dict(zip(ids.tolist(), x.tolist()))
+        drawn = sampling.sample_batch(spark.range(300).withColumnRenamed("id", "row_id"), 42, 3).collect()
+        assert got == {r[0]: rows[r[0]] for r in drawn}
+        data.unpersist()
