@@ -29,8 +29,9 @@ from dendrite.session import saved
 #: holds at most their product, 4 million values, at any number of tasks.
 FAN_IN = 16
 BLOCK_VALUES = 1 << 18
-#: Values that the driver adds at most; a model larger than that arrives once.
-DRIVER_VALUES = 8_000_000
+#: Values that the driver adds at most; models larger than that arrive once. Training
+#: sends them every epoch, so 100 epochs bring 400 MB or 100 models, whatever is more.
+DRIVER_VALUES = 500_000
 
 
 class EmptyBatchError(ValueError):

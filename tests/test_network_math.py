@@ -246,3 +246,16 @@ def test_merge_is_the_same_whatever_the_partitioning_order(spark):
     a = backprop.batch_gradients(df.repartition(6, "row_id"), net)
     b = backprop.batch_gradients(df.repartition(6, "row_id"), net)
     assert a.cost == b.cost and (a.gradient == b.gradient).all()
+
+
+def test_sums_of_many_tasks_reach_the_driver_as_one(spark):
+    from dendrite.operators import backprop
+    from dendrite.operators.kernels import Learner, gradient_partials, ship_learners
+    from dendrite.operators.model import initial_layers
+
+    learner = Learner(initial_layers((784, 64, 10), 1), TANH)
+    df = spark.range(0, 20, 1, 20).select(F.array_repeat(F.lit(0.5), 784).alias("features"),
+                                          F.array_repeat(F.lit(1.0), 10).alias("target"))
+    partials = gradient_partials(df, ship_learners(df, [learner]), backprop.BLOCK_VALUES)
+    merged = backprop.merge_partials(partials, 20, learner.size).collect()
+    assert [r["n"] for r in merged] == [20]
