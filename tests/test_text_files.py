@@ -110,6 +110,15 @@ def test_export_round_trips_examples(spark, scratch):
         vector_text.export_examples(ex, f"{scratch}/export")
 
 
+def test_exported_files_are_smaller_than_the_numbers_in_them(spark, scratch):
+    """Made-up vectors, mostly zeros as in images."""
+    ex = spark.range(500).select(F.col("id").alias("row_id"), F.lit("train").alias("split"), F.array_repeat(
+        F.lit(0.0), 784).alias("features"), F.array(F.lit(1.0)).alias("target"))
+    vector_text.export_examples(ex, f"{scratch}/small")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{scratch}/small/files")
+    assert files.agg(F.sum("length")).first()[0] < 500 * 784 * 8
+
+
 def report_lines(spark):
     # Made-up saved report lines, with carriage returns, a NaN cost, an
     # accuracy line without a cost line and a malformed metrics line.
