@@ -20,12 +20,15 @@ def patterns(units: int = UNITS) -> np.ndarray:
 
 
 def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """x >= 0 that brings ``matrix @ x`` closest to ``target`` (active sets)."""
-    gram, moment = matrix.T @ matrix, matrix.T @ target
+    """x >= 0 that brings ``matrix @ x`` closest to ``target`` (active sets).
+
+    Products of columns are only taken for those in use, at most as many as there are
+    rows: for all pairs of columns they would take hundreds of megabytes."""
+    moment = matrix.T @ target
     x, free = np.zeros(len(moment)), np.zeros(len(moment), bool)
     limit = 1e-9 * max(1.0, np.abs(moment).max(initial=0))
     for _ in range(3 * matrix.shape[0]):
-        slope = moment - gram @ x
+        slope = moment - matrix.T @ (matrix @ x)
         slope[free] = -np.inf
         best = int(slope.argmax())
         if slope[best] <= limit:
@@ -33,7 +36,7 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
         free[best] = True
         while True:
             at = np.flatnonzero(free)
-            part = gram[np.ix_(at, at)] + 1e-9 * np.eye(len(at))
+            part = matrix[:, at].T @ matrix[:, at] + 1e-9 * np.eye(len(at))
             wanted = np.linalg.solve(part, moment[at])
             if (wanted > 0).all():
                 x[at] = wanted

@@ -191,6 +191,22 @@ def test_packing_keeps_every_token_without_gaps(rows, documents, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_planning_sequences_takes_little_memory():
+    import tracemalloc
+
+    from dendrite.llm.packing_plan import plan
+
+    lengths = np.clip(np.random.default_rng(3).lognormal(5.5, 1.1, 20_000).astype(int), 1, 4096)
+    tracemalloc.start()
+    try:
+        slots = plan(np.bincount(lengths, minlength=4097), 4096)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert slots[:, 2].sum() == len(lengths)
+    assert peak < 64 << 20
+
+
 def test_words_encode_as_whole_texts_do():
     """Made-up texts of characters that change with case, accents or neighbours."""
     import pyarrow as pa
