@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dendrite.functions.columns import uniform_hash, uniform_hash_value
+from dendrite.functions.columns import uniform_hash, uniform_hash_value, uniform_hash_values
 from dendrite.operators import evaluation, images, sampling, scoring
 from dendrite.operators.backprop import EmptyBatchError
 from dendrite.plans import training
@@ -18,6 +18,14 @@ def test_hash_draws_agree_between_spark_and_python(spark):
         assert r["u"] == uniform_hash_value("batch", 42, 1, r["id"])
 
 
+def test_hash_draws_of_many_keys_agree_with_spark(spark):
+    keys = [*range(-3, 40), 2 ** 62, None]
+    df = spark.createDataFrame([(i, key) for i, key in enumerate(keys)], "at int, id long")
+    drawn = df.select("at", uniform_hash("batch", 42, 1, F.col("id")).alias("u")).orderBy("at").collect()
+    assert [r["u"] for r in drawn] == uniform_hash_values("batch:42:1", keys).tolist()
+    assert uniform_hash_values("batch:42:1", []).tolist() == []
+
+
 def test_sample_batch_ignores_partitioning(spark, sf001):
     emb = spark.read.parquet(f"{sf001}/embeddings.parquet").withColumnRenamed("vec_id", "row_id")
     a = {r[0] for r in sampling.sample_batch(emb.coalesce(1), 42, 1).select("row_id").collect()}
