@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dendrite.functions.activations import SIGMOID, TANH
 from dendrite.operators.backprop import learner_gradients
-from dendrite.operators.kernels import Learner, kept_units
+from dendrite.operators.kernels import Learner, _SharedPass, grey_features, kept_units
 from dendrite.operators.model import UnusableModelError, initial_layers
 from dendrite.plans import experiments, registry
 from dendrite.plans.training import TrainConfig, Trial, fit, penalty, train_together
@@ -112,6 +112,34 @@ print("HISTORY", fit(rows.repartition(int(sys.argv[1][6]) * 3), TrainConfig(hidd
 """
 
 
+class Counted(np.ndarray):
+    """Features that count the matrix products they take part in."""
+
+    products = 0
+
+    def __array_ufunc__(self, ufunc, method, *inputs, **kwargs):
+        Counted.products += ufunc is np.matmul
+        return getattr(ufunc, method)(*[np.asarray(v) for v in inputs], **kwargs)
+
+
+def test_networks_share_the_products_with_the_features():
+    rng = np.random.default_rng(3)
+    levels = rng.integers(0, 256, (60, 12)).astype(np.uint8)
+    x, y, fold = grey_features(levels), np.eye(3)[rng.integers(0, 3, 60)], np.zeros(60, int)
+    learners = [Learner(initial_layers((12, width, 3), width), TANH, skip=skip) for width, skip in ((4, 1), (5, 2), (6, 0), (7, 1))]
+    Counted.products = 0
+    together = _SharedPass(learners)
+    together.add(x.view(Counted), y, np.arange(60), fold, (0, 0))
+    assert Counted.products == 2
+    assert [s.n for s in together.sums] == [60, 60, 0, 60]
+    for one, found in zip(learners, together.sums):
+        alone = _SharedPass([one])
+        alone.add(x.astype(np.float64), y, np.arange(60), fold, (0, 0))
+        for pair, same in zip(found.gradients, alone.sums[0].gradients):
+            for got, expected in zip(pair, same):
+                assert got == pytest.approx(expected, rel=1e-4, abs=1e-5)
+
+
 def test_training_repeats_to_the_last_bit_on_another_number_of_cores():
     root = str(Path(__file__).resolve().parents[1])
     found = []
