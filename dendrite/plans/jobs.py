@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dendrite.operators import evaluation, images, sampling, scoring
 from dendrite.plans.images import examples, split_examples
 from dendrite.plans.reports import write_history, write_metrics_report, write_tests_report
-from dendrite.plans.training import BINARY, MULTICLASS, FitResult, TrainConfig, fit, with_config
+from dendrite.plans.training import BINARY, MULTICLASS, FitResult, TrainConfig, fit, fit_prepared, training_data, with_config
 from dendrite.session import fresh_path, require_absent
 from dendrite.sources.tables import read_table
 from dendrite.sources import vector_text
@@ -117,10 +117,12 @@ def resume_training(spark: SparkSession, folder: str, seed: int = 42, stop_after
     path = state_path or fresh_path(spark, "training-state")
     train = split_examples(spark, folder, "train")
     config = with_config(MULTICLASS, seed=seed)
-    first = fit(train, config, state_path=path, stop_after=stop_after)
-    if first.completed:
-        return first.history_frame(spark)
-    return fit(train, config, state_path=path).history_frame(spark)
+    # Both runs read the same prepared examples; all else comes from the saved state.
+    with training_data(train) as data:
+        result = fit_prepared(data, config, state_path=path, stop_after=stop_after)
+        if not result.completed:
+            result = fit_prepared(data, config, state_path=path)
+    return result.history_frame(spark)
 
 
 def embedding_examples(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dendrite.functions.columns import uniform_hash, uniform_hash_value, uniform_hash_values
 from dendrite.operators import evaluation, images, sampling, scoring
 from dendrite.operators.backprop import EmptyBatchError
-from dendrite.plans import training
+from dendrite.plans import jobs, training
 from dendrite.plans.training import TrainConfig, fit, next_rate
 
 
@@ -129,6 +129,16 @@ def test_resume_ends_where_an_uninterrupted_run_ends(spark, scratch):
         fit(train, training.with_config(config, seed=4), state_path=state)
 
 
+def test_a_resumed_run_prepares_its_examples_once(spark, monkeypatch):
+    prepared = []
+    real = training._prepare
+    monkeypatch.setattr(training, "_prepare", lambda examples: prepared.append(1) or real(examples))
+    monkeypatch.setattr(jobs, "MULTICLASS", TrainConfig(hidden_width=4, epochs=4))
+    monkeypatch.setattr(jobs, "split_examples", lambda *_: images.prepare_examples(learnable_images(spark, 100)))
+    history = jobs.resume_training(spark, "", stop_after=2).collect()
+    assert [h["epoch"] for h in history] == [1, 2, 3, 4] and len(prepared) == 1
+
+
 def test_empty_sample_names_the_epoch(spark):
     train = images.prepare_examples(learnable_images(spark, 3))
     config = TrainConfig(hidden_width=4, epochs=50, sample_fraction=0.01, seed=1)
