@@ -74,13 +74,13 @@ def train_multiclass_job(spark: SparkSession, folder: str, seed: int = 42,
     """The ten-class job on the image examples: 784-64-10, tanh, bold driver,
     100 epochs; reports written under ``output``."""
     config = with_config(MULTICLASS, seed=seed)
-    job = run_classifier(split_examples(spark, folder, "train"), split_examples(spark, folder, "test"),
+    job = run_classifier(split_examples(spark, folder, "train", scaled=False), split_examples(spark, folder, "test"),
                          config, 10, _job_output(spark, "multiclass-job", output))
     return job.report
 
 
-def two_class_examples(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
-    ex = examples(spark, folder) if split is None else split_examples(spark, folder, split)
+def two_class_examples(spark: SparkSession, folder: str, split: str | None = None, scaled: bool = True) -> DataFrame:
+    ex = examples(spark, folder, scaled=scaled) if split is None else split_examples(spark, folder, split, scaled)
     return images.filter_two_classes(ex, 2)
 
 
@@ -93,20 +93,20 @@ def train_binary_job(spark: SparkSession, folder: str, seed: int = 42,
     require_absent(spark, f"{path}/sizes")
     images.dataset_sizes(ex, 2).where(F.col("dataset") == "two_class").write.parquet(f"{path}/sizes")
     config = with_config(BINARY, seed=seed)
-    job = run_classifier(two_class_examples(spark, folder, "train"), two_class_examples(spark, folder, "test"),
+    job = run_classifier(two_class_examples(spark, folder, "train", scaled=False), two_class_examples(spark, folder, "test"),
                          config, 2, path)
     return job.report
 
 
 def fit_bold_driver(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Per-epoch history of the ten-class preset on the train examples."""
-    result = fit(split_examples(spark, folder, "train"), with_config(MULTICLASS, seed=seed))
+    result = fit(split_examples(spark, folder, "train", scaled=False), with_config(MULTICLASS, seed=seed))
     return result.history_frame(spark)
 
 
 def fit_fixed_rate(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Per-epoch history of the two-class preset on digits 0 and 1."""
-    result = fit(two_class_examples(spark, folder, "train"), with_config(BINARY, seed=seed))
+    result = fit(two_class_examples(spark, folder, "train", scaled=False), with_config(BINARY, seed=seed))
     return result.history_frame(spark)
 
 
@@ -115,7 +115,7 @@ def resume_training(spark: SparkSession, folder: str, seed: int = 42, stop_after
     """A ten-class run stopped after ``stop_after`` epochs and resumed from
     its saved state; the history equals an uninterrupted run's."""
     path = state_path or fresh_path(spark, "training-state")
-    train = split_examples(spark, folder, "train")
+    train = split_examples(spark, folder, "train", scaled=False)
     config = with_config(MULTICLASS, seed=seed)
     # Both runs read the same prepared examples; all else comes from the saved state.
     with training_data(train) as data:

@@ -141,3 +141,14 @@ def test_a_matrix_does_not_compute_its_vector_anew_for_each_row(spark):
     raw = tiny_raw(spark)
     matrix = images.unflatten(images.prepare_examples(raw, num_classes=3, height=2, width=2), 2, 2)
     assert "slice(transform(" not in matrix._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_null_levels_are_found_beside_any_other_level(spark):
+    """Made-up images of two rows; a level of 256 is what the search for nulls looks for."""
+    made = {"": [[0, 255], [1, 2]], "null_level": [[0, None], [1, 2]], "level_out_of_range": [[0, 256], [1, 2]],
+            "null_level,level_out_of_range": [[None, 256], [300, -1]], "bad_shape": [[], []], "null_image": None,
+            "bad_shape,null_level": [None, [None, None]]}
+    raw = spark.createDataFrame([(i, 1, image, why) for i, (why, image) in enumerate(made.items())],
+                                "image_id bigint, label int, image array<array<int>>, why string")
+    got = raw.select("why", F.array_join(images.violation_reasons(2, 2), ",").alias("found")).collect()
+    assert {r["why"]: r["found"] for r in got} == {why: why for why in made}

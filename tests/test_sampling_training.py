@@ -189,3 +189,19 @@ def test_training_rows_are_kept_as_blocks_that_hold_the_same_values(spark):
         drawn = sampling.sample_batch(spark.range(300).withColumnRenamed("id", "row_id"), 42, 3).collect()
         assert got == {r[0]: rows[r[0]] for r in drawn}
         data.unpersist()
+
+
+def test_images_train_alike_before_and_after_scaling(spark):
+    """Training packs grey levels as they are; the kernels scale them to the same features."""
+    raw = learnable_images(spark, 120)
+    config = TrainConfig(hidden_width=4, epochs=3, seed=2)
+    scaled, plain = (fit(images.prepare_examples(raw, scaled=s), config) for s in (True, False))
+    assert plain.history == scaled.history and np.array_equal(plain.network.flat(), scaled.network.flat())
+    rows = images.prepare_examples(raw, scaled=False)
+    assert "features" not in rows.columns
+    scores = [{r["row_id"]: r["scores"] for r in scoring.apply_network(df, plain.network, ["scores"]).collect()}
+              for df in (rows, images.prepare_examples(raw))]
+    assert scores[0] == scores[1] and len(scores[0]) == 120
+    beyond = spark.createDataFrame([(0, [256, 0], [1.0])], "row_id bigint, levels array<int>, target array<double>")
+    with pytest.raises(ValueError, match="finite, non-null"):
+        fit(beyond, config)
