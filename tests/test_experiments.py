@@ -213,3 +213,17 @@ def test_an_unusable_model_is_refused(spark, sf0001):
     failed = spark.read.parquet(f"{sf0001}/models.parquet").where("status = 'failed'").first()["model_id"]
     with pytest.raises(UnusableModelError):
         registry.retrain_registered_model(spark, sf0001, model_id=failed)
+
+
+def test_tuning_prepares_each_image_once(spark, sf0001, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    rows = experiments.writer_folds(spark, sf0001)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(experiments, "writer_folds", lambda *_: rows.mapInArrow(counted, rows.schema))
+    experiments.tune_network_by_writer(spark, sf0001, hidden_widths=(4,), learning_rates=(0.1,), epochs=1)
+    assert seen.value == rows.count()
