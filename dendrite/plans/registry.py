@@ -88,7 +88,7 @@ def retrain_registered_model(spark: SparkSession, folder: str, model_id: int = D
     k = net.widths[2]
 
     raw = raw_images(spark, folder).where((F.col("split") == "train") & (F.col("ingested_at") > F.lit(stored["created_at"])))
-    new = saved(images.filter_two_classes(images.prepare_examples(raw, keep=("ingested_at",)), k), "new-images")
+    new = saved(images.filter_two_classes(images.prepare_examples(raw, keep=("ingested_at",), scaled=False), k), "new-images")
     arrived = {r["label"]: r for r in new.groupBy("label").agg(
         F.count("*").alias("n"), F.max("ingested_at").alias("last")).collect()}
     candidate = net

@@ -15,7 +15,7 @@ from dendrite.operators.backprop import learner_gradients
 from dendrite.operators.kernels import Learner, _SharedPass, grey_features, kept_units
 from dendrite.operators.model import UnusableModelError, initial_layers
 from dendrite.plans import experiments, registry
-from dendrite.plans.training import TrainConfig, Trial, fit, penalty, train_together
+from dendrite.plans.training import FitResult, TrainConfig, Trial, fit, penalty, train_together
 
 SCHEMA = "row_id bigint, fold int, features array<double>, target array<double>"
 
@@ -101,7 +101,7 @@ def test_an_epoch_reads_the_data_once_for_any_number_of_networks(spark):
 REPEATED = """
 import sys
 sys.path.insert(0, sys.argv[2])
-from dendrite.plans.training import TrainConfig, fit
+from dendrite.plans.training import FitResult, TrainConfig, fit
 from dendrite.session import build_session
 from pyspark.sql import functions as F
 spark = build_session(sys.argv[1])
@@ -227,3 +227,10 @@ def test_tuning_prepares_each_image_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(experiments, "writer_folds", lambda *_: rows.mapInArrow(counted, rows.schema))
     experiments.tune_network_by_writer(spark, sf0001, hidden_widths=(4,), learning_rates=(0.1,), epochs=1)
     assert seen.value == rows.count()
+
+
+def test_retraining_keeps_new_images_as_grey_levels(spark, sf0001, monkeypatch):
+    given = []
+    monkeypatch.setattr(registry, "fit", lambda rows, *_, initial, **__: given.append(rows) or FitResult(initial))
+    assert not registry.retrain_registered_model(spark, sf0001).first()["promoted"]
+    assert dict(given[0].dtypes)["levels"] == "array<int>" and "features" not in given[0].columns
