@@ -1,6 +1,7 @@
 """Probabilities of class scores, their drift, and labels that scores speak against."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,26 @@ def test_drift_is_zero_for_equal_shares_and_one_for_apart(spark):
     assert got == {"2026-02-02": (4, 2, 0.0), "2026-02-09": (1, 2, 1.0), "2026-02-16": (2, 2, 0.5)}
 
 
+def test_drift_never_shuffles_the_log_by_model(spark, monkeypatch):
+    """One model may have most of the log: a task would then hold most of the scores."""
+    # Made-up scores of two models over ten weeks.
+    log = spark.range(400).selectExpr(
+        "id as score_id", "if(id % 5 = 0, 2L, 1L) as model_id", "array(id % 7 / 7D, id % 11 / 11D) as scores",
+        "cast(null as int) as label", "timestamp'2026-01-07 12:00:00' + make_interval(0, 0, id % 10) as scored_at")
+    models = spark.createDataFrame([(1, 2), (2, 2)], "model_id bigint, output_width int")
+    whole = sorted(map(tuple, calibration.score_drift(log, models).collect()))
+    monkeypatch.setattr(calibration, "TASK_SCORES", 50, raising=False)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drift = calibration.score_drift(log, models)
+        plan = drift._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, drift.collect())) == whole and len(whole) == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"(SortMerge|ShuffledHash)Join \[model_id#\d+L\]", plan)
+
+
 def test_suspects_reach_the_limit_of_another_class(spark):
     rows = [(1, "train", 0, [0.9, 0.1, 0.9]), (2, "train", 0, [0.1, 0.8, 0.9]), (3, "test", 1, [0.2, 0.6, 0.0]),
             (4, "test", 1, [0.5, 0.5, 0.0])]
